@@ -5,6 +5,8 @@ All rules are native column expressions, so they run inside whole-stage codegen.
 
 from __future__ import annotations
 
+import sys
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -23,9 +25,13 @@ def lenient_int(c: Column) -> Column:
 
 
 def lenient_double(c: Column) -> Column:
-    """Finite double value of ``c``; NULL for comma decimals, NaN, infinities and junk."""
-    v = F.when(c.rlike(DOUBLE_PATTERN), c.try_cast("double"))
-    return F.when(~F.isnan(v) & (F.abs(v) != F.lit(float("inf"))), v)
+    """Finite double value of ``c``; NULL for comma decimals, NaN, infinities and junk.
+
+    The pattern admits no NaN or infinity text, so only an overflowing exponent is left to
+    reject after the cast.
+    """
+    v = c.try_cast("double")
+    return F.when(c.rlike(DOUBLE_PATTERN) & (F.abs(v) <= F.lit(sys.float_info.max)), v)
 
 
 def lenient_date(c: Column) -> Column:

@@ -25,7 +25,7 @@ def area_ok(area: Column | None = None, kind: Column | None = None) -> Column:
     area = F.col("surface_reelle_bati") if area is None else area
     kind = F.col("type_local") if kind is None else kind
     needs_area = kind.isNull() | kind.isin(*RESIDENTIAL_TYPES)
-    bad_area = area.isNull() | (area <= 0)
+    bad_area = F.coalesce(area <= 0, F.lit(True))
     return ~(needs_area & bad_area)
 
 

@@ -454,6 +454,10 @@ LANDING_LINES_SQL = _with(
     f"SELECT {', '.join('m.' + c for c in REQUIRED_COLUMNS)}, a.extract_year, a.extract_departement, a.file_path "
     "FROM mutation_lines m JOIN accepted a USING (file_id)",
 )
+ACCEPTED_LINES_SQL = _with(
+    _ACCEPTED_CTE,
+    f"SELECT {', '.join('m.' + c for c in REQUIRED_COLUMNS)} FROM mutation_lines m JOIN accepted a USING (file_id)",
+)
 IDEMPOTENT_INGEST_SQL = _with(
     _ACCEPTED_CTE,
     f"SELECT {', '.join('m.' + c for c in REQUIRED_COLUMNS)}, c.extract_year, c.extract_departement, c.file_path "

@@ -2,10 +2,11 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starmart.schemas import REQUIRED_COLUMNS
+from starmart.sources.csv import SOURCE_PATH, scan_csv
 
 # File name of a complete extract: year and département code are taken from it.
 EXTRACT_NAME_PATTERN = r"^extract_([0-9]{4})_dep([0-9A-Z]{2,3})\.csv\.gz$"
@@ -73,3 +74,42 @@ def files_missing_columns(manifest: DataFrame) -> DataFrame:
         "missing_columns", header_missing_columns(F.col("header_line"))
     )
     return checked.where(F.size("missing_columns") > 0).select("file_id", "file_path", "missing_columns")
+
+
+def scan_landing_zone(spark: SparkSession, manifest: DataFrame, root: str) -> DataFrame:
+    """Read every accepted extract under ``root`` by header name, tagged with its extract.
+
+    The manifest decides which files are complete extracts (see :func:`describe_files`); only
+    those are read, as headed CSV with a declared all-text schema. Each line gets the
+    extract_year and extract_departement of its file name and the manifest's ``file_path``.
+    The file list is manifest metadata, one row per file.
+    """
+    root = root.rstrip("/")
+    files = accepted_files(manifest).select("file_path", "header_line", "extract_year", "extract_departement").collect()
+    if not files:
+        raise ValueError(f"no accepted extract in {root}")
+    lines = scan_csv(spark, [(f"{root}/{f['file_path']}", f["header_line"]) for f in files], with_path=True)
+    prefix = reported_prefix(lines, [f["file_path"] for f in files])
+    tags = spark.createDataFrame(
+        [(f["file_path"], f["extract_year"], f["extract_departement"]) for f in files],
+        "file_path string, extract_year int, extract_departement string",
+    )
+    lines = lines.withColumn("file_path", F.expr(f"substring({SOURCE_PATH}, {len(prefix) + 1})"))
+    joined = lines.join(F.broadcast(tags), "file_path", "inner")
+    return joined.select(*REQUIRED_COLUMNS, "extract_year", "extract_departement", "file_path")
+
+
+def reported_prefix(scanned: DataFrame, relative_paths: list[str]) -> str:
+    """The root prefix of the paths Spark reports for scanned lines (read from one line).
+
+    Scheme and authority are spelled as Spark spells them, so stripping the prefix turns a
+    reported path back into the manifest's relative path.
+    """
+    first = scanned.select(SOURCE_PATH).limit(1).collect()
+    if not first:
+        raise ValueError("the accepted extracts hold no line")
+    reported = first[0][0]
+    for rel in sorted(relative_paths, key=len, reverse=True):
+        if reported.endswith("/" + rel):
+            return reported[: len(reported) - len(rel)]
+    raise ValueError(f"cannot relate {reported} to the manifest")
