@@ -31,6 +31,9 @@ from starmart.sources.landing import (
 )
 
 RAW_COLUMNS = tuple(f.name for f in RAW_TABLE_SCHEMA.fields)
+# Up to this many files per run, their ids are pushed into the line scan as a filter, so Parquet
+# statistics skip row groups of other files; beyond it the lines are filtered by a join only.
+MAX_PUSHED_FILE_IDS = 10_000
 _PAIR = list(RAW_TABLE_PARTITION_COLUMNS)
 
 
@@ -83,9 +86,11 @@ def ingest(spark: SparkSession, manifest: DataFrame, lines: DataFrame, raw_path:
     """
     todo = files_to_load(spark, manifest, raw_path)
     todo = todo.checkpoint(eager=True)
-    n = todo.count()
-    if n == 0:
+    ids = [r["file_id"] for r in todo.select("file_id").limit(MAX_PUSHED_FILE_IDS + 1).collect()]
+    if not ids:
         return 0
+    if len(ids) <= MAX_PUSHED_FILE_IDS:
+        lines = lines.where(F.col("file_id").isin(ids))
     new_lines = tag_lines(todo, lines)
     (
         new_lines.hint("rebalance", *_PAIR)
@@ -95,7 +100,7 @@ def ingest(spark: SparkSession, manifest: DataFrame, lines: DataFrame, raw_path:
         .partitionBy(*_PAIR)
         .parquet(raw_path)
     )
-    return n
+    return len(ids)
 
 
 def read_raw_table(spark: SparkSession, raw_path: str) -> DataFrame:

@@ -12,11 +12,11 @@ from starmart.operators.keys import bounded_broadcast
 from starmart.plans.warehouse import date_bounds
 from starmart.schemas import DOUBLE_COLUMNS, INTEGER_COLUMNS
 
-_ONE = F.lit(1)
+
 
 
 def _count_if(cond) -> F.Column:
-    return F.count(F.when(cond, _ONE))
+    return F.count(F.when(cond, F.lit(1)))
 
 
 def single_row(*frames: DataFrame) -> DataFrame:
@@ -32,12 +32,12 @@ def cleaning_funnel(parsed: DataFrame, cleaned: DataFrame) -> DataFrame:
     """One row: rows in, left after each cleaning rule, and cleaned rows with missing attributes."""
     p_ok, a_ok = price_ok(), area_ok()
     src = parsed.agg(
-        F.count(_ONE).alias("rows_in"),
+        F.count(F.lit(1)).alias("rows_in"),
         _count_if(p_ok).alias("after_price"),
         _count_if(p_ok & a_ok).alias("after_area"),
     )
     out = cleaned.agg(
-        F.count(_ONE).alias("cleaned"),
+        F.count(F.lit(1)).alias("cleaned"),
         _count_if(F.col("date_mutation").isNull()).alias("null_date"),
         _count_if(F.col("code_postal").isNull()).alias("null_postcode"),
         _count_if(F.col("type_local").isNull()).alias("null_type"),
@@ -60,7 +60,7 @@ def rejected_rows_by_rule(parsed: DataFrame, cleaned: DataFrame) -> DataFrame:
         _count_if(p_ok & ~a_ok).alias("area"),
         _count_if(p_ok & a_ok).alias("_after_area"),
     )
-    kept = cleaned.groupBy(dep).agg(F.count(_ONE).alias("_kept"))
+    kept = cleaned.groupBy(dep).agg(F.count(F.lit(1)).alias("_kept"))
     joined = src.join(kept, src[dep].eqNullSafe(kept[dep]), "left").select(
         src[dep], "price", "area", (F.col("_after_area") - F.coalesce(F.col("_kept"), F.lit(0))).alias("duplicate")
     )
@@ -70,7 +70,7 @@ def rejected_rows_by_rule(parsed: DataFrame, cleaned: DataFrame) -> DataFrame:
 
 def departement_regions(lines: DataFrame) -> DataFrame:
     """Each département code of the source (NULL included) with its default region and line count."""
-    g = lines.groupBy("code_departement").agg(F.count(_ONE).alias("lines"))
+    g = lines.groupBy("code_departement").agg(F.count(F.lit(1)).alias("lines"))
     return g.select("code_departement", default_region(F.col("code_departement")).alias("region"), "lines")
 
 
@@ -81,7 +81,7 @@ def commune_spelling_conflicts(cleaned: DataFrame) -> DataFrame:
     commune with many rows is reduced before it reaches one task.
     """
     key = ["code_commune", "code_postal"]
-    variants = cleaned.groupBy(*key, "nom_commune", "code_departement").agg(F.count(_ONE).alias("_rows"))
+    variants = cleaned.groupBy(*key, "nom_commune", "code_departement").agg(F.count(F.lit(1)).alias("_rows"))
     pair = F.struct(
         F.col("nom_commune").isNotNull().alias("_n"),
         F.col("nom_commune").alias("nom_commune"),
@@ -89,7 +89,7 @@ def commune_spelling_conflicts(cleaned: DataFrame) -> DataFrame:
         F.col("code_departement").alias("code_departement"),
     )
     g = variants.groupBy(*key).agg(
-        F.count(_ONE).alias("variants"), F.min(pair).alias("_kept"), F.sum("_rows").alias("cleaned_rows")
+        F.count(F.lit(1)).alias("variants"), F.min(pair).alias("_kept"), F.sum("_rows").alias("cleaned_rows")
     )
     return g.where(F.col("variants") > 1).select(
         *key,
@@ -105,7 +105,7 @@ def large_dispositions(lines: DataFrame, min_lines: int = 20) -> DataFrame:
     num = lenient_int(F.col("numero_disposition")).alias("numero_disposition")
     typed = lines.select("id_mutation", num, "file_id", "type_local")
     g = typed.groupBy("id_mutation", "numero_disposition").agg(
-        F.count(_ONE).alias("lines"),
+        F.count(F.lit(1)).alias("lines"),
         F.countDistinct("file_id").alias("files"),
         F.countDistinct("type_local").alias("types"),
     )
@@ -127,15 +127,15 @@ def malformed_cells_report(lines: DataFrame) -> DataFrame:
 
 def parse_dates(lines: DataFrame) -> DataFrame:
     """Each distinct sale-date text (NULL included) with the date it names and its line count."""
-    g = lines.groupBy(F.col("date_mutation").alias("date_text")).agg(F.count(_ONE).alias("lines"))
+    g = lines.groupBy(F.col("date_mutation").alias("date_text")).agg(F.count(F.lit(1)).alias("lines"))
     return g.select("date_text", lenient_date(F.col("date_text")).alias("sale_date"), "lines")
 
 
 def raw_line_duplicates(lines: DataFrame, manifest: DataFrame) -> DataFrame:
     """Files holding exact repeated lines (every column equal, NULL equal to NULL)."""
-    distinct_lines = lines.groupBy(*lines.columns).agg(F.count(_ONE).alias("_copies"))
+    distinct_lines = lines.groupBy(*lines.columns).agg(F.count(F.lit(1)).alias("_copies"))
     per_file = distinct_lines.groupBy("file_id").agg(
-        F.sum("_copies").cast("long").alias("lines"), F.count(_ONE).alias("distinct_lines")
+        F.sum("_copies").cast("long").alias("lines"), F.count(F.lit(1)).alias("distinct_lines")
     )
     dup = per_file.where(F.col("lines") > F.col("distinct_lines"))
     paths, _ = bounded_broadcast(manifest.select("file_id", "file_path"))

@@ -39,16 +39,22 @@ def _region(c: str) -> str:
 _ORDER = ", ".join(f"{c} ASC NULLS LAST" for c in REQUIRED_COLUMNS if c not in ("id_mutation", "numero_disposition"))
 _COLS = ", ".join(REQUIRED_COLUMNS)
 
-TYPED_LINES_CTE = f"""
+def _typed_lines_cte(source: str) -> str:
+    return f"""
 typed AS (
   SELECT id_mutation, date_mutation, {_int('numero_disposition')} AS numero_disposition, nature_mutation,
          {_double('valeur_fonciere')} AS valeur_fonciere, code_postal, code_commune, nom_commune,
          code_departement, type_local, {_double('surface_reelle_bati')} AS surface_reelle_bati,
          {_int('nombre_pieces_principales')} AS nombre_pieces_principales
-  FROM mutation_lines
+  FROM {source}
 )"""
 
-CLEANED_CTE = f"""{TYPED_LINES_CTE},
+
+TYPED_LINES_CTE = _typed_lines_cte("mutation_lines")
+
+
+def _cleaned_cte(source: str) -> str:
+    return f"""{_typed_lines_cte(source)},
 parsed AS (SELECT * REPLACE ({_date('date_mutation')} AS date_mutation) FROM typed),
 priced AS (SELECT * FROM parsed WHERE valeur_fonciere > 0),
 valid AS (
@@ -66,6 +72,9 @@ cleaned AS (
   FROM deduped
 )"""
 
+
+CLEANED_CTE = _cleaned_cte("mutation_lines")
+
 WAREHOUSE_CTE = f"""{CLEANED_CTE},
 bounds AS (SELECT min(date_mutation) AS lo, max(date_mutation) AS hi FROM cleaned),
 days AS (SELECT CAST(unnest(generate_series(lo, hi, INTERVAL 1 DAY)) AS DATE) AS d FROM bounds WHERE lo IS NOT NULL),
@@ -491,3 +500,16 @@ FROM named n LEFT JOIN chosen c ON c.extract_year = n.r_year AND c.extract_depar
 GROUP BY n.r_year, n.r_dep
 """,
 )
+_INGESTED_CLEANED_CTE = (
+    _ACCEPTED_CTE
+    + ",\ningested AS (SELECT m.* FROM mutation_lines m JOIN chosen c USING (file_id)),"
+    + _cleaned_cte("ingested")
+)
+STREAMING_CLEAN_TRANSACTIONS_SQL = _with(_INGESTED_CLEANED_CTE, "SELECT * FROM cleaned")
+STREAMING_MONTHLY_VOLUME_SQL = _with(
+    _INGESTED_CLEANED_CTE,
+    """
+SELECT year, month, code_departement, count(*) AS sales, sum(valeur_fonciere) AS total_eur
+FROM cleaned WHERE date_mutation IS NOT NULL GROUP BY ALL
+""",
+)
