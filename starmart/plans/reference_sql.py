@@ -75,7 +75,7 @@ cleaned AS (
 
 CLEANED_CTE = _cleaned_cte("mutation_lines")
 
-WAREHOUSE_CTE = f"""{CLEANED_CTE},
+_WAREHOUSE_TAIL = f""",
 bounds AS (SELECT min(date_mutation) AS lo, max(date_mutation) AS hi FROM cleaned),
 days AS (SELECT CAST(unnest(generate_series(lo, hi, INTERVAL 1 DAY)) AS DATE) AS d FROM bounds WHERE lo IS NOT NULL),
 dim_date AS (
@@ -109,6 +109,7 @@ fact_transactions AS (
   LEFT JOIN dim_location l ON c.code_commune = l.code_commune AND c.code_postal = l.code_postal
   LEFT JOIN dim_property_type p ON c.type_local = p.type_local
 )"""
+WAREHOUSE_CTE = CLEANED_CTE + _WAREHOUSE_TAIL
 
 
 def _with(cte: str, body: str) -> str:
@@ -513,3 +514,12 @@ SELECT year, month, code_departement, count(*) AS sales, sum(valeur_fonciere) AS
 FROM cleaned WHERE date_mutation IS NOT NULL GROUP BY ALL
 """,
 )
+LANDING_TO_WAREHOUSE_SQL = _with(
+    _INGESTED_CLEANED_CTE + _WAREHOUSE_TAIL,
+    """
+SELECT 'dim_date' AS table_name, count(*) AS row_count FROM dim_date
+UNION ALL SELECT 'dim_location', count(*) FROM dim_location
+UNION ALL SELECT 'dim_property_type', count(*) FROM dim_property_type
+UNION ALL SELECT 'fact_transactions', count(*) FROM fact_transactions
+""",
+)
