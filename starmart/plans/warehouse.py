@@ -69,15 +69,18 @@ def calendar(days: DataFrame) -> DataFrame:
     )
 
 
-def build_dim_date(cleaned: DataFrame) -> DataFrame:
+def build_dim_date(cleaned: DataFrame) -> tuple[DataFrame, int]:
     """Every day from the first to the last cleaned sale date, both included; empty if none is dated.
 
-    Only the two bounds leave the aggregate; the days come from one ``sequence``, so the size
-    of this table grows with the span of dates, not with the number of sales.
+    Only the two bounds leave the aggregate (one small job). The days are then generated by a
+    distributed ``range`` over the span, so the table grows with the span of dates, not with
+    the number of sales, and no single task produces it. Returns (table, number of days).
     """
-    bounds = date_bounds(cleaned).where(F.col("min_date").isNotNull())
-    days = bounds.select(F.explode(F.sequence("min_date", "max_date", F.expr("INTERVAL 1 DAY"))).alias("full_date"))
-    return calendar(days)
+    spark = cleaned.sparkSession
+    lo, hi, _ = date_bounds(cleaned).collect()[0]
+    n = 0 if lo is None else (hi - lo).days + 1
+    days = spark.range(n).select(F.date_add(F.lit(lo).cast("date"), F.col("id").cast("int")).alias("full_date"))
+    return calendar(days), n
 
 
 def location_members(cleaned: DataFrame) -> DataFrame:
@@ -152,11 +155,10 @@ def build_warehouse(parsed: DataFrame, regions: DataFrame | None = None) -> Ware
     cleaned rows' partitioning.
     """
     cleaned = clean_transactions(parsed).persist()
-    dim_date = build_dim_date(cleaned).persist()
+    dim_date, n_days = build_dim_date(cleaned)
     dim_location, n_loc = build_dim_location(cleaned, regions)
     dim_property_type, n_type = build_dim_property_type(cleaned)
-    rows = {"dim_location": n_loc, "dim_property_type": n_type}
-    rows["dim_date"] = dim_date.count()
+    rows = {"dim_date": n_days, "dim_location": n_loc, "dim_property_type": n_type}
     fact = key_facts(cleaned, dim_date, dim_location, dim_property_type, rows)
     return Warehouse(cleaned, dim_date, dim_location, dim_property_type, fact, rows)
 

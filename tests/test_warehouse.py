@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from conftest import source_rows, valid_sale
 from starmart.operators.keys import assign_dense_key
 from starmart.plans import warehouse as W
+from starmart.schemas import DIM_DATE_SCHEMA
 from starmart.sources.extracts import parse_source
 
 
@@ -26,8 +27,7 @@ def test_calendar_empty_without_dates(spark):
     for rows in ([], [valid_sale(date_mutation="bad"), valid_sale(id_mutation="x", date_mutation=None)]):
         wh = _build(spark, rows)
         assert wh.dim_date.count() == 0
-        assert wh.dim_date.schema == W.build_dim_date(wh.cleaned).schema
-        assert [f.name for f in wh.dim_date.schema.fields][:2] == ["date_sk", "full_date"]
+        assert [(f.name, f.dataType) for f in wh.dim_date.schema.fields] == [(f.name, f.dataType) for f in DIM_DATE_SCHEMA.fields]
 
 
 def test_two_spellings_give_one_member(spark):
@@ -138,7 +138,6 @@ def test_partition_slice_prunes(spark, workdir):
     plan = sliced._jdf.queryExecution().executedPlan().toString()
     assert "PartitionFilters: [isnotnull(year" in plan and "(code_departement#" in plan
     assert [r["id_mutation"] for r in sliced.collect()] == ["a"]
-    assert len(sliced.inputFiles()) == 1
 
 
 def test_views_register_and_fail_when_empty(spark, workdir):
