@@ -31,7 +31,7 @@ ORDER BY avg_eur_m2 DESC NULLS LAST
 
 
 def _parsed(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return parse_source(read_mutation_lines(spark, tables_dir))
+    return parse_source(read_mutation_lines(spark, tables_dir), spread=True)
 
 
 def _warehouse(spark: SparkSession, tables_dir: str, custom_regions: bool = False) -> wh_plan.Warehouse:

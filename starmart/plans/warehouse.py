@@ -165,7 +165,7 @@ def build_warehouse(parsed: DataFrame, regions: DataFrame | None = None) -> Ware
 
 def build_warehouse_from_lines(lines: DataFrame, regions: DataFrame | None = None) -> Warehouse:
     """Warehouse from raw extract lines (the twelve source columns as text, others ignored)."""
-    return build_warehouse(parse_source(lines), regions)
+    return build_warehouse(parse_source(lines, spread=True), regions)
 
 
 def write_dimension(df: DataFrame, path: str) -> None:
@@ -254,3 +254,17 @@ def row_counts(tables: dict[str, DataFrame], name_column: str = "table_name") ->
 def stored_row_counts(spark: SparkSession, root: str) -> DataFrame:
     """Row counts of the stored tables as read back."""
     return row_counts(read_stored_warehouse(spark, root))
+
+
+def clean_extract_files(spark: SparkSession, paths: list[str], strict: bool = False) -> DataFrame:
+    """Scan headed CSV extracts (plain or gzip; headers read from the files) and clean them."""
+    from starmart.sources.csv import scan_csv_paths
+
+    return clean_transactions(parse_source(scan_csv_paths(spark, paths), strict=strict, spread=True))
+
+
+def build_warehouse_from_files(spark: SparkSession, paths: list[str], regions: DataFrame | None = None) -> Warehouse:
+    """Warehouse straight from headed CSV extract files."""
+    from starmart.sources.csv import scan_csv_paths
+
+    return build_warehouse(parse_source(scan_csv_paths(spark, paths), spread=True), regions)

@@ -51,6 +51,26 @@ def type_source(df: DataFrame, strict: bool = False) -> DataFrame:
     return src.select(*cols)
 
 
-def parse_source(df: DataFrame, strict: bool = False) -> DataFrame:
-    """Typed source rows with ``date_mutation`` parsed to a date (NULL when unparseable)."""
-    return type_source(df, strict=strict).withColumn("date_mutation", lenient_date(F.col("date_mutation")))
+def spread_thin_input(df: DataFrame) -> DataFrame:
+    """Spread a scan that yields fewer splits than the session has task slots.
+
+    A source stored as one small file with one or two row groups is read by one or two tasks,
+    and the typing, filtering and partial aggregation that follow would run there too. Such an
+    input is small, so a round-robin repartition over the task slots costs little; an input with
+    at least as many splits as slots (any large one) is returned unchanged, without a shuffle.
+    """
+    slots = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < slots:
+        return df.repartition(slots)
+    return df
+
+
+def parse_source(df: DataFrame, strict: bool = False, spread: bool = False) -> DataFrame:
+    """Typed source rows with ``date_mutation`` parsed to a date (NULL when unparseable).
+
+    With ``spread``, a thin scan is first spread over the task slots (see :func:`spread_thin_input`).
+    """
+    src = select_source(df)
+    if spread:
+        src = spread_thin_input(src)
+    return type_source(src, strict=strict).withColumn("date_mutation", lenient_date(F.col("date_mutation")))

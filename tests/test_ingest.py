@@ -148,3 +148,15 @@ def test_landing_zone_scan_tags_lines(spark, workdir):
         ("id2", 2023, "75", rows[1][1]),
         ("id5", 2023, "13", rows[4][1]),
     ]
+
+
+def test_clean_and_model_straight_from_files(spark, workdir):
+    from starmart.plans.warehouse import build_warehouse_from_files, clean_extract_files
+
+    path = f"{workdir}/extract.csv.gz"
+    rows = [valid_sale(id_mutation="a"), valid_sale(id_mutation="b", valeur_fonciere="0"), valid_sale(id_mutation="a", surface_reelle_bati="80")]
+    _write(path, "\n".join([EXTRA_HEADER] + [_csv_line(EXTRA_HEADER, r) for r in rows]) + "\n", True)
+    cleaned = clean_extract_files(spark, [path]).collect()
+    assert [(r["id_mutation"], r["surface_reelle_bati"], r["prix_m2"]) for r in cleaned] == [("a", 80.0, 2500)]
+    wh = build_warehouse_from_files(spark, [path])
+    assert wh.fact_transactions.count() == 1 and wh.dim_location.count() == 1
