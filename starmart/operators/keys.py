@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 # Largest dimension (in rows) that a lookup join ships to every task; larger ones are shuffled.
-MAX_BROADCAST_ROWS = 2_000_000
+MAX_BROADCAST_ROWS = 1_000_000
 
 
 def assign_dense_key(members: DataFrame, order: Sequence[str], key_name: str) -> tuple[DataFrame, int]:
