@@ -7,6 +7,8 @@ Each constant is a complete statement over tables registered as views named ``mu
 
 from __future__ import annotations
 
+import re
+
 from starmart.functions.parsing import DATE_PATTERN, DOUBLE_PATTERN, INTEGER_PATTERN
 from starmart.schemas import DEFAULT_REGIONS, OTHER_REGION, REQUIRED_COLUMNS
 
@@ -523,3 +525,45 @@ UNION ALL SELECT 'dim_property_type', count(*) FROM dim_property_type
 UNION ALL SELECT 'fact_transactions', count(*) FROM fact_transactions
 """,
 )
+
+
+def _named_cleaned_cte(source: str, prefix: str) -> str:
+    """The cleaning CTE chain over ``source`` with every CTE name prefixed."""
+    cte = _cleaned_cte(source)
+    for name in ("typed", "parsed", "priced", "valid", "ranked", "deduped", "cleaned"):
+        cte = re.sub(rf"\b{name}\b(?= AS \()|(?<=FROM ){name}\b", prefix + name, cte)
+    return cte
+
+
+FACT_PARTITION_REFRESH_SQL = _with(
+    _ACCEPTED_CTE
+    + """,
+landed AS (
+  SELECT m.*, c.modified_at AS landed_at FROM mutation_lines m JOIN chosen c USING (file_id)
+),
+old_lines AS (SELECT * EXCLUDE (landed_at) FROM landed WHERE landed_at < TIMESTAMP '2024-01-01 00:00:00'),
+new_lines AS (SELECT * EXCLUDE (landed_at) FROM landed WHERE NOT (landed_at < TIMESTAMP '2024-01-01 00:00:00')),"""
+    + _named_cleaned_cte("old_lines", "")
+    + _WAREHOUSE_TAIL
+    + ",\n"
+    + _named_cleaned_cte("new_lines", "n_")
+    + """,
+new_facts AS (
+  SELECT c.id_mutation, c.numero_disposition, d.date_sk, l.location_sk, p.property_type_sk, c.nature_mutation,
+         c.valeur_fonciere, c.surface_reelle_bati, c.nombre_pieces_principales, c.prix_m2, c.year, c.code_departement
+  FROM n_cleaned c
+  LEFT JOIN dim_date d ON c.date_mutation = d.full_date
+  LEFT JOIN dim_location l ON c.code_commune = l.code_commune AND c.code_postal = l.code_postal
+  LEFT JOIN dim_property_type p ON c.type_local = p.type_local
+),
+touched AS (SELECT DISTINCT year, code_departement FROM new_facts)""",
+    """
+SELECT * FROM new_facts
+UNION ALL
+SELECT f.* FROM fact_transactions f
+WHERE NOT EXISTS (
+  SELECT 1 FROM touched t
+  WHERE t.year IS NOT DISTINCT FROM f.year AND t.code_departement IS NOT DISTINCT FROM f.code_departement
+)
+""",
+)

@@ -102,17 +102,10 @@ def test_approximate_queries_stay_within_their_bounds(spark, data_root):
             assert within(vals, v, (i + 1) / 10)
 
 
-def test_partition_refresh_keeps_untouched_partitions(spark, data_root):
-    from pyspark.sql import functions as F
-
-    tables_dir = f"{data_root}/sf0.001"
-    refreshed = jobs.fact_partition_refresh(spark, tables_dir)
-    assert refreshed.count() > 0
-    old_only = jobs.landing_lines(spark, tables_dir)
-    assert old_only.count() > 0
-    parts = {(r["year"], r["code_departement"]) for r in refreshed.select("year", "code_departement").distinct().collect()}
-    assert (None, "75") in parts or any(y is None for y, _ in parts) or len(parts) > 1
-    assert refreshed.where(F.col("id_mutation").isNull()).count() == 0
+def test_partition_refresh_matches_reference_sql(spark, data_root):
+    tables_dir = f"{data_root}/odd"
+    got = jobs.fact_partition_refresh(spark, tables_dir)
+    assert compare(got, duckdb_result(tables_dir, ref.FACT_PARTITION_REFRESH_SQL)) == []
 
 
 def test_strict_typing_fails_on_the_dirty_feed(spark, data_root):
