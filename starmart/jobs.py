@@ -351,3 +351,11 @@ def fact_partition_refresh(spark: SparkSession, tables_dir: str) -> DataFrame:
         scratch_path(spark, "raw"),
         scratch_path(spark, "warehouse"),
     )
+
+
+def sales_by_postcode(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return market.sales_by_postcode(_warehouse(spark, tables_dir))
+
+
+def house_flat_price_gap(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return market.house_flat_price_gap(_warehouse(spark, tables_dir))

@@ -318,3 +318,33 @@ def mutation_summary(wh: Warehouse) -> DataFrame:
         F.min("date_mutation").alias("first_date"),
         F.coalesce(F.bool_or(F.col("type_local").isin("Maison", "Appartement")), F.lit(False)).alias("residential"),
     )
+
+
+def sales_by_postcode(wh: Warehouse, min_sales: int = 3) -> DataFrame:
+    """Per location member (commune and postcode): sales and exact median price per m² (plausible prices).
+
+    Members with fewer than ``min_sales`` plausible sales are left out, as their median says little.
+    """
+    dim = wh.dim_location.select("location_sk", "code_commune", "code_postal", "nom_commune", "code_departement")
+    facts = _plausible(wh.fact_transactions).where(F.col("location_sk").isNotNull()).select("location_sk", "prix_m2")
+    med = exact_median(facts, ["location_sk"], "prix_m2", "median_eur_m2", count_name="sales").where(F.col("sales") >= min_sales)
+    out = lookup(med, dim, ["location_sk"], wh.rows["dim_location"], "inner")
+    return out.select("code_commune", "code_postal", "nom_commune", "code_departement", "sales", "median_eur_m2")
+
+
+def house_flat_price_gap(wh: Warehouse) -> DataFrame:
+    """Per département: exact median price per m² of houses and of flats, and flats over houses.
+
+    Plausible prices only; a département without one of the two types has a NULL ratio.
+    """
+    facts = _with_type(wh, _plausible(wh.fact_transactions), residential_only=True).select(
+        "code_departement", F.col("t_type_local").alias("type_local"), "prix_m2"
+    )
+    med = exact_median(facts, ["code_departement", "type_local"], "prix_m2", "median_eur_m2", count_name="sales")
+    wide = med.groupBy("code_departement").agg(
+        F.max(F.when(F.col("type_local") == "Maison", F.col("median_eur_m2"))).alias("house_median_eur_m2"),
+        F.max(F.when(F.col("type_local") == "Appartement", F.col("median_eur_m2"))).alias("flat_median_eur_m2"),
+        F.coalesce(F.max(F.when(F.col("type_local") == "Maison", F.col("sales"))), F.lit(0)).cast("long").alias("house_sales"),
+        F.coalesce(F.max(F.when(F.col("type_local") == "Appartement", F.col("sales"))), F.lit(0)).cast("long").alias("flat_sales"),
+    )
+    return wide.withColumn("flat_to_house", F.col("flat_median_eur_m2") / F.col("house_median_eur_m2"))

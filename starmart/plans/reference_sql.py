@@ -567,3 +567,32 @@ WHERE NOT EXISTS (
 )
 """,
 )
+SALES_BY_POSTCODE_SQL = _with(
+    WAREHOUSE_CTE,
+    """
+SELECT l.code_commune, l.code_postal, l.nom_commune, l.code_departement, count(*) AS sales,
+       CAST(median(f.prix_m2) AS DOUBLE) AS median_eur_m2
+FROM fact_transactions f JOIN dim_location l USING (location_sk)
+WHERE f.prix_m2 BETWEEN 100 AND 50000
+GROUP BY l.location_sk, l.code_commune, l.code_postal, l.nom_commune, l.code_departement HAVING count(*) >= 3
+""",
+)
+HOUSE_FLAT_PRICE_GAP_SQL = _with(
+    WAREHOUSE_CTE
+    + """,
+per_type AS (
+  SELECT f.code_departement, p.type_local, CAST(median(f.prix_m2) AS DOUBLE) AS m, count(*) AS n
+  FROM fact_transactions f JOIN dim_property_type p USING (property_type_sk)
+  WHERE p.is_residential AND f.prix_m2 BETWEEN 100 AND 50000
+  GROUP BY f.code_departement, p.type_local
+)""",
+    """
+SELECT code_departement,
+       max(m) FILTER (WHERE type_local = 'Maison') AS house_median_eur_m2,
+       max(m) FILTER (WHERE type_local = 'Appartement') AS flat_median_eur_m2,
+       coalesce(max(n) FILTER (WHERE type_local = 'Maison'), 0) AS house_sales,
+       coalesce(max(n) FILTER (WHERE type_local = 'Appartement'), 0) AS flat_sales,
+       max(m) FILTER (WHERE type_local = 'Appartement') / max(m) FILTER (WHERE type_local = 'Maison') AS flat_to_house
+FROM per_type GROUP BY code_departement
+""",
+)

@@ -55,6 +55,8 @@ CHECKS = {
     "unit_price_histogram": ref.UNIT_PRICE_HISTOGRAM_SQL,
     "commune_median_yoy": ref.COMMUNE_MEDIAN_YOY_SQL,
     "unit_price_outliers": ref.UNIT_PRICE_OUTLIERS_SQL,
+    "sales_by_postcode": ref.SALES_BY_POSTCODE_SQL,
+    "house_flat_price_gap": ref.HOUSE_FLAT_PRICE_GAP_SQL,
     "required_columns_check": ref.REQUIRED_COLUMNS_CHECK_SQL,
     "landing_lines": ref.LANDING_LINES_SQL,
     "idempotent_ingest": ref.IDEMPOTENT_INGEST_SQL,
