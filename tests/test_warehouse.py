@@ -147,3 +147,14 @@ def test_views_register_and_fail_when_empty(spark, workdir):
     assert (row["n"], row["d"]) == (1, "75")
     with pytest.raises(RuntimeError):
         W.register_views(spark, f"{workdir}/nothing-here")
+
+
+def test_second_build_leaves_identical_tables(spark, data_root, workdir):
+    from starmart.sources.tables import read_mutation_lines
+
+    lines = read_mutation_lines(spark, f"{data_root}/odd")
+    W.write_warehouse(W.build_warehouse_from_lines(lines), workdir)
+    first = {n: sorted(map(tuple, W.read_stored_table(spark, workdir, n).collect()), key=repr) for n in W.TABLES}
+    W.write_warehouse(W.build_warehouse_from_lines(lines.repartition(3)), workdir)
+    second = {n: sorted(map(tuple, W.read_stored_table(spark, workdir, n).collect()), key=repr) for n in W.TABLES}
+    assert first == second
