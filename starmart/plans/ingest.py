@@ -123,7 +123,8 @@ def ingest_report(manifest: DataFrame, lines: DataFrame) -> DataFrame:
     chosen = chosen_files(files.where("accepted")).select(
         F.col("extract_year").alias("r_year"), F.col("extract_departement").alias("r_dep"), "file_id", "file_path"
     )
-    counts = lines.join(F.broadcast(chosen.select("file_id")), "file_id", "left_semi").groupBy("file_id").agg(
+    chosen_ids, _ = bounded_broadcast(chosen.select("file_id"))
+    counts = lines.join(chosen_ids, "file_id", "left_semi").groupBy("file_id").agg(
         F.count(F.lit(1)).alias("loaded_lines")
     )
     loaded = chosen.join(counts, "file_id", "left")
