@@ -24,13 +24,13 @@ PLAUSIBLE_LOW, PLAUSIBLE_HIGH = 100, 50_000
 def _with_location(wh: Warehouse, facts: DataFrame | None = None, cols=("region",)) -> DataFrame:
     facts = wh.fact_transactions if facts is None else facts
     dim = wh.dim_location.select("location_sk", *cols)
-    return lookup(facts.where(F.col("location_sk").isNotNull()), dim, ["location_sk"], wh.rows["dim_location"], "inner")
+    return lookup(facts.where(F.col("location_sk").isNotNull()), dim, ["location_sk"], wh.row_count("dim_location"), "inner")
 
 
 def _with_date(wh: Warehouse, facts: DataFrame | None = None, cols=("year", "month")) -> DataFrame:
     facts = wh.fact_transactions if facts is None else facts
     dim = wh.dim_date.select("date_sk", *[F.col(c).alias(f"d_{c}") for c in cols])
-    return lookup(facts.where(F.col("date_sk").isNotNull()), dim, ["date_sk"], wh.rows["dim_date"], "inner")
+    return lookup(facts.where(F.col("date_sk").isNotNull()), dim, ["date_sk"], wh.row_count("dim_date"), "inner")
 
 
 def _with_type(wh: Warehouse, facts: DataFrame | None = None, residential_only: bool = False) -> DataFrame:
@@ -38,7 +38,7 @@ def _with_type(wh: Warehouse, facts: DataFrame | None = None, residential_only:
     dim = wh.dim_property_type.select("property_type_sk", F.col("type_local").alias("t_type_local"), "is_residential")
     if residential_only:
         dim = dim.where("is_residential")
-    return lookup(facts.where(F.col("property_type_sk").isNotNull()), dim, ["property_type_sk"], wh.rows["dim_property_type"], "inner")
+    return lookup(facts.where(F.col("property_type_sk").isNotNull()), dim, ["property_type_sk"], wh.row_count("dim_property_type"), "inner")
 
 
 def _plausible(facts: DataFrame) -> DataFrame:
@@ -132,7 +132,7 @@ def star_join_count(wh: Warehouse) -> DataFrame:
 
 def sales_by_departement(wh: Warehouse) -> DataFrame:
     """Sales count, total and mean price, and mean price per m² per département (NULL a group)."""
-    return wh.fact_transactions.groupBy("code_departement").agg(
+    return wh.fact_attributes.groupBy("code_departement").agg(
         F.count(F.lit(1)).alias("sales"),
         F.sum("valeur_fonciere").alias("total_eur"),
         F.avg("valeur_fonciere").alias("avg_price_eur"),
@@ -142,7 +142,7 @@ def sales_by_departement(wh: Warehouse) -> DataFrame:
 
 def sales_by_nature(wh: Warehouse) -> DataFrame:
     """Count and value of sales per nature of mutation and year, with the share of that year's sales."""
-    g = wh.fact_transactions.groupBy("nature_mutation", "year").agg(
+    g = wh.fact_attributes.groupBy("nature_mutation", "year").agg(
         F.count(F.lit(1)).alias("sales"), F.sum("valeur_fonciere").alias("total_eur")
     )
     share = F.col("sales") / F.sum("sales").over(Window.partitionBy("year"))
@@ -152,10 +152,10 @@ def sales_by_nature(wh: Warehouse) -> DataFrame:
 def yearly_trend_by_departement(wh: Warehouse) -> DataFrame:
     """Per year and département: sales count, value and exact median price per m²."""
     keys = ["year", "code_departement"]
-    totals = wh.fact_transactions.groupBy(*keys).agg(
+    totals = wh.fact_attributes.groupBy(*keys).agg(
         F.count(F.lit(1)).alias("sales"), F.sum("valeur_fonciere").alias("total_eur")
     )
-    med = exact_median(wh.fact_transactions, keys, "prix_m2", "median_eur_m2").drop("priced")
+    med = exact_median(wh.fact_attributes, keys, "prix_m2", "median_eur_m2").drop("priced")
     return _null_safe_join(totals, med, keys)
 
 
@@ -192,7 +192,7 @@ def top_communes_by_median_per_departement(wh: Warehouse, k: int = 3, min_sales:
         _plausible(wh.fact_transactions).where(F.col("location_sk").isNotNull()).select("location_sk", "prix_m2"),
         dim.drop("nom_commune"),
         ["location_sk"],
-        wh.rows["dim_location"],
+        wh.row_count("dim_location"),
         "inner",
     )
     med = exact_median(facts, keys, "prix_m2", "median_eur_m2", count_name="sales").where(F.col("sales") >= min_sales)
@@ -259,7 +259,7 @@ def commune_median_yoy(wh: Warehouse) -> DataFrame:
 
 def approx_distinct_mutations_by_departement(wh: Warehouse, rsd: float = 0.01) -> DataFrame:
     """Exact fact count and HyperLogLog++ estimate of distinct mutations per département."""
-    return wh.fact_transactions.groupBy("code_departement").agg(
+    return wh.fact_attributes.groupBy("code_departement").agg(
         F.count(F.lit(1)).alias("facts"),
         F.greatest(F.approx_count_distinct("id_mutation", rsd), F.lit(1)).cast("long").alias("approx_mutations"),
     )
@@ -289,7 +289,7 @@ def approx_unit_price_deciles_by_region(wh: Warehouse, accuracy: int = 10_000) -
 def unit_price_outliers(wh: Warehouse) -> DataFrame:
     """Per département: facts with price per m² below, above the plausible band, or missing."""
     p = F.col("prix_m2")
-    g = wh.fact_transactions.groupBy("code_departement").agg(
+    g = wh.fact_attributes.groupBy("code_departement").agg(
         F.count(F.lit(1)).alias("facts"),
         F.count(F.when(p < PLAUSIBLE_LOW, 1)).alias("below"),
         F.count(F.when(p > PLAUSIBLE_HIGH, 1)).alias("above"),
@@ -328,7 +328,7 @@ def sales_by_postcode(wh: Warehouse, min_sales: int = 3) -> DataFrame:
     dim = wh.dim_location.select("location_sk", "code_commune", "code_postal", "nom_commune", "code_departement")
     facts = _plausible(wh.fact_transactions).where(F.col("location_sk").isNotNull()).select("location_sk", "prix_m2")
     med = exact_median(facts, ["location_sk"], "prix_m2", "median_eur_m2", count_name="sales").where(F.col("sales") >= min_sales)
-    out = lookup(med, dim, ["location_sk"], wh.rows["dim_location"], "inner")
+    out = lookup(med, dim, ["location_sk"], wh.row_count("dim_location"), "inner")
     return out.select("code_commune", "code_postal", "nom_commune", "code_departement", "sales", "median_eur_m2")
 
 

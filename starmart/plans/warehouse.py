@@ -2,8 +2,6 @@
 
 from __future__ import annotations
 
-from dataclasses import dataclass, field
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.utils import AnalysisException
@@ -24,21 +22,67 @@ from starmart.sources.extracts import parse_source
 DIMENSIONS = ("dim_date", "dim_location", "dim_property_type")
 TABLES = DIMENSIONS + ("fact_transactions",)
 FACT_COLUMNS = tuple(f.name for f in FACT_SCHEMA.fields)
+SURROGATE_KEYS = ("date_sk", "location_sk", "property_type_sk")
 
 
-@dataclass
 class Warehouse:
-    """The four warehouse tables plus the cleaned rows they come from.
+    """The four warehouse tables over cached cleaned rows, each built on first use.
 
-    ``rows`` holds the known row count of each dimension, used to size lookups.
+    A dimension is built (and its surrogate keys assigned) only when it, the fact, or the row
+    counts are first read, so a question that needs only fact attributes runs no key job.
+    ``rows`` holds the row count of each dimension, used to size lookups.
     """
 
-    cleaned: DataFrame
-    dim_date: DataFrame
-    dim_location: DataFrame
-    dim_property_type: DataFrame
-    fact_transactions: DataFrame
-    rows: dict[str, int] = field(default_factory=dict)
+    def __init__(self, cleaned: DataFrame, regions: DataFrame | None = None):
+        self.cleaned = cleaned
+        self._regions = regions
+        self._built: dict[str, tuple[DataFrame, int]] = {}
+
+    def _dimension(self, name: str) -> tuple[DataFrame, int]:
+        if name not in self._built:
+            if name == "dim_date":
+                self._built[name] = build_dim_date(self.cleaned)
+            elif name == "dim_location":
+                self._built[name] = build_dim_location(self.cleaned, self._regions)
+            else:
+                self._built[name] = build_dim_property_type(self.cleaned)
+        return self._built[name]
+
+    @property
+    def dim_date(self) -> DataFrame:
+        return self._dimension("dim_date")[0]
+
+    @property
+    def dim_location(self) -> DataFrame:
+        return self._dimension("dim_location")[0]
+
+    @property
+    def dim_property_type(self) -> DataFrame:
+        return self._dimension("dim_property_type")[0]
+
+    @property
+    def rows(self) -> dict[str, int]:
+        return {name: self.row_count(name) for name in DIMENSIONS}
+
+    def row_count(self, name: str) -> int:
+        """Row count of one dimension (building it if needed)."""
+        return self._dimension(name)[1]
+
+    @property
+    def fact_transactions(self) -> DataFrame:
+        """Cleaned rows keyed to the three dimensions."""
+        if "fact" not in self.__dict__:
+            self.__dict__["fact"] = key_facts(self.cleaned, self.dim_date, self.dim_location, self.dim_property_type, self.rows)
+        return self.__dict__["fact"]
+
+    @property
+    def fact_attributes(self) -> DataFrame:
+        """The fact's non-key columns, read straight from the cleaned rows.
+
+        The fact holds exactly one row per cleaned row and copies these columns unchanged, so
+        questions that use no surrogate key run on this projection without building dimensions.
+        """
+        return self.cleaned.select(*[c for c in FACT_COLUMNS if c not in SURROGATE_KEYS])
 
     def tables(self) -> dict[str, DataFrame]:
         return {name: getattr(self, name) for name in TABLES}
@@ -154,13 +198,7 @@ def build_warehouse(parsed: DataFrame, regions: DataFrame | None = None) -> Ware
     dimension is a small aggregate of them, and the fact is a broadcast lookup that keeps the
     cleaned rows' partitioning.
     """
-    cleaned = clean_transactions(parsed).persist()
-    dim_date, n_days = build_dim_date(cleaned)
-    dim_location, n_loc = build_dim_location(cleaned, regions)
-    dim_property_type, n_type = build_dim_property_type(cleaned)
-    rows = {"dim_date": n_days, "dim_location": n_loc, "dim_property_type": n_type}
-    fact = key_facts(cleaned, dim_date, dim_location, dim_property_type, rows)
-    return Warehouse(cleaned, dim_date, dim_location, dim_property_type, fact, rows)
+    return Warehouse(clean_transactions(parsed).persist(), regions)
 
 
 def build_warehouse_from_lines(lines: DataFrame, regions: DataFrame | None = None) -> Warehouse:
