@@ -158,3 +158,22 @@ def test_second_build_leaves_identical_tables(spark, data_root, workdir):
     W.write_warehouse(W.build_warehouse_from_lines(lines.repartition(3)), workdir)
     second = {n: sorted(map(tuple, W.read_stored_table(spark, workdir, n).collect()), key=repr) for n in W.TABLES}
     assert first == second
+
+
+def test_lookup_without_broadcast_gives_the_same_fact(spark, data_root, monkeypatch):
+    from starmart.operators import keys
+    from starmart.sources.tables import read_mutation_lines
+
+    lines = read_mutation_lines(spark, f"{data_root}/odd")
+    broadcast_fact = W.build_warehouse_from_lines(lines).fact_transactions
+    want = sorted(map(tuple, broadcast_fact.collect()), key=repr)
+    monkeypatch.setattr(keys, "MAX_BROADCAST_ROWS", 0)
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        shuffled = W.build_warehouse_from_lines(lines).fact_transactions
+        plan = shuffled._jdf.queryExecution().executedPlan().toString()
+        got = sorted(map(tuple, shuffled.collect()), key=repr)
+    finally:
+        spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+    assert "SortMergeJoin" in plan
+    assert got == want
