@@ -4,6 +4,11 @@ The input folder holds ``mutation_lines.parquet`` (landed extract lines, all tex
 ``file_id`` of their file), ``extract_files.parquet`` (the landing-zone manifest) and
 ``dept_regions.parquet`` (a caller's département-to-region table). Jobs that store tables write
 them to a fresh folder under the session's ``spark.checkpoint.dir``.
+
+Jobs return lazy DataFrames. Those built on the warehouse keep its cleaned rows cached so the
+result can still be computed when the caller acts on it; a long-lived session that runs many
+jobs can drop them with ``spark.catalog.clearCache()`` once the results are consumed. Jobs
+that store the warehouse release their cache themselves.
 """
 
 from __future__ import annotations
