@@ -16,6 +16,7 @@ from starmart.operators.keys import lookup
 from starmart.operators.quantiles import exact_median, exact_percentiles
 from starmart.operators.ranking import top_k, top_k_per_group
 from starmart.plans.warehouse import Warehouse
+from starmart.schemas import RESIDENTIAL_TYPES
 
 # Plausible band of price per m² used to ignore outliers.
 PLAUSIBLE_LOW, PLAUSIBLE_HIGH = 100, 50_000
@@ -316,7 +317,7 @@ def mutation_summary(wh: Warehouse) -> DataFrame:
         F.count(F.lit(1)).alias("dispositions"),
         F.sum("valeur_fonciere").alias("total_eur"),
         F.min("date_mutation").alias("first_date"),
-        F.coalesce(F.bool_or(F.col("type_local").isin("Maison", "Appartement")), F.lit(False)).alias("residential"),
+        F.coalesce(F.bool_or(F.col("type_local").isin(*RESIDENTIAL_TYPES)), F.lit(False)).alias("residential"),
     )
 
 
