@@ -60,3 +60,18 @@ def test_missing_columns_are_named(spark):
 def test_source_projection_order(spark):
     df = select_source(source_rows(spark, [valid_sale()]).select("file_id", *reversed(source_rows(spark, []).columns[:-1])))
     assert df.columns[0] == "id_mutation" and df.columns[-1] == "nombre_pieces_principales"
+
+
+def test_thin_scans_are_spread_and_wide_ones_left_alone(spark, data_root):
+    from starmart.sources.extracts import spread_thin_input
+    from starmart.sources.tables import read_mutation_lines
+
+    slots = spark.sparkContext.defaultParallelism
+    thin = read_mutation_lines(spark, f"{data_root}/sf0.001")
+    assert thin.rdd.getNumPartitions() < slots
+    spread = spread_thin_input(select_source(thin))
+    assert spread.rdd.getNumPartitions() == slots
+    assert "RoundRobinPartitioning" in spread._jdf.queryExecution().executedPlan().toString()
+    wide = spark.range(0, 1000, 1, slots * 2)
+    assert spread_thin_input(wide) is wide
+    assert spread.count() == thin.count()
