@@ -250,5 +250,5 @@ def remove_repeats(docs: DataFrame, size: int = 50, keep: tuple[str, ...] = ("do
         return [*zip(*out, strict=True)] or [[]] * 4
 
     joined = docs.join(found.withColumnRenamed("doc_id", "found_id"), F.col("doc_id") == F.col("found_id"), "left")
-    joined = joined.select(*keep, F.struct("text", "found").alias("row"))
-    return with_computed(joined, compute, "n_bytes bigint, n_removed bigint, n_spans bigint, kept_bytes binary", keep, text="row")
+    joined = joined.select(*keep, F.struct("text", "found").alias("text_found"))
+    return with_computed(joined, compute, "n_bytes bigint, n_removed bigint, n_spans bigint, kept_bytes binary", keep, text="text_found")
