@@ -81,139 +81,195 @@ def unpacked(data: bytes, dtype: type) -> np.ndarray:
 
 
 def shared_anchors(docs: DataFrame, size: int) -> DataFrame:
-    """``doc_id`` and packed ``anchors`` that another document has too, in several rows per document."""
+    """Packed ``anchors`` of each ``doc_id`` that another document has too, and their ``hubs``: the first document with each.
+
+    A document has several rows.
+    """
     buckets = int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
 
     def post(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            first = 0
-            for group in groups_of_texts(batch["text"]):
-                ids = batch["doc_id"].slice(first, len(group)).to_numpy()
-                first += len(group)
-                anchors, text, _, _ = anchored_runs([t.encode() for t in group], size)
-                order = np.lexsort((ids[text], anchors))
-                anchors, owners = anchors[order], ids[text][order]
-                new = np.append(True, anchors[1:] != anchors[:-1])[: len(anchors)]
-                fresh = new | np.append(True, owners[1:] != owners[:-1])[: len(anchors)]
-                anchors, owners, new = anchors[fresh], owners[fresh], new[fresh]
-                # One document speaks for each anchor; if others here have it too, all are known to share it.
-                known = ~(new & np.append(new[1:], True)[: len(new)])
-                bucket = np.where(known & ~new, owners % buckets, (anchors >> np.uint64(32)).astype(np.int64) * buckets >> 32)
-                kind = known.astype(np.int64) + (known & ~new)
-                order = np.lexsort((kind, bucket))
-                key = (bucket * 3 + kind)[order]
-                cuts = np.flatnonzero(np.append(True, key[1:] != key[:-1])[: len(key)])
-                parts = [(int(key[a]) // 3, int(key[a]) % 3, packed(anchors[order[a:b]]), packed(owners[order[a:b]])) for a, b in zip(cuts, [*cuts[1:], len(key)], strict=True)]
-                if parts:
-                    yield pa.RecordBatch.from_arrays([pa.array(x, t) for x, t in zip(zip(*parts, strict=True), (pa.int32(), pa.int32(), pa.binary(), pa.binary()), strict=True)], names=["bucket", "kind", "anchors", "owners"])
+        for ids, texts, _ in groups(batches):
+            anchors, text, _, _ = anchored_runs(texts, size)
+            order = np.lexsort((ids[text], anchors))
+            anchors, owners = anchors[order], ids[text][order]
+            new = changes(anchors)
+            fresh = new | changes(owners)
+            anchors, owners, new = anchors[fresh], owners[fresh], new[fresh]
+            # The first document here speaks for each anchor (0; 1 if others here have it too). The others (2) only ask for its hub.
+            kind = np.where(new, (~np.append(new[1:], True)[: len(new)]).astype(np.int64), 2)
+            key = ((anchors >> np.uint64(32)).astype(np.int64) * buckets >> 32) * 3 + kind
+            order = np.argsort(key, kind="stable")
+            cuts = np.flatnonzero(changes(key[order]))
+            parts = [(int(key[order[a]]) // 3, int(key[order[a]]) % 3, packed(anchors[order[a:b]]), packed(owners[order[a:b]])) for a, b in zip(cuts, [*cuts[1:], len(key)], strict=True)]
+            if parts:
+                yield record_batch(["bucket", "kind", "anchors", "owners"], *zip(*parts, strict=True), types=[pa.int32(), pa.int32(), pa.binary(), pa.binary()])
 
     def meet(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         rows = ((r["bucket"], r["kind"], r["anchors"], r["owners"]) for b in batches for k in range(0, len(b), 50) for r in b.slice(k, 50).to_pylist())
         for _, members in groupby(rows, key=lambda r: r[0]):
-            told = []
-            for _, kind, anchors, owners in members:
+            spoken, known = [], None
+            for _, kind, anchors, owners in members:  # kind 2 comes last, and is not held
                 anchors, owners = unpacked(anchors, np.uint64), unpacked(owners, np.int64)
-                if kind == 2:
-                    yield from by_owner(anchors, owners)
-                else:
-                    told.append((anchors, owners, np.full(len(anchors), kind == 1)))
-            if told:
-                anchors, owners, known = (np.concatenate(x) for x in zip(*told, strict=True))
-                order = np.argsort(anchors, kind="stable")
-                same = np.append(False, anchors[order[1:]] == anchors[order[:-1]])
-                known[order] |= same | np.append(same[1:], False)
-                yield from by_owner(anchors[known], owners[known])
-
-    def by_owner(anchors: np.ndarray, owners: np.ndarray) -> Iterator[pa.RecordBatch]:
+                if kind < 2:
+                    spoken.append((anchors, owners, np.full(len(anchors), kind == 1)))
+                    continue
+                if known is None:
+                    known, answer = hubs_of(spoken)
+                    yield from answer
+                yield from by_owner(anchors, owners, known[1][np.searchsorted(known[0], anchors)])
+            if known is None:
+                yield from hubs_of(spoken)[1]
+
+    def hubs_of(spoken: list[tuple]) -> tuple[tuple[np.ndarray, np.ndarray], Iterator[pa.RecordBatch]]:
+        anchors, owners, shared = (np.concatenate(x) for x in zip(*spoken, strict=True))
+        order = np.lexsort((owners, anchors))
+        anchors, owners, shared = anchors[order], owners[order], shared[order]
+        new = changes(anchors)
+        shared |= ~new | ~np.append(new[1:], True)
+        first = np.flatnonzero(new)
+        hubs = np.repeat(owners[first], np.diff(np.append(first, len(anchors))))
+        return (anchors[first], owners[first]), by_owner(anchors[shared], owners[shared], hubs[shared])
+
+    def by_owner(anchors: np.ndarray, owners: np.ndarray, hubs: np.ndarray) -> Iterator[pa.RecordBatch]:
         order = np.argsort(owners, kind="stable")
-        anchors, owners = anchors[order], owners[order]
-        cuts = np.flatnonzero(np.append(True, owners[1:] != owners[:-1])[: len(owners)])
+        cuts = np.flatnonzero(changes(owners[order]))
         if len(cuts):
-            lists = pa.Array.from_buffers(pa.binary(), len(cuts), [None, pa.py_buffer((8 * np.append(cuts, len(owners))).astype(np.int32)), pa.py_buffer(anchors)])
-            yield pa.RecordBatch.from_arrays([pa.array(owners[cuts]), lists], names=["doc_id", "anchors"])
+            offsets = pa.py_buffer((8 * np.append(cuts, len(owners))).astype(np.int32))
+            lists = [pa.Array.from_buffers(pa.binary(), len(cuts), [None, offsets, pa.py_buffer(x[order])]) for x in (anchors, hubs)]
+            yield record_batch(["doc_id", "anchors", "hubs"], owners[order[cuts]], *lists)
 
     posted = docs.mapInArrow(post, "bucket int, kind int, anchors binary, owners binary")
-    return posted.repartition("bucket").sortWithinPartitions("bucket").mapInArrow(meet, "doc_id bigint, anchors binary")
+    return posted.repartition("bucket").sortWithinPartitions("bucket", "kind").mapInArrow(meet, "doc_id bigint, anchors binary, hubs binary")
+
+
+def changes(values: np.ndarray) -> np.ndarray:
+    """Where a value differs from the one before it; the first does."""
+    return np.append(True, values[1:] != values[:-1])[: len(values)]
+
+
+def record_batch(names: list[str], *columns, types: list[pa.DataType] | None = None) -> pa.RecordBatch:
+    types = types or [None] * len(columns)
+    return pa.RecordBatch.from_arrays([c if isinstance(c, pa.Array) else pa.array(c, t) for c, t in zip(columns, types, strict=True)], names=names)
+
+
+def groups(batches: Iterable[pa.RecordBatch]) -> Iterator[tuple[np.ndarray, list[bytes], pa.RecordBatch]]:
+    """Ids and texts of a few megabytes of documents at a time, and their rows."""
+    for batch in batches:
+        first = 0
+        for group in groups_of_texts(batch["text"]):
+            rows = batch.slice(first, len(group))
+            first += len(group)
+            yield rows["doc_id"].to_numpy(), [t.encode() for t in group], rows
 
 
 def repeated_starts(docs: DataFrame, size: int) -> DataFrame:
-    """``doc_id``, ``start`` and ``mask``: bit k tells that the string at start + k stands in an earlier document."""
-    shared = shared_anchors(docs, size).groupBy("doc_id").agg(F.collect_list("anchors").alias("anchors"))
-    schema = "key bigint, doc_id bigint, start int, n int, read binary"
+    """``doc_id``, ``start`` and ``n``: runs of strings that also stand in an earlier document."""
+    shared = shared_anchors(docs, size).groupBy("doc_id").agg(F.collect_list("anchors").alias("anchors"), F.collect_list("hubs").alias("hubs"))
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            first = 0
-            for group in groups_of_texts(batch["text"]):
-                ids = batch["doc_id"].slice(first, len(group)).to_numpy()
-                texts = [t.encode() for t in group]
-                anchors, text, start, n = anchored_runs(texts, size)
-                wanted = [np.frombuffer(b"".join(x), np.uint64) for x in batch["anchors"].slice(first, len(group)).to_pylist()]
-                first += len(group)
-                ends = np.searchsorted(text, np.arange(len(texts) + 1))
-                hit = np.concatenate([np.isin(anchors[a:b], w) for a, b, w in zip(ends[:-1], ends[1:], wanted, strict=True)])
-                anchors, text, start, n = anchors[hit], text[hit], start[hit], n[hit]
-                reads = pa.array([texts[t][a : a + k + size - 1] for t, a, k in zip(text.tolist(), start.tolist(), n.tolist(), strict=True)], pa.binary())
-                owners, codes = ids[text], reads.dictionary_encode().indices.to_numpy()
-                least = np.full(codes.max(initial=-1) + 1, np.iinfo(np.int64).max)
-                np.minimum.at(least, codes, owners)
-                # A read that an earlier document here has too is decided, and only passes through.
-                decided = owners > least[codes]
-                reads = pa.compute.if_else(pa.array(decided), pa.scalar(None, pa.binary()), reads)
-                key = np.where(decided, owners, anchors.view(np.int64))
-                yield pa.RecordBatch.from_arrays([pa.array(key), pa.array(owners), pa.array(start.astype(np.int32)), pa.array(n.astype(np.int32)), reads], names=["key", "doc_id", "start", "n", "read"])
+        for ids, texts, rows in groups(batches):
+            anchors, text, start, n = anchored_runs(texts, size)
+            hubs, hit = np.zeros(len(anchors), np.int64), np.zeros(len(anchors), bool)
+            ends = np.searchsorted(text, np.arange(len(texts) + 1))
+            for a, b, wanted, theirs in zip(ends[:-1], ends[1:], rows["anchors"], rows["hubs"], strict=True):
+                wanted, theirs = (np.frombuffer(b"".join(x.as_py()), t) for x, t in ((wanted, np.uint64), (theirs, np.int64)))
+                order = np.argsort(wanted)
+                at = order[np.minimum(np.searchsorted(wanted, anchors[a:b], sorter=order), len(wanted) - 1)]
+                hubs[a:b], hit[a:b] = theirs[at], wanted[at] == anchors[a:b]
+            text, start, n, hubs = text[hit], start[hit], n[hit], hubs[hit]
+            reads = pa.array([texts[t][a : a + k + size - 1] for t, a, k in zip(text.tolist(), start.tolist(), n.tolist(), strict=True)], pa.binary())
+            codes = reads.dictionary_encode().indices.to_numpy()
+            least = np.full(codes.max(initial=-1) + 1, np.iinfo(np.int64).max)
+            np.minimum.at(least, codes, ids[text])
+            # A read that an earlier document here has too is decided, and only passes through.
+            decided = ids[text] > least[codes]
+            key = np.where(decided, ids[text], hubs)
+            first = np.flatnonzero(changes(text) | changes(decided) | changes(key) | np.append(True, start[1:] != start[:-1] + n[:-1])[: len(text)])
+            if len(first):
+                n = np.add.reduceat(n, first)
+                text, start, decided = text[first], start[first], decided[first]
+                parts = [None if d else texts[t][a : a + k + size - 1] for d, t, a, k in zip(decided.tolist(), text.tolist(), start.tolist(), n.tolist(), strict=True)]
+                yield record_batch(["key", "doc_id", "start", "n", "part"], key[first], ids[text], start, n, pa.array(parts, pa.binary()))
 
     def decide(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        names = ["doc_id", "start", "n"]
         for table in whole_keys(batches):
-            owners, start, n = (table[c].to_numpy() for c in ("doc_id", "start", "n"))
-            mask = (np.int64(1) << n.astype(np.int64)) - 1
-            is_open = np.flatnonzero(table["read"].is_valid().to_numpy())
-            if len(is_open):
-                mask[is_open] = masks(table["key"].to_numpy()[is_open], owners[is_open], n[is_open], table["read"].take(pa.array(is_open)).combine_chunks(), size)
-            some = mask != 0
-            yield pa.RecordBatch.from_arrays([pa.array(x[some]) for x in (owners, start, mask)], names=["doc_id", "start", "mask"])
-
-    reads = docs.join(shared, "doc_id").mapInArrow(cut, schema)
-    return reads.repartition("key").sortWithinPartitions("key").mapInArrow(decide, "doc_id bigint, start int, mask bigint")
-
-
-def whole_keys(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.Table]:
-    """Rows sorted by ``key`` in tables of some ``READS_AT_ONCE``, the rows of a key never apart."""
+            done = table.filter(table["part"].is_null()).select(names)
+            yield from done.to_batches()
+            rest = table.filter(table["part"].is_valid())
+            if len(rest):
+                owners, start, n = (rest[c].to_numpy() for c in names)
+                found = repeated_in(rest["part"].to_pylist(), owners, size)
+                edge = np.cumsum(n) - n
+                change = changes(found)
+                change[edge] = True
+                first = np.flatnonzero(change)
+                runs = np.diff(np.append(first, len(found)))[found[first]]
+                first = first[found[first]]
+                part = np.searchsorted(edge, first, side="right") - 1
+                yield record_batch(names, owners[part], start[part] + first - edge[part], runs)
+
+    parts = docs.join(shared, "doc_id").mapInArrow(cut, "key bigint, doc_id bigint, start bigint, n bigint, part binary")
+    return parts.repartition("key").sortWithinPartitions("key").mapInArrow(decide, "doc_id bigint, start bigint, n bigint")
+
+
+def whole_keys(batches: Iterable[pa.RecordBatch], some_bytes: int = 4 << 20) -> Iterator[pa.Table]:
+    """Rows sorted by ``key`` in tables of ``some_bytes`` or more, the rows of a key never apart."""
     held, size = [], 0
-    for batch in batches:
-        held.append(batch)
-        size += len(batch)
-        if size >= READS_AT_ONCE:
-            table = pa.Table.from_batches(held)
-            keys = table["key"].to_numpy()
-            end = int(np.searchsorted(keys, keys[-1]))
-            if end:
-                yield table.slice(0, end)
-                held, size = table.slice(end).to_batches(), len(table) - end
+    for whole in batches:
+        for first in range(0, len(whole), 500):
+            batch = whole.slice(first, 500)
+            held.append(batch)
+            size += batch.get_total_buffer_size() * len(batch) // len(whole)
+            if size >= some_bytes:
+                table = pa.Table.from_batches(held)
+                keys = table["key"].to_numpy()
+                end = int(np.searchsorted(keys, keys[-1]))
+                if end:
+                    yield table.slice(0, end)
+                    held, size = table.slice(end).to_batches(), 0
     if held:
         yield pa.Table.from_batches(held)
 
 
-def masks(keys: np.ndarray, owners: np.ndarray, n: np.ndarray, reads: pa.Array, size: int) -> np.ndarray:
-    """For each read a bit for each of its strings: whether a read of an earlier document holds it."""
-    out = np.zeros(len(keys), np.int64)
-    _, group = np.unique(keys, return_inverse=True)
-    low, high = np.full(group.max() + 1, np.iinfo(np.int64).max), np.full(group.max() + 1, np.iinfo(np.int64).min)
-    np.minimum.at(low, group, owners)
-    np.maximum.at(high, group, owners)
-    rows = np.flatnonzero((low < high)[group])
-    if not len(rows):
+def repeated_in(parts: list[bytes], owners: np.ndarray, size: int) -> np.ndarray:
+    """For every string of all parts, one part after another: whether a part of an earlier owner holds it."""
+    anchors, part, start, n = anchored_runs(parts, size)
+    strings = np.fromiter(map(len, parts), np.int64, len(parts)) - size + 1
+    out = np.zeros(strings.sum(), bool)
+    order = np.argsort(anchors, kind="stable")
+    new = np.flatnonzero(changes(anchors[order]))
+    who = owners[part][order]
+    several = np.repeat(np.minimum.reduceat(who, new) < np.maximum.reduceat(who, new), np.diff(np.append(new, len(order))))
+    anchors, order = anchors[order][several], order[several]
+    if not len(order):
         return out
-    coded = reads.take(pa.array(rows)).dictionary_encode()
-    codes = coded.indices.to_numpy()
-    least = np.full(len(coded.dictionary), np.iinfo(np.int64).max)
-    np.minimum.at(least, codes, owners[rows])
-    texts = coded.dictionary.to_pylist()
-    lengths = np.fromiter(map(len, texts), np.int64, len(texts))
-    width = int(lengths.max())
-    found = smallest_owners(np.frombuffer(b"".join(t.ljust(width, b"\0") for t in texts), np.uint8).reshape(-1, width), lengths, least, size)
-    earlier = (found[codes] < owners[rows][:, None]) & (np.arange(found.shape[1]) < n[rows][:, None])
-    out[rows] = (earlier << np.arange(found.shape[1], dtype=np.int64)).sum(1)
+    part, start, n = part[order], start[order], n[order]
+    place, owners = (np.cumsum(strings) - strings)[part] + start, owners[part]
+    coded = pa.array([parts[p][a : a + k + size - 1] for p, a, k in zip(part.tolist(), start.tolist(), n.tolist(), strict=True)], pa.binary()).dictionary_encode()
+    codes, reads = coded.indices.to_numpy(), coded.dictionary
+    least = np.full(len(reads), np.iinfo(np.int64).max)
+    np.minimum.at(least, codes, owners)
+    repeat = owners > least[codes]  # the whole read stands in an earlier document
+    out[spread(place[repeat], n[repeat])] = True
+    # Where all reads of an anchor are equal nothing is left to tell; the others need the suffix order.
+    new = np.flatnonzero(changes(anchors))
+    differ = np.repeat(np.minimum.reduceat(codes, new) < np.maximum.reduceat(codes, new), np.diff(np.append(new, len(anchors))))
+    rest = np.flatnonzero(differ)
+    first = 0
+    while first < len(rest):
+        last = min(first + READS_AT_ONCE, len(rest))
+        last = int(np.searchsorted(anchors[rest], anchors[rest[last - 1]], side="right"))  # reads of an anchor stay together
+        some = rest[first:last]
+        first = last
+        distinct, own = np.unique(codes[some], return_inverse=True)
+        texts = reads.take(pa.array(distinct)).to_pylist()
+        lengths = np.fromiter(map(len, texts), np.int64, len(texts))
+        width = int(lengths.max())
+        rows = np.frombuffer(b"".join(t.ljust(width, b"\0") for t in texts), np.uint8).reshape(-1, width)
+        found = smallest_owners(rows, lengths, least[distinct], size)
+        read, nth = np.nonzero((found[own] < owners[some][:, None]) & (np.arange(found.shape[1]) < n[some][:, None]))
+        out[place[some][read] + nth] = True
     return out
 
 
@@ -226,7 +282,7 @@ def remove_repeats(docs: DataFrame, size: int = 50, keep: tuple[str, ...] = ("do
     id are one document: they lose nothing to each other, and all lose what either would.
     """
     named = docs.select(F.col("doc_id").cast("bigint").alias("doc_id"), "text").where("doc_id IS NOT NULL AND octet_length(text) >= " + str(int(size)))
-    found = repeated_starts(named, size).groupBy("doc_id").agg(F.collect_list(F.struct("start", "mask")).alias("found"))
+    found = repeated_starts(named, size).groupBy("doc_id").agg(F.collect_list(F.struct("start", "n")).alias("found"))
 
     def compute(rows: pa.Array) -> list[tuple]:
         out = []
@@ -236,11 +292,9 @@ def remove_repeats(docs: DataFrame, size: int = 50, keep: tuple[str, ...] = ("do
             starts = row["found"].values
             cut = spans = 0
             if starts is not None and len(starts):
-                at, mask = starts.field("start").to_numpy(), starts.field("mask").to_numpy()
-                which, bit = np.nonzero((mask[:, None] >> np.arange(RUN)) & 1)
-                at = at[which] + bit
-                at = at[at + size <= len(data)]
-                edges = np.bincount(at, minlength=len(data) + 1) - np.bincount(at + size, minlength=len(data) + 1)
+                at, n = starts.field("start").to_numpy(), starts.field("n").to_numpy()
+                ends = np.minimum(at + n + size - 1, len(data))
+                edges = np.bincount(np.minimum(at, len(data)), minlength=len(data) + 1) - np.bincount(ends, minlength=len(data) + 1)
                 gone = np.cumsum(edges)[: len(data)] > 0
                 cut, spans = int(gone.sum()), int((gone[1:] & ~gone[:-1]).sum() + gone[:1].sum())
                 kept = np.frombuffer(data, np.uint8)[~gone].tobytes()
