@@ -23,6 +23,7 @@ from starmart.llm.suffixes import smallest_owners
 
 RUN = 48  # strings in a read, at most
 READS_AT_ONCE = 40_000
+NEIGHBOURS = 256  # documents that share the rows in which their anchors travel
 FACTOR = 0x9E3779B97F4A7C15
 
 
@@ -81,10 +82,7 @@ def unpacked(data: bytes, dtype: type) -> np.ndarray:
 
 
 def shared_anchors(docs: DataFrame, size: int) -> DataFrame:
-    """Packed ``anchors`` of each ``doc_id`` that another document has too, and their ``hubs``: the first document with each.
-
-    A document has several rows.
-    """
+    """Packed ``anchors`` of each ``doc_id`` that another document has too, and their ``hubs``: the first document with each."""
     buckets = int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
 
     def post(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -132,14 +130,26 @@ def shared_anchors(docs: DataFrame, size: int) -> DataFrame:
 
     def by_owner(anchors: np.ndarray, owners: np.ndarray, hubs: np.ndarray) -> Iterator[pa.RecordBatch]:
         order = np.argsort(owners, kind="stable")
-        cuts = np.flatnonzero(changes(owners[order]))
+        cuts = np.flatnonzero(changes(owners[order] // NEIGHBOURS))
         if len(cuts):
             offsets = pa.py_buffer((8 * np.append(cuts, len(owners))).astype(np.int32))
-            lists = [pa.Array.from_buffers(pa.binary(), len(cuts), [None, offsets, pa.py_buffer(x[order])]) for x in (anchors, hubs)]
-            yield record_batch(["doc_id", "anchors", "hubs"], owners[order[cuts]], *lists)
+            lists = [pa.Array.from_buffers(pa.binary(), len(cuts), [None, offsets, pa.py_buffer(x[order])]) for x in (owners, anchors, hubs)]
+            yield record_batch(["near", "owners", "anchors", "hubs"], owners[order[cuts]] // NEIGHBOURS, *lists)
+
+    def by_document(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for row in (batch.slice(k, 1).to_pylist()[0] for k in range(len(batch))):
+                owners = np.frombuffer(b"".join(row["owners"]), np.int64)
+                order = np.argsort(owners, kind="stable")
+                cuts = np.flatnonzero(changes(owners[order]))
+                offsets = pa.py_buffer((8 * np.append(cuts, len(owners))).astype(np.int32))
+                lists = [pa.py_buffer(np.frombuffer(b"".join(row[c]), np.int64)[order]) for c in ("anchors", "hubs")]
+                yield record_batch(["doc_id", "anchors", "hubs"], owners[order[cuts]], *(pa.Array.from_buffers(pa.binary(), len(cuts), [None, offsets, x]) for x in lists))
 
-    posted = docs.mapInArrow(post, "bucket int, kind int, anchors binary, owners binary")
-    return posted.repartition("bucket").sortWithinPartitions("bucket", "kind").mapInArrow(meet, "doc_id bigint, anchors binary, hubs binary")
+    posted = docs.where("doc_id IS NOT NULL").mapInArrow(post, "bucket int, kind int, anchors binary, owners binary")
+    met = posted.repartition("bucket").sortWithinPartitions("bucket", "kind").mapInArrow(meet, "near bigint, owners binary, anchors binary, hubs binary")
+    lists = met.groupBy("near").agg(*(F.collect_list(c).alias(c) for c in ("owners", "anchors", "hubs")))
+    return lists.mapInArrow(by_document, "doc_id bigint, anchors binary, hubs binary")
 
 
 def changes(values: np.ndarray) -> np.ndarray:
@@ -164,15 +174,14 @@ def groups(batches: Iterable[pa.RecordBatch]) -> Iterator[tuple[np.ndarray, list
 
 def repeated_starts(docs: DataFrame, size: int) -> DataFrame:
     """``doc_id``, ``start`` and ``n``: runs of strings that also stand in an earlier document."""
-    shared = shared_anchors(docs, size).groupBy("doc_id").agg(F.collect_list("anchors").alias("anchors"), F.collect_list("hubs").alias("hubs"))
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for ids, texts, rows in groups(batches):
+        for ids, texts, rows in groups(b.filter(b["anchors"].is_valid()) for b in batches):
             anchors, text, start, n = anchored_runs(texts, size)
             hubs, hit = np.zeros(len(anchors), np.int64), np.zeros(len(anchors), bool)
             ends = np.searchsorted(text, np.arange(len(texts) + 1))
             for a, b, wanted, theirs in zip(ends[:-1], ends[1:], rows["anchors"], rows["hubs"], strict=True):
-                wanted, theirs = (np.frombuffer(b"".join(x.as_py()), t) for x, t in ((wanted, np.uint64), (theirs, np.int64)))
+                wanted, theirs = (np.frombuffer(x.as_buffer(), t) for x, t in ((wanted, np.uint64), (theirs, np.int64)))
                 order = np.argsort(wanted)
                 at = order[np.minimum(np.searchsorted(wanted, anchors[a:b], sorter=order), len(wanted) - 1)]
                 hubs[a:b], hit[a:b] = theirs[at], wanted[at] == anchors[a:b]
@@ -209,7 +218,10 @@ def repeated_starts(docs: DataFrame, size: int) -> DataFrame:
                 part = np.searchsorted(edge, first, side="right") - 1
                 yield record_batch(names, owners[part], start[part] + first - edge[part], runs)
 
-    parts = docs.join(shared, "doc_id").mapInArrow(cut, "key bigint, doc_id bigint, start bigint, n bigint, part binary")
+    # An outer join, like the one in remove_repeats: Spark then shuffles the texts once for both.
+    shared = shared_anchors(docs, size).withColumnRenamed("doc_id", "owner")
+    joined = docs.join(shared, F.col("doc_id") == F.col("owner"), "left").select("doc_id", "text", "anchors", "hubs")
+    parts = joined.mapInArrow(cut, "key bigint, doc_id bigint, start bigint, n bigint, part binary")
     return parts.repartition("key").sortWithinPartitions("key").mapInArrow(decide, "doc_id bigint, start bigint, n bigint")
 
 
@@ -281,8 +293,7 @@ def remove_repeats(docs: DataFrame, size: int = 50, keep: tuple[str, ...] = ("do
     have no bytes; texts shorter than ``size`` and rows with a null id stay whole. Rows that repeat an
     id are one document: they lose nothing to each other, and all lose what either would.
     """
-    named = docs.select(F.col("doc_id").cast("bigint").alias("doc_id"), "text").where("doc_id IS NOT NULL AND octet_length(text) >= " + str(int(size)))
-    found = repeated_starts(named, size).groupBy("doc_id").agg(F.collect_list(F.struct("start", "n")).alias("found"))
+    found = repeated_starts(docs.select("doc_id", "text"), size).groupBy("doc_id").agg(F.collect_list(F.struct("start", "n")).alias("found"))
 
     def compute(rows: pa.Array) -> list[tuple]:
         out = []
