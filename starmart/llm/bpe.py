@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import base64
+from array import array
 from collections.abc import Callable, Iterator
 from heapq import heapify, heappop, heappush
 
@@ -14,7 +15,7 @@ from pyspark.sql import functions as F
 from starmart.llm.batches import with_computed
 from starmart.llm.pieces import CHARS_AT_ONCE, split
 
-MAX_KNOWN_PIECES = 500_000
+MAX_KNOWN_PIECES = 700_000
 
 
 def read_ranks(spark: SparkSession, path: str) -> dict[bytes, int]:
@@ -109,16 +110,16 @@ class Merger:
 
 
 class PieceCache:
-    """Token ids by piece. ``merge_all`` encodes pieces not met before; the first ``MAX_KNOWN_PIECES`` are kept."""
+    """Token ids by piece, as the bytes of 32-bit integers. ``merge_all`` encodes pieces not met before; the first ``MAX_KNOWN_PIECES`` are kept."""
 
     def __init__(self, merge_all: Callable[[list[bytes]], list[list[int]]]):
         self.merge_all, self.known = merge_all, {}
 
-    def ids(self, pieces: list[bytes]) -> list[np.ndarray | list[int]]:
+    def ids(self, pieces: list[bytes]) -> list[bytes]:
         found = [self.known.get(p) for p in pieces]
         missing = [k for k, ids in enumerate(found) if ids is None]
         for k, ids in zip(missing, self.merge_all([pieces[k] for k in missing]) if missing else [], strict=True):
-            found[k] = np.array(ids, np.int32)
+            found[k] = array("i", ids).tobytes()
             if len(self.known) < MAX_KNOWN_PIECES:
                 self.known[pieces[k]] = found[k]
         return found
@@ -151,8 +152,8 @@ def encode_texts(texts: pa.Array, cache: PieceCache) -> tuple[np.ndarray, np.nda
         coded = pieces.dictionary_encode()
         ids = cache.ids(coded.dictionary.to_pylist())
         which = coded.indices.to_numpy()
-        lengths = np.fromiter(map(len, ids), np.int64, len(ids))
-        flat = np.concatenate([*ids, np.empty(0, np.int32)])
+        lengths = np.fromiter(map(len, ids), np.int64, len(ids)) // 4
+        flat = np.frombuffer(b"".join(ids), np.int32)
         all_ids.append(flat[spread((np.cumsum(lengths) - lengths)[which], lengths[which])])
         ends = np.append(0, np.cumsum(lengths[which]))[np.cumsum(per_text)]
         counts.append(np.diff(ends, prepend=0))

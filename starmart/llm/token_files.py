@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 from starmart.llm.batches import with_computed
 from starmart.llm.bpe import PieceCache, encode_texts, int_lists
 
-SCHEMA = "part int, doc_id bigint, first bigint, ids array<int>"
+SCHEMA = "part int, doc_id bigint, first bigint, n int, ids array<int>"
 
 
 @lru_cache(1)
@@ -54,9 +54,9 @@ def write_token_files(docs: DataFrame, path: str, tokenizer_path: str, end_id: i
             ids, counts = encode_texts(batch["text"], cache)
             ids, counts = np.insert(ids, np.cumsum(counts), end_id), counts + 1
             ends = first + np.cumsum(counts)
-            columns = [np.full(len(counts), part, np.int32), batch["doc_id"], ends - counts, int_lists(ids, counts)]
+            columns = [np.full(len(counts), part, np.int32), batch["doc_id"], ends - counts, counts.astype(np.int32), int_lists(ids, counts)]
             first = ends[-1] if len(ends) else first
-            yield pa.RecordBatch.from_arrays([c if isinstance(c, pa.Array) else pa.array(c) for c in columns], names=["part", "doc_id", "first", "ids"])
+            yield pa.RecordBatch.from_arrays([c if isinstance(c, pa.Array) else pa.array(c) for c in columns], names=["part", "doc_id", "first", "n", "ids"])
 
     ordered = docs.select(F.col("doc_id").cast("bigint"), "text").repartitionByRange("doc_id").sortWithinPartitions("doc_id")
     files = ordered.mapInArrow(encode, SCHEMA).write.option("orc.bloom.filter.columns", "doc_id")
@@ -69,7 +69,7 @@ def read_token_files(spark: SparkSession, path: str) -> DataFrame:
     A filter on ``doc_id`` reaches the files: stripes outside its range are not read.
     """
     stored = spark.read.schema(SCHEMA).orc(path)
-    sizes = stored.groupBy("part").agg(F.max(F.col("first") + F.size("ids")).alias("n"))
+    sizes = stored.groupBy("part").agg(F.max(F.col("first") + F.col("n")).alias("n"))
     before = F.coalesce(F.sum("n").over(Window.orderBy("part").rowsBetween(Window.unboundedPreceding, -1)), F.lit(0))
     offsets = sizes.select("part", before.alias("before"))  # one row per file
     return stored.join(F.broadcast(offsets), "part").select("doc_id", (F.col("before") + F.col("first")).alias("start"), "ids")
