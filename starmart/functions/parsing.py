@@ -6,6 +6,7 @@ All rules are native column expressions, so they run inside whole-stage codegen.
 from __future__ import annotations
 
 import sys
+from collections.abc import Callable
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -35,23 +36,11 @@ def lenient_double(c: Column) -> Column:
 
 
 def lenient_date(c: Column) -> Column:
-    """Calendar date named by ``YYYY-M-D`` text; NULL for other layouts and impossible days."""
-    return F.when(c.rlike(DATE_PATTERN), F.try_to_date(c, DATE_FORMAT))
+    """Calendar date named by ``YYYY-M-D`` text; NULL for other layouts, impossible days and the year 0."""
+    return F.when(c.rlike(DATE_PATTERN) & (c >= "0001"), F.try_to_date(c, DATE_FORMAT))
 
 
-def _fail_unless(ok: Column, value: Column, message: str, cell: Column) -> Column:
-    return F.when(cell.isNull() | ok, value).otherwise(
-        F.raise_error(F.concat(F.lit(message), F.coalesce(cell, F.lit("NULL")), F.lit("'")))
-    )
-
-
-def strict_int(c: Column, name: str) -> Column:
-    """As :func:`lenient_int`, but a non-NULL cell that does not type raises an error."""
-    v = lenient_int(c)
-    return _fail_unless(v.isNotNull(), v, f"malformed integer in {name}: '", c)
-
-
-def strict_double(c: Column, name: str) -> Column:
-    """As :func:`lenient_double`, but a non-NULL cell that does not type raises an error."""
-    v = lenient_double(c)
-    return _fail_unless(v.isNotNull(), v, f"malformed number in {name}: '", c)
+def well_formed(c: Column, rule: Callable[[Column], Column], what: str) -> Column:
+    """True for a NULL cell and one that ``rule`` can type; any other cell fails the job."""
+    message = F.concat(F.lit(f"malformed {what}: '"), F.coalesce(c, F.lit("")), F.lit("'"))
+    return F.when(c.isNull() | rule(c).isNotNull(), True).otherwise(F.raise_error(message).cast("boolean"))

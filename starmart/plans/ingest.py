@@ -31,10 +31,8 @@ from starmart.sources.landing import (
 )
 
 RAW_COLUMNS = tuple(f.name for f in RAW_TABLE_SCHEMA.fields)
-# Up to this many files per run, their ids are pushed into the line scan as a filter, so Parquet
-# statistics skip row groups of other files; beyond it the lines are filtered by a join only.
-MAX_PUSHED_FILE_IDS = 10_000
 _PAIR = list(RAW_TABLE_PARTITION_COLUMNS)
+LEDGER_SCHEMA = "extract_year int, extract_departement string, file_path string"
 
 
 def tag_lines(files: DataFrame, lines: DataFrame) -> DataFrame:
@@ -53,54 +51,44 @@ def landing_lines(manifest: DataFrame, lines: DataFrame) -> DataFrame:
     return tag_lines(accepted_files(manifest), lines)
 
 
-def loaded_pairs(spark: SparkSession, raw_path: str) -> DataFrame | None:
-    """(extract_year, extract_departement) pairs already in the raw table; None if it has no data.
-
-    Only partition columns are read, so this touches file footers, not line data.
-    """
-    try:
-        raw = spark.read.schema(RAW_TABLE_SCHEMA).parquet(raw_path)
-        if not raw.inputFiles():
-            return None
-    except AnalysisException:
-        return None
-    return raw.select(*_PAIR).distinct()
+def ledger_path(raw_path: str) -> str:
+    """Where the raw table's ledger of loaded extracts lies: beside the table."""
+    return f"{raw_path.rstrip('/')}-loaded"
 
 
 def files_to_load(spark: SparkSession, manifest: DataFrame, raw_path: str) -> DataFrame:
-    """Per extract pair, the file to load now: its earliest accepted file, unless the pair is loaded."""
+    """Per extract pair, the file to load now: its earliest accepted file, unless the ledger has the pair."""
     chosen = chosen_files(accepted_files(manifest))
-    present = loaded_pairs(spark, raw_path)
-    if present is not None:
-        chosen = chosen.join(present, _PAIR, "left_anti")
-    return chosen
+    try:
+        loaded = spark.read.schema(LEDGER_SCHEMA).parquet(ledger_path(raw_path))
+    except AnalysisException:  # nothing has been loaded yet
+        return chosen
+    return chosen.join(loaded.select(*_PAIR).distinct(), _PAIR, "left_anti")
 
 
 def ingest(spark: SparkSession, manifest: DataFrame, lines: DataFrame, raw_path: str) -> int:
     """Append the lines of newly landed extracts to the raw table; returns how many files were loaded.
 
-    Each (extract_year, extract_departement) is loaded once, from its earliest accepted file;
-    pairs already present add nothing, so re-runs and later deliveries change nothing. The raw
-    table is partitioned by the pair and written with dynamic partition overwrite, so a run that
-    stopped half-way and is started again rewrites its pairs instead of duplicating them.
+    Each (extract_year, extract_departement) is loaded once, from its earliest accepted file, also
+    if that file holds no lines. A ledger records the files after their lines are written, so a run
+    that stopped half-way is repeated for the pairs that the ledger lacks: dynamic partition
+    overwrite replaces whatever it had written.
     """
-    todo = files_to_load(spark, manifest, raw_path)
-    todo = todo.checkpoint(eager=True)
-    ids = [r["file_id"] for r in todo.select("file_id").limit(MAX_PUSHED_FILE_IDS + 1).collect()]
-    if not ids:
+    todo = files_to_load(spark, manifest, raw_path).checkpoint(eager=True)
+    count = todo.count()
+    if not count:
         return 0
-    if len(ids) <= MAX_PUSHED_FILE_IDS:
-        lines = lines.where(F.col("file_id").isin(ids))
-    new_lines = tag_lines(todo, lines)
     (
-        new_lines.hint("rebalance", *_PAIR)
+        tag_lines(todo, lines)
+        .hint("rebalance", *_PAIR)
         .write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
         .option("compression", "zstd")
         .partitionBy(*_PAIR)
         .parquet(raw_path)
     )
-    return len(ids)
+    todo.select(*_PAIR, "file_path").coalesce(1).write.mode("append").parquet(ledger_path(raw_path))
+    return count
 
 
 def read_raw_table(spark: SparkSession, raw_path: str) -> DataFrame:

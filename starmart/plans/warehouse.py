@@ -17,6 +17,7 @@ from starmart.schemas import (
     RESIDENTIAL_TYPES,
     TABLE_SCHEMAS,
 )
+from starmart.session import delete_stored, stored_once
 from starmart.sources.extracts import parse_source
 
 DIMENSIONS = ("dim_date", "dim_location", "dim_property_type")
@@ -26,7 +27,7 @@ SURROGATE_KEYS = ("date_sk", "location_sk", "property_type_sk")
 
 
 class Warehouse:
-    """The four warehouse tables over cached cleaned rows, each built on first use.
+    """The four warehouse tables over the cleaned rows, each built on first use.
 
     A dimension is built (and its surrogate keys assigned) only when it, the fact, or the row
     counts are first read, so a question that needs only fact attributes runs no key job.
@@ -34,10 +35,18 @@ class Warehouse:
     """
 
     def __init__(self, cleaned: DataFrame, regions: DataFrame | None = None):
-        self.cleaned = cleaned
+        self._source = cleaned
+        self._stored: tuple[DataFrame, str] | None = None
         self._regions = regions
         self._built: dict[str, tuple[DataFrame, int]] = {}
 
+    @property
+    def cleaned(self) -> DataFrame:
+        """The cleaned rows as stored for this warehouse alone, by the first step that needs them more than once."""
+        if self._stored is None:
+            self._stored = stored_once(self._source, "cleaned")
+        return self._stored[0]
+
     def _dimension(self, name: str) -> tuple[DataFrame, int]:
         if name not in self._built:
             if name == "dim_date":
@@ -82,14 +91,17 @@ class Warehouse:
         The fact holds exactly one row per cleaned row and copies these columns unchanged, so
         questions that use no surrogate key run on this projection without building dimensions.
         """
-        return self.cleaned.select(*[c for c in FACT_COLUMNS if c not in SURROGATE_KEYS])
+        rows = self._stored[0] if self._stored else self._source
+        return rows.select(*[c for c in FACT_COLUMNS if c not in SURROGATE_KEYS])
 
     def tables(self) -> dict[str, DataFrame]:
         return {name: getattr(self, name) for name in TABLES}
 
     def release(self) -> None:
-        """Drop the cached cleaned rows once every consumer has run."""
-        self.cleaned.unpersist()
+        """Delete the stored cleaned rows once every consumer has run; other warehouses keep theirs."""
+        if self._stored:
+            delete_stored(self._source.sparkSession, self._stored[1])
+            self._stored = None
 
 
 def date_bounds(cleaned: DataFrame) -> DataFrame:
@@ -194,16 +206,16 @@ def key_facts(
 def build_warehouse(parsed: DataFrame, regions: DataFrame | None = None) -> Warehouse:
     """Clean parsed source rows and model them as three dimensions and a fact.
 
-    The cleaned rows feed four consumers, so they are cached once (one dedupe shuffle); each
+    The cleaned rows feed four consumers, so they are stored once (one dedupe shuffle); each
     dimension is a small aggregate of them, and the fact is a broadcast lookup that keeps the
-    cleaned rows' partitioning.
+    cleaned rows' partitioning. Questions that read them once do so without a copy.
     """
-    return Warehouse(clean_transactions(parsed).persist(), regions)
+    return Warehouse(clean_transactions(parsed), regions)
 
 
 def build_warehouse_from_lines(lines: DataFrame, regions: DataFrame | None = None) -> Warehouse:
     """Warehouse from raw extract lines (the twelve source columns as text, others ignored)."""
-    return build_warehouse(parse_source(lines, spread=True), regions)
+    return build_warehouse(parse_source(lines), regions)
 
 
 def write_dimension(df: DataFrame, path: str) -> None:
@@ -290,19 +302,19 @@ def row_counts(tables: dict[str, DataFrame], name_column: str = "table_name") ->
 
 
 def stored_row_counts(spark: SparkSession, root: str) -> DataFrame:
-    """Row counts of the stored tables as read back."""
-    return row_counts(read_stored_warehouse(spark, root))
+    """Row counts of the four stored tables as read back; 0 for a fact without rows."""
+    return row_counts({name: read_stored_table(spark, root, name) for name in TABLES})
 
 
 def clean_extract_files(spark: SparkSession, paths: list[str], strict: bool = False) -> DataFrame:
     """Scan headed CSV extracts (plain or gzip; headers read from the files) and clean them."""
     from starmart.sources.csv import scan_csv_paths
 
-    return clean_transactions(parse_source(scan_csv_paths(spark, paths), strict=strict, spread=True))
+    return clean_transactions(parse_source(scan_csv_paths(spark, paths), strict=strict))
 
 
 def build_warehouse_from_files(spark: SparkSession, paths: list[str], regions: DataFrame | None = None) -> Warehouse:
     """Warehouse straight from headed CSV extract files."""
     from starmart.sources.csv import scan_csv_paths
 
-    return build_warehouse(parse_source(scan_csv_paths(spark, paths), spread=True), regions)
+    return build_warehouse(parse_source(scan_csv_paths(spark, paths)), regions)

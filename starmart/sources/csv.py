@@ -54,7 +54,7 @@ def scan_csv(spark: SparkSession, files: Iterable[tuple[str, str]], with_path: b
         df = csv_reader(spark, cols).csv(paths)
         out = [F.col(c) for c in REQUIRED_COLUMNS]
         if with_path:
-            out.append(F.url_decode(F.col("_metadata.file_path")).alias(SOURCE_PATH))
+            out.append(F.url_decode(F.replace(F.col("_metadata.file_path"), F.lit("+"), F.lit("%2B"))).alias(SOURCE_PATH))
         frames.append(df.select(*out))
     result = frames[0]
     for f in frames[1:]:

@@ -7,7 +7,7 @@ from collections.abc import Iterable
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from starmart.functions.parsing import lenient_date, lenient_double, lenient_int, strict_double, strict_int
+from starmart.functions.parsing import lenient_date, lenient_double, lenient_int, well_formed
 from starmart.schemas import DOUBLE_COLUMNS, INTEGER_COLUMNS, REQUIRED_COLUMNS
 
 
@@ -40,37 +40,15 @@ def type_source(df: DataFrame, strict: bool = False) -> DataFrame:
     the job on the first non-empty cell that does not type.
     """
     src = select_source(df)
-    cols = []
-    for c in REQUIRED_COLUMNS:
-        col = F.col(c)
-        if c in INTEGER_COLUMNS:
-            col = strict_int(col, c) if strict else lenient_int(col)
-        elif c in DOUBLE_COLUMNS:
-            col = strict_double(col, c) if strict else lenient_double(col)
-        cols.append(col.alias(c))
-    return src.select(*cols)
-
-
-def spread_thin_input(df: DataFrame) -> DataFrame:
-    """Spread a scan that yields fewer splits than the session has task slots.
-
-    A source stored as one small file with one or two row groups is read by one or two tasks,
-    and the typing, filtering and partial aggregation that follow would run there too. Such an
-    input is small, so a round-robin repartition over the task slots costs little; an input with
-    at least as many splits as slots (any large one) is returned unchanged, without a shuffle.
-    """
-    slots = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() < slots:
-        return df.repartition(slots)
-    return df
-
-
-def parse_source(df: DataFrame, strict: bool = False, spread: bool = False) -> DataFrame:
-    """Typed source rows with ``date_mutation`` parsed to a date (NULL when unparseable).
-
-    With ``spread``, a thin scan is first spread over the task slots (see :func:`spread_thin_input`).
-    """
-    src = select_source(df)
-    if spread:
-        src = spread_thin_input(src)
-    return type_source(src, strict=strict).withColumn("date_mutation", lenient_date(F.col("date_mutation")))
+    rules = {c: lenient_int for c in INTEGER_COLUMNS} | {c: lenient_double for c in DOUBLE_COLUMNS}
+    if strict:
+        # As a row filter the check also runs when a query reads none of the typed columns.
+        kinds = {lenient_int: "integer", lenient_double: "number", lenient_date: "date"}
+        for c, rule in (rules | {"date_mutation": lenient_date}).items():
+            src = src.where(well_formed(F.col(c), rule, f"{kinds[rule]} in {c}"))
+    return src.select(*[rules[c](F.col(c)).alias(c) if c in rules else F.col(c) for c in REQUIRED_COLUMNS])
+
+
+def parse_source(df: DataFrame, strict: bool = False) -> DataFrame:
+    """Typed source rows with ``date_mutation`` parsed to a date (NULL when unparseable; strict: the job fails)."""
+    return type_source(df, strict=strict).withColumn("date_mutation", lenient_date(F.col("date_mutation")))

@@ -95,7 +95,9 @@ def scan_landing_zone(spark: SparkSession, manifest: DataFrame, root: str) -> Da
         "file_path string, extract_year int, extract_departement string",
     )
     lines = lines.withColumn("file_path", F.expr(f"substring({SOURCE_PATH}, {len(prefix) + 1})"))
-    joined = lines.join(F.broadcast(tags), "file_path", "inner")
+    joined = lines.join(F.broadcast(tags), "file_path", "left")
+    unknown = F.raise_error(F.concat(F.lit("a scanned file is not in the manifest: "), "file_path")).cast("boolean")
+    joined = joined.where(F.when(F.col("extract_year").isNotNull(), True).otherwise(unknown))
     return joined.select(*REQUIRED_COLUMNS, "extract_year", "extract_departement", "file_path")
 
 

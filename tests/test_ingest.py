@@ -160,3 +160,24 @@ def test_clean_and_model_straight_from_files(spark, workdir):
     assert [(r["id_mutation"], r["surface_reelle_bati"], r["prix_m2"]) for r in cleaned] == [("a", 80.0, 2500)]
     wh = build_warehouse_from_files(spark, [path])
     assert wh.fact_transactions.count() == 1 and wh.dim_location.count() == 1
+
+
+def _extract_lines(spark, *file_ids):
+    rows = [(*(valid_sale().get(c) for c in REQUIRED_COLUMNS), f) for f in file_ids]
+    return spark.createDataFrame(rows, ", ".join(f"{c} string" for c in REQUIRED_COLUMNS) + ", file_id bigint")
+
+
+def test_first_file_without_lines_counts_as_loaded(spark, workdir):
+    lines = _extract_lines(spark, 2)  # file 1 has a header only
+    for batch, loaded in ((MANIFEST_ROWS[:1], 1), (MANIFEST_ROWS[1:2], 0)):
+        assert I.ingest(spark, manifest(spark, batch), lines, f"{workdir}/raw") == loaded
+    assert I.read_raw_table(spark, f"{workdir}/raw").count() == 0
+
+
+def test_write_stopped_before_its_ledger_entry_is_repeated(spark, workdir):
+    files, raw = manifest(spark, MANIFEST_ROWS[:1]), f"{workdir}/raw"
+    half = I.tag_lines(chosen_files(accepted_files(files)), _extract_lines(spark, 1))
+    half.write.partitionBy("extract_year", "extract_departement").parquet(raw)
+    assert I.ingest(spark, files, _extract_lines(spark, 1, 1, 1), raw) == 1
+    assert I.read_raw_table(spark, raw).count() == 3
+    assert I.ingest(spark, files, _extract_lines(spark, 1, 1, 1), raw) == 0

@@ -62,16 +62,12 @@ def test_source_projection_order(spark):
     assert df.columns[0] == "id_mutation" and df.columns[-1] == "nombre_pieces_principales"
 
 
-def test_thin_scans_are_spread_and_wide_ones_left_alone(spark, data_root):
-    from starmart.sources.extracts import spread_thin_input
-    from starmart.sources.tables import read_mutation_lines
-
-    slots = spark.sparkContext.defaultParallelism
-    thin = read_mutation_lines(spark, f"{data_root}/sf0.001")
-    assert thin.rdd.getNumPartitions() < slots
-    spread = spread_thin_input(select_source(thin))
-    assert spread.rdd.getNumPartitions() == slots
-    assert "RoundRobinPartitioning" in spread._jdf.queryExecution().executedPlan().toString()
-    wide = spark.range(0, 1000, 1, slots * 2)
-    assert spread_thin_input(wide) is wide
-    assert spread.count() == thin.count()
+def test_year_zero_is_no_date(spark):
+    rows = parse_source(source_rows(spark, [valid_sale(date_mutation="0000-01-01")])).collect()
+    assert rows[0]["date_mutation"] is None
+
+
+@pytest.mark.parametrize("cell", [{"date_mutation": "2023-02-30"}, {"nombre_pieces_principales": "oops"}])
+def test_strict_mode_fails_even_if_the_column_is_not_read(spark, cell):
+    with pytest.raises(Exception, match="malformed (date|integer) in"):
+        parse_source(source_rows(spark, [valid_sale(**cell)]), strict=True).count()

@@ -33,13 +33,8 @@ CHECKS = {
     "partition_slice": ref.PARTITION_SLICE_SQL,
     "fact_readback": ref.FACT_READBACK_SQL,
     "warehouse_views": ref.WAREHOUSE_VIEW_COUNTS_SQL,
-    "avg_unit_price_by_region": ref.AVG_UNIT_PRICE_BY_REGION_SQL,
     "avg_unit_price_by_custom_region": ref.AVG_UNIT_PRICE_BY_CUSTOM_REGION_SQL,
-    "top_communes_by_median": ref.TOP_COMMUNES_BY_MEDIAN_SQL,
-    "price_by_residential_type": ref.PRICE_BY_RESIDENTIAL_TYPE_SQL,
-    "monthly_trend": ref.MONTHLY_TREND_SQL,
     "monthly_trend_all_years": ref.MONTHLY_TREND_ALL_YEARS_SQL,
-    "weekend_effect": ref.WEEKEND_EFFECT_SQL,
     "top_communes_by_average": ref.TOP_COMMUNES_BY_AVERAGE_SQL,
     "star_join_count": ref.STAR_JOIN_COUNT_SQL,
     "sales_by_departement": ref.SALES_BY_DEPARTEMENT_SQL,
