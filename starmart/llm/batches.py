@@ -12,6 +12,7 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 MAX_KNOWN_WORDS = 400_000
+BYTES_AT_ONCE = 8 << 20
 
 
 def with_computed(
@@ -30,7 +31,7 @@ def with_computed(
     types = [f.type for f in to_arrow_schema(new)]
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in (part for whole in batches for part in parts(whole)):
             made = compute(batch.column(source))
             arrays = [m if isinstance(m, pa.Array) else pa.array(m, t) for m, t in zip(made, types, strict=True)]
             yield pa.RecordBatch.from_arrays([*batch.columns[: len(kept)], *arrays], names=out.names)
@@ -38,6 +39,12 @@ def with_computed(
     return df.select(*columns).mapInArrow(run, out)
 
 
+def parts(batch: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
+    """A batch in slices of about ``BYTES_AT_ONCE``, since arrays made from texts are many times as large."""
+    rows = max(1, len(batch) * BYTES_AT_ONCE // max(1, batch.nbytes))
+    return (batch.slice(k, rows) for k in range(0, len(batch), rows))
+
+
 class WordHashes(dict):
     """64-bit hashes of words, remembered up to ``MAX_KNOWN_WORDS`` words."""
 

@@ -176,7 +176,21 @@ class Vocabulary:
         self.bytes = np.frombuffer(b"".join(ordered), np.uint8)
 
 
-_CACHES: dict[int, PieceCache] = {}
+class Coder:
+    """What a worker keeps for one vocabulary. Only the last one is kept."""
+
+    last: Coder | None = None
+
+    def __init__(self, ranks: dict[bytes, int]):
+        self.ranks, self.cache, self.vocabulary = ranks, PieceCache(Merger(ranks)), Vocabulary(ranks)
+
+    @classmethod
+    def of(cls, ranks: dict[bytes, int]) -> Coder:
+        if cls.last is None or (cls.last.ranks is not ranks and cls.last.ranks != ranks):
+            cls.last = None  # frees the old one before the new one is built
+            cls.last = cls(ranks)
+        cls.last.ranks = ranks
+        return cls.last
 
 
 def encode(df: DataFrame, ranks: dict[bytes, int], keep: tuple[str, ...] = ("doc_id",)) -> DataFrame:
@@ -188,10 +202,9 @@ def encode(df: DataFrame, ranks: dict[bytes, int], keep: tuple[str, ...] = ("doc
     shared = df.sparkSession.sparkContext.broadcast(ranks)
 
     def compute(texts: pa.Array) -> tuple[pa.Array, pa.Array]:
-        known = shared.value
-        cache = _CACHES.setdefault(id(known), PieceCache(Merger(known)))
-        ids, counts = encode_texts(texts, cache)
-        sizes = Vocabulary(known).lengths[ids]
+        coder = Coder.of(shared.value)
+        ids, counts = encode_texts(texts, coder.cache)
+        sizes = coder.vocabulary.lengths[ids]
         ends = np.cumsum(sizes)
         first = np.append(0, ends)[np.cumsum(counts) - counts]
         return int_lists(ids, counts), int_lists(ends - sizes - np.repeat(first, counts), counts)
@@ -207,7 +220,7 @@ def decode(df: DataFrame, ranks: dict[bytes, int], keep: tuple[str, ...] = ("doc
     shared = df.sparkSession.sparkContext.broadcast(ranks)
 
     def compute(coded: pa.Array) -> tuple[pa.Array]:
-        words = Vocabulary(shared.value)
+        words = Coder.of(shared.value).vocabulary
         ids = coded.field("ids")
         counts = np.nan_to_num(ids.value_lengths().to_numpy(zero_copy_only=False)).astype(np.int64)
         flat, at = ids.flatten().to_numpy(), coded.field("offsets").flatten().to_numpy()

@@ -17,7 +17,7 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from starmart.llm.batches import with_computed
+from starmart.llm.batches import parts, with_computed
 from starmart.llm.bpe import PieceCache, encode_texts, int_lists
 
 SCHEMA = "part int, doc_id bigint, first bigint, n int, ids array<int>"
@@ -50,7 +50,7 @@ def write_token_files(docs: DataFrame, path: str, tokenizer_path: str, end_id: i
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         cache, part, first = _piece_cache(shared.value), TaskContext.get().partitionId(), 0
-        for batch in batches:
+        for batch in (part for whole in batches for part in parts(whole)):
             ids, counts = encode_texts(batch["text"], cache)
             ids, counts = np.insert(ids, np.cumsum(counts), end_id), counts + 1
             ends = first + np.cumsum(counts)
