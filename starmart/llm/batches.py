@@ -11,8 +11,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-MAX_KNOWN_WORDS = 400_000
-BYTES_AT_ONCE = 8 << 20
+MAX_KNOWN_WORDS = 200_000
+BYTES_AT_ONCE = 4 << 20
 
 
 def with_computed(

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from starmart.llm.batches import with_computed
 from starmart.llm.pieces import CHARS_AT_ONCE, split
 
-MAX_KNOWN_PIECES = 700_000
+MAX_KNOWN_PIECES = 300_000
 
 
 def read_ranks(spark: SparkSession, path: str) -> dict[bytes, int]:
@@ -51,6 +51,7 @@ class Merger:
     """Merges many short pieces at a time: a row of token ids for each, one pair joined per row and round."""
 
     LONGEST = 48
+    ROWS = 8192
 
     def __init__(self, ranks: dict[bytes, int]):
         self.ranks, self.none = ranks, max(ranks.values(), default=0) + 1
@@ -78,8 +79,10 @@ class Merger:
             elif out[k] is None:
                 by_width.setdefault(-(-len(piece) // 8) * 8, []).append(k)
         for width, members in by_width.items():
-            for k, ids in zip(members, self._merge_rows([pieces[k] for k in members], width), strict=True):
-                out[k] = ids
+            for first in range(0, len(members), self.ROWS):
+                some = members[first : first + self.ROWS]
+                for k, ids in zip(some, self._merge_rows([pieces[k] for k in some], width), strict=True):
+                    out[k] = ids
         return out
 
     def _merge_rows(self, pieces: list[bytes], width: int) -> list[list[int]]:
