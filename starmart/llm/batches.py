@@ -35,6 +35,8 @@ def with_computed(
             made = compute(batch.column(source))
             arrays = [m if isinstance(m, pa.Array) else pa.array(m, t) for m, t in zip(made, types, strict=True)]
             yield pa.RecordBatch.from_arrays([*batch.columns[: len(kept)], *arrays], names=out.names)
+            del made, arrays
+            pa.default_memory_pool().release_unused()
 
     return df.select(*columns).mapInArrow(run, out)
 

@@ -5,6 +5,7 @@ from __future__ import annotations
 import base64
 from array import array
 from collections.abc import Callable, Iterator
+from functools import cached_property
 from heapq import heapify, heappop, heappush
 
 import numpy as np
@@ -15,7 +16,7 @@ from pyspark.sql import functions as F
 from starmart.llm.batches import with_computed
 from starmart.llm.pieces import CHARS_AT_ONCE, split
 
-MAX_KNOWN_PIECES = 300_000
+MAX_KNOWN_PIECES = 250_000
 
 
 def read_ranks(spark: SparkSession, path: str) -> dict[bytes, int]:
@@ -185,7 +186,12 @@ class Coder:
     last: Coder | None = None
 
     def __init__(self, ranks: dict[bytes, int]):
-        self.ranks, self.cache, self.vocabulary = ranks, PieceCache(Merger(ranks)), Vocabulary(ranks)
+        self.ranks, self.vocabulary = ranks, Vocabulary(ranks)
+
+    @cached_property
+    def cache(self) -> PieceCache:
+        """Only encoding needs it."""
+        return PieceCache(Merger(self.ranks))
 
     @classmethod
     def of(cls, ranks: dict[bytes, int]) -> Coder:

@@ -170,6 +170,7 @@ def groups(batches: Iterable[pa.RecordBatch]) -> Iterator[tuple[np.ndarray, list
             rows = batch.slice(first, len(group))
             first += len(group)
             yield rows["doc_id"].to_numpy(), [t.encode() for t in group], rows
+            pa.default_memory_pool().release_unused()
 
 
 def repeated_starts(docs: DataFrame, size: int) -> DataFrame:
