@@ -14,7 +14,7 @@ import numpy as np
 #: A suffix: the symbol before it in its read, where it starts, and its read.
 ENTRY = np.dtype([("symbol", "u1"), ("start", "u1"), ("read", "<u4")])
 NONE = 0xFF  # before a whole read; never a byte of UTF-8
-BLOCK = 1 << 18
+BLOCK = 1 << 16
 
 
 def _places(file, n: int, positions: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
