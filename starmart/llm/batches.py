@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import ctypes
 from collections.abc import Callable, Iterator, Sequence
 
 import numpy as np
@@ -36,11 +37,19 @@ def with_computed(
             arrays = [m if isinstance(m, pa.Array) else pa.array(m, t) for m, t in zip(made, types, strict=True)]
             yield pa.RecordBatch.from_arrays([*batch.columns[: len(kept)], *arrays], names=out.names)
             del made, arrays
-            pa.default_memory_pool().release_unused()
+            release_memory()
 
     return df.select(*columns).mapInArrow(run, out)
 
 
+def release_memory() -> None:
+    """Give freed memory back to the system. Python workers outlive their tasks, and an executor has several."""
+    pa.default_memory_pool().release_unused()
+    trim = getattr(ctypes.CDLL(None), "malloc_trim", None)  # only the GNU library has it
+    if trim:
+        trim(0)
+
+
 def parts(batch: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
     """A batch in slices of about ``BYTES_AT_ONCE``, since arrays made from texts are many times as large."""
     rows = max(1, len(batch) * BYTES_AT_ONCE // max(1, batch.nbytes))

@@ -17,7 +17,7 @@ import xxhash
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from starmart.llm.batches import WordHashes, shingle_hashes, with_computed
+from starmart.llm.batches import WordHashes, release_memory, shingle_hashes, with_computed
 from starmart.session import scratch_path
 
 COORDINATES = 32
@@ -98,6 +98,7 @@ def links(meeting: DataFrame, docs: DataFrame, shingle_words: int, percent: int)
             found = linked_pairs([*members], [*members.values()], percent)
             if found:
                 yield pa.RecordBatch.from_arrays([pa.array(x, pa.int64()) for x in zip(*found, strict=True)], names=["a", "b"])
+        release_memory()
 
     return placed.mapInArrow(compare, "a bigint, b bigint")
 

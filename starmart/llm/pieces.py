@@ -28,7 +28,7 @@ FIRST = 8  # added to the symbol of a text's first character
 # States: what the piece so far is.
 NEW, LETTERS, NUMBERS, OTHERS, AFTER_SPACE, ONE_LEFT, TWO_LEFT, BLANKS = range(8)
 WIDTH = 64
-CHARS_AT_ONCE = 2_000_000
+CHARS_AT_ONCE = 1_000_000
 
 
 def _step(state: int, symbol: int) -> tuple[int, bool]:

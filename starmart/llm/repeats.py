@@ -17,12 +17,13 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from starmart.llm.batches import mixed, with_computed
+from starmart.llm.batches import mixed, release_memory, with_computed
 from starmart.llm.bpe import groups_of_texts, spread
 from starmart.llm.suffixes import smallest_owners
 
 RUN = 48  # strings in a read, at most
 READS_AT_ONCE = 40_000
+ANCHORS_AT_ONCE = 1 << 16
 NEIGHBOURS = 256  # documents that share the rows in which their anchors travel
 FACTOR = 0x9E3779B97F4A7C15
 
@@ -47,13 +48,23 @@ def smallest_within(values: np.ndarray, width: int) -> np.ndarray:
     return np.minimum(values[: len(values) - rest], values[rest:]) if rest else values
 
 
+def string_anchors(data: np.ndarray, size: int) -> np.ndarray:
+    """The anchor of the string from each position on, block by block: the arrays in between are many times the data."""
+    anchors = np.empty(len(data) - size + 1, np.uint64)
+    for first in range(0, len(anchors), ANCHORS_AT_ONCE):
+        part = anchors[first : first + ANCHORS_AT_ONCE]
+        grams = mixed(gram_hashes(data[first : first + len(part) + size - 1], size // 2))
+        part[:] = smallest_within(grams, size - size // 2 + 1)
+    return anchors
+
+
 def anchored_runs(texts: list[bytes], size: int) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
     """Runs of neighbouring strings with the same anchor: the anchor, the text, the first start in it, and how many."""
     lengths = np.fromiter(map(len, texts), np.int64, len(texts))
     data = np.frombuffer(b"".join(texts), np.uint8)
     if len(data) < size:
         return (np.empty(0, np.uint64), *(np.empty(0, np.int64) for _ in range(3)))
-    anchors = smallest_within(mixed(gram_hashes(data, size // 2)), size - size // 2 + 1)
+    anchors = string_anchors(data, size)
     ends = np.cumsum(lengths)
     inside = np.zeros(len(data) + 1, np.int8)  # strings that don't cross into the next text
     long = lengths >= size
@@ -117,6 +128,7 @@ def shared_anchors(docs: DataFrame, size: int) -> DataFrame:
                 yield from by_owner(anchors, owners, known[1][np.searchsorted(known[0], anchors)])
             if known is None:
                 yield from hubs_of(spoken)[1]
+            release_memory()
 
     def hubs_of(spoken: list[tuple]) -> tuple[tuple[np.ndarray, np.ndarray], Iterator[pa.RecordBatch]]:
         anchors, owners, shared = (np.concatenate(x) for x in zip(*spoken, strict=True))
@@ -170,7 +182,7 @@ def groups(batches: Iterable[pa.RecordBatch]) -> Iterator[tuple[np.ndarray, list
             rows = batch.slice(first, len(group))
             first += len(group)
             yield rows["doc_id"].to_numpy(), [t.encode() for t in group], rows
-            pa.default_memory_pool().release_unused()
+            release_memory()
 
 
 def repeated_starts(docs: DataFrame, size: int) -> DataFrame:
@@ -218,6 +230,7 @@ def repeated_starts(docs: DataFrame, size: int) -> DataFrame:
                 first = first[found[first]]
                 part = np.searchsorted(edge, first, side="right") - 1
                 yield record_batch(names, owners[part], start[part] + first - edge[part], runs)
+            release_memory()
 
     # An outer join, like the one in remove_repeats: Spark then shuffles the texts once for both.
     shared = shared_anchors(docs, size).withColumnRenamed("doc_id", "owner")

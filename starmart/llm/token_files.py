@@ -17,7 +17,7 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from starmart.llm.batches import parts, with_computed
+from starmart.llm.batches import parts, release_memory, with_computed
 from starmart.llm.bpe import PieceCache, encode_texts, int_lists
 
 SCHEMA = "part int, doc_id bigint, first bigint, n int, ids array<int>"
@@ -57,6 +57,8 @@ def write_token_files(docs: DataFrame, path: str, tokenizer_path: str, end_id: i
             columns = [np.full(len(counts), part, np.int32), batch["doc_id"], ends - counts, counts.astype(np.int32), int_lists(ids, counts)]
             first = ends[-1] if len(ends) else first
             yield pa.RecordBatch.from_arrays([c if isinstance(c, pa.Array) else pa.array(c) for c in columns], names=["part", "doc_id", "first", "n", "ids"])
+            del ids, ends, columns
+            release_memory()
 
     ordered = docs.select(F.col("doc_id").cast("bigint"), "text").repartitionByRange("doc_id").sortWithinPartitions("doc_id")
     files = ordered.mapInArrow(encode, SCHEMA).write.option("orc.bloom.filter.columns", "doc_id")
