@@ -104,8 +104,10 @@ def large_dispositions(lines: DataFrame, min_lines: int = 20) -> DataFrame:
     """Dispositions spread over at least ``min_lines`` raw lines (portfolio sales)."""
     num = lenient_int(F.col("numero_disposition")).alias("numero_disposition")
     typed = lines.select("id_mutation", num, "file_id", "type_local")
-    g = typed.groupBy("id_mutation", "numero_disposition").agg(
-        F.count(F.lit(1)).alias("lines"),
+    # Distinct counts expand their input, so lines are counted per file and type first.
+    counted = typed.groupBy(*typed.columns).agg(F.count(F.lit(1)).alias("n"))
+    g = counted.groupBy("id_mutation", "numero_disposition").agg(
+        F.sum("n").alias("lines"),
         F.countDistinct("file_id").alias("files"),
         F.countDistinct("type_local").alias("types"),
     )
