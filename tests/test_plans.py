@@ -16,6 +16,7 @@ QUESTIONS = [
     "commune_spelling_conflicts",
     "malformed_cells_report",
 ]
+DERIVED_COLUMNS = {"year", "month", "prix_m2"}
 
 
 def _plan(df) -> str:
@@ -28,11 +29,12 @@ def test_plans_stay_native_and_read_only_contract_columns(spark, data_root, name
     df.write.format("noop").mode("overwrite").save()
     text = df._jdf.queryExecution().toString() + _plan(df)
     assert "EvalPython" not in text and "PythonUDF" not in text
-    scans = re.findall(r"FileScan parquet \[([^\]]*)\]", _plan(df))
+    scans = re.findall(r"FileScan parquet \[([^\]]*)\].*?Location: [^\[]*\[([^\]]*)", _plan(df))
     assert scans
-    for scan in scans:
+    for scan, location in scans:
         cols = {re.sub(r"#\d+L?$", "", c) for c in scan.split(",")}
-        assert cols <= set(REQUIRED_COLUMNS) | {"file_id"}, cols
+        derived = set() if str(data_root) in location else DERIVED_COLUMNS  # cleaned rows stored by the job hold these too
+        assert cols <= set(REQUIRED_COLUMNS) | {"file_id"} | derived, (cols, location)
 
 
 def test_partition_slice_reads_one_partition(spark, data_root, capsys):
