@@ -5,10 +5,9 @@ The input folder holds ``mutation_lines.parquet`` (landed extract lines, all tex
 ``dept_regions.parquet`` (a caller's département-to-region table). Jobs that store tables write
 them to a fresh folder under the session's ``spark.checkpoint.dir``.
 
-Jobs return lazy DataFrames. Those built on the warehouse keep its cleaned rows cached so the
-result can still be computed when the caller acts on it; a long-lived session that runs many
-jobs can drop them with ``spark.catalog.clearCache()`` once the results are consumed. Jobs
-that store the warehouse release their cache themselves.
+Jobs return lazy DataFrames. Those that read the cleaned rows more than once store them there
+too, so that the result can still be computed when the caller acts on it; jobs that store the
+warehouse delete that copy themselves.
 """
 
 from __future__ import annotations
@@ -120,7 +119,13 @@ def commune_spelling_conflicts(spark: SparkSession, tables_dir: str) -> DataFram
 
 def mutation_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
     """One row per sale over its cleaned dispositions."""
-    return market.mutation_summary(_warehouse(spark, tables_dir))
+    return market.mutation_summary(cleaning.clean_transactions(_parsed(spark, tables_dir)))
+
+
+def repeat_sales(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Parcels sold again, with the price change since the sale before."""
+    lines = read_mutation_lines(spark, tables_dir)
+    return market.repeat_sales(cleaning.clean_transactions(parse_source(lines)), lines)
 
 
 def large_dispositions(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -1,8 +1,9 @@
 """Market questions answered over the star schema.
 
 Every function takes the warehouse tables (a :class:`~starmart.plans.warehouse.Warehouse`) and
-returns a lazy DataFrame. Dimensions are small and joined by broadcast; the facts are grouped
-with map-side partial aggregation, so a département or commune holding a large share of the sales
+returns a lazy DataFrame. A question builds only the dimensions it needs and joins each once, by
+its natural key; every dimension has one member per key, so this equals the join over surrogate
+keys. Dimensions are small and joined by broadcast; the sales are grouped with map-side partial aggregation, so a département or commune holding a large share of the sales
 is pre-reduced on every task before the shuffle.
 """
 
@@ -23,23 +24,27 @@ PLAUSIBLE_LOW, PLAUSIBLE_HIGH = 100, 50_000
 
 
 def _with_location(wh: Warehouse, facts: DataFrame | None = None, cols=("region",)) -> DataFrame:
-    facts = wh.fact_transactions if facts is None else facts
-    dim = wh.dim_location.select("location_sk", *cols)
-    return lookup(facts.where(F.col("location_sk").isNotNull()), dim, ["location_sk"], wh.row_count("dim_location"), "inner")
+    """Sales with a known commune and postcode, and the given columns as their location member has them."""
+    key = ["code_commune", "code_postal"]
+    taken = [c for c in cols if c not in key]
+    facts = (wh.cleaned if facts is None else facts).drop(*taken)
+    return lookup(facts, wh.dim_location.select(*key, *taken), key, wh.row_count("dim_location"), "inner")
 
 
 def _with_date(wh: Warehouse, facts: DataFrame | None = None, cols=("year", "month")) -> DataFrame:
-    facts = wh.fact_transactions if facts is None else facts
-    dim = wh.dim_date.select("date_sk", *[F.col(c).alias(f"d_{c}") for c in cols])
-    return lookup(facts.where(F.col("date_sk").isNotNull()), dim, ["date_sk"], wh.row_count("dim_date"), "inner")
+    """Dated sales with the given calendar columns, named ``d_<column>``."""
+    facts = wh.cleaned if facts is None else facts
+    dim = wh.dim_date.select(F.col("full_date").alias("date_mutation"), *[F.col(c).alias(f"d_{c}") for c in cols])
+    return lookup(facts, dim, ["date_mutation"], wh.row_count("dim_date"), "inner")
 
 
 def _with_type(wh: Warehouse, facts: DataFrame | None = None, residential_only: bool = False) -> DataFrame:
-    facts = wh.fact_transactions if facts is None else facts
-    dim = wh.dim_property_type.select("property_type_sk", F.col("type_local").alias("t_type_local"), "is_residential")
+    """Sales with a known premises type, and whether it is residential."""
+    facts = wh.cleaned if facts is None else facts
+    dim = wh.dim_property_type.select("type_local", "is_residential")
     if residential_only:
         dim = dim.where("is_residential")
-    return lookup(facts.where(F.col("property_type_sk").isNotNull()), dim, ["property_type_sk"], wh.row_count("dim_property_type"), "inner")
+    return lookup(facts, dim, ["type_local"], wh.row_count("dim_property_type"), "inner")
 
 
 def _plausible(facts: DataFrame) -> DataFrame:
@@ -72,7 +77,7 @@ def top_communes_by_median(wh: Warehouse, k: int = 10, min_sales: int = 3) -> Da
     Only plausible unit prices count, and a name needs ``min_sales`` such sales. Namesakes in
     different départements merge, as the grouping is by name.
     """
-    facts = _with_location(wh, _plausible(wh.fact_transactions), ("nom_commune",))
+    facts = _with_location(wh, _plausible(wh.cleaned), ("nom_commune",))
     med = exact_median(facts, ["nom_commune"], "prix_m2", "median_eur_m2", count_name="sales")
     med = med.where(F.col("sales") >= min_sales).select("nom_commune", "median_eur_m2", "sales")
     return top_k(med, [F.col("median_eur_m2").desc(), F.col("nom_commune").asc_nulls_last()], k)
@@ -80,7 +85,7 @@ def top_communes_by_median(wh: Warehouse, k: int = 10, min_sales: int = 3) -> Da
 
 def price_by_residential_type(wh: Warehouse) -> DataFrame:
     """Houses against flats: number of sales and rounded mean total price."""
-    g = _with_type(wh, residential_only=True).groupBy(F.col("t_type_local").alias("type_local")).agg(
+    g = _with_type(wh, residential_only=True).groupBy("type_local").agg(
         F.count(F.lit(1)).alias("sales"), rounded_mean(F.col("valeur_fonciere")).alias("avg_price_eur")
     )
     return g.orderBy("type_local")
@@ -92,7 +97,7 @@ def monthly_trend(wh: Warehouse, year: int = 2023) -> DataFrame:
     The fact's own ``year`` equals the calendar year of its date, so the year filter is applied to
     the facts before the calendar lookup.
     """
-    facts = wh.fact_transactions.where(F.col("year") == year)
+    facts = wh.cleaned.where(F.col("year") == year)
     joined = _with_date(wh, facts).where(F.col("d_year") == year)
     g = joined.groupBy(F.col("d_year").alias("year"), F.col("d_month").alias("month")).agg(
         F.count(F.lit(1)).alias("sales"), F.sum("valeur_fonciere").alias("total_eur")
@@ -111,7 +116,7 @@ def monthly_trend_all_years(wh: Warehouse) -> DataFrame:
 def weekend_effect(wh: Warehouse) -> DataFrame:
     """Rounded mean price per m² and count per residential type, weekend against weekday."""
     facts = _with_type(wh, _with_date(wh, cols=("is_weekend",)), residential_only=True)
-    g = facts.groupBy(F.col("t_type_local").alias("type_local"), F.col("d_is_weekend").alias("is_weekend")).agg(
+    g = facts.groupBy("type_local", F.col("d_is_weekend").alias("is_weekend")).agg(
         rounded_mean(F.col("prix_m2")).alias("avg_eur_m2"), F.count(F.lit(1)).alias("sales")
     )
     return g.orderBy("type_local", "is_weekend")
@@ -171,7 +176,7 @@ def quarterly_trend_by_region(wh: Warehouse) -> DataFrame:
 def price_by_rooms(wh: Warehouse) -> DataFrame:
     """Per residential type and room count: sales, rounded mean and exact median price per m²."""
     facts = _with_type(wh, residential_only=True).select(
-        F.col("t_type_local").alias("type_local"), F.col("nombre_pieces_principales").alias("rooms"), "prix_m2"
+        "type_local", F.col("nombre_pieces_principales").alias("rooms"), "prix_m2"
     )
     keys = ["type_local", "rooms"]
     totals = facts.groupBy(*keys).agg(F.count(F.lit(1)).alias("sales"), rounded_mean(F.col("prix_m2")).alias("avg_eur_m2"))
@@ -182,31 +187,16 @@ def price_by_rooms(wh: Warehouse) -> DataFrame:
 def top_communes_by_median_per_departement(wh: Warehouse, k: int = 3, min_sales: int = 3) -> DataFrame:
     """Within each département, the ``k`` communes with the highest exact median price per m².
 
-    Only plausible unit prices count and a commune needs ``min_sales`` such sales. A commune code
-    spread over several location members (postcodes) takes the smallest member name.
+    Only plausible unit prices count and a commune needs ``min_sales`` such sales. A commune whose
+    sales lie in several location members (postcodes) takes the smallest of their names.
     """
-    keys = ["m_dep", "m_commune"]
-    dim = wh.dim_location.select(
-        "location_sk", F.col("code_departement").alias("m_dep"), F.col("code_commune").alias("m_commune"), "nom_commune"
-    )
-    facts = lookup(
-        _plausible(wh.fact_transactions).where(F.col("location_sk").isNotNull()).select("location_sk", "prix_m2"),
-        dim.drop("nom_commune"),
-        ["location_sk"],
-        wh.row_count("dim_location"),
-        "inner",
-    )
+    keys = ["code_departement", "code_commune"]
+    facts = _with_location(wh, _plausible(wh.cleaned), ("code_departement", "nom_commune")).select(*keys, "nom_commune", "prix_m2")
     med = exact_median(facts, keys, "prix_m2", "median_eur_m2", count_name="sales").where(F.col("sales") >= min_sales)
-    ranked = top_k_per_group(med, ["m_dep"], [F.col("median_eur_m2").desc(), F.col("m_commune").asc_nulls_last()], k)
-    names = dim.groupBy(*keys).agg(F.min("nom_commune").alias("nom_commune"))
-    out = _null_safe_join(ranked, names, keys)
+    ranked = top_k_per_group(med, keys[:1], [F.col("median_eur_m2").desc(), F.col("code_commune").asc_nulls_last()], k)
+    out = _null_safe_join(ranked, facts.groupBy(*keys).agg(F.min("nom_commune").alias("nom_commune")), keys)
     return out.select(
-        F.col("m_dep").alias("code_departement"),
-        F.col("rank").cast("int").alias("rank"),
-        F.col("m_commune").alias("code_commune"),
-        "nom_commune",
-        "median_eur_m2",
-        "sales",
+        "code_departement", F.col("rank").cast("int").alias("rank"), "code_commune", "nom_commune", "median_eur_m2", "sales"
     )
 
 
@@ -221,13 +211,13 @@ def weekday_distribution(wh: Warehouse) -> DataFrame:
 
 def calendar_gaps(wh: Warehouse) -> DataFrame:
     """Calendar days without any sale (holidays, missing feed days)."""
-    used = wh.fact_transactions.where(F.col("date_sk").isNotNull()).select("date_sk").distinct()
-    return wh.dim_date.join(used, "date_sk", "left_anti").select("date_sk", "full_date", "day_of_week", "is_weekend")
+    used = wh.cleaned.select(F.col("date_mutation").alias("full_date")).distinct()
+    return wh.dim_date.join(used, "full_date", "left_anti").select("date_sk", "full_date", "day_of_week", "is_weekend")
 
 
 def top_communes_by_sales(wh: Warehouse, k: int = 10) -> DataFrame:
     """The ``k`` busiest commune codes and their share of all facts (unresolved ones included)."""
-    total = wh.fact_transactions.agg(F.count(F.lit(1)).alias("n")).scalar()
+    total = wh.cleaned.agg(F.count(F.lit(1)).alias("n")).scalar()
     facts = _with_location(wh, cols=("code_commune", "nom_commune"))
     g = facts.groupBy("code_commune").agg(F.count(F.lit(1)).alias("sales"), F.min("nom_commune").alias("nom_commune"))
     g = g.withColumn("share", (F.col("sales") / total).cast("double"))
@@ -237,20 +227,20 @@ def top_communes_by_sales(wh: Warehouse, k: int = 10) -> DataFrame:
 
 def unit_price_deciles_by_type(wh: Warehouse) -> DataFrame:
     """Exact first decile, median and ninth decile of price per m² per premises type."""
-    facts = _with_type(wh).select(F.col("t_type_local").alias("type_local"), "prix_m2")
+    facts = _with_type(wh).select("type_local", "prix_m2")
     return exact_percentiles(facts, ["type_local"], "prix_m2", {"p10": 0.1, "p50": 0.5, "p90": 0.9})
 
 
 def unit_price_histogram(wh: Warehouse, width: int = 1000) -> DataFrame:
     """Count of facts per region and ``width``-euro band of price per m²."""
-    facts = _with_location(wh, wh.fact_transactions.where(F.col("prix_m2").isNotNull()))
+    facts = _with_location(wh, wh.cleaned.where(F.col("prix_m2").isNotNull()))
     band = (F.floor(F.col("prix_m2") / width) * width).cast("long")
     return facts.groupBy("region", band.alias("band")).agg(F.count(F.lit(1)).alias("sales"))
 
 
 def commune_median_yoy(wh: Warehouse) -> DataFrame:
     """Year-over-year change of each commune's exact median price per m² (plausible prices only)."""
-    facts = _with_location(wh, _plausible(wh.fact_transactions).where(F.col("year").isNotNull()), ("code_commune",))
+    facts = _with_location(wh, _plausible(wh.cleaned).where(F.col("year").isNotNull()), ("code_commune",))
     med = exact_median(facts, ["code_commune", "year"], "prix_m2", "median_eur_m2", count_name="sales")
     prev_year = Window.partitionBy("code_commune").orderBy("year").rangeBetween(-1, -1)
     med = med.withColumn("prev_median", F.max("median_eur_m2").over(prev_year))
@@ -310,10 +300,9 @@ def unresolved_fact_keys(wh: Warehouse) -> DataFrame:
     )
 
 
-def mutation_summary(wh: Warehouse) -> DataFrame:
+def mutation_summary(cleaned: DataFrame) -> DataFrame:
     """Per mutation: cleaned dispositions, total price, first sale date and whether any part is residential."""
-    c = wh.cleaned
-    return c.groupBy("id_mutation").agg(
+    return cleaned.groupBy("id_mutation").agg(
         F.count(F.lit(1)).alias("dispositions"),
         F.sum("valeur_fonciere").alias("total_eur"),
         F.min("date_mutation").alias("first_date"),
@@ -321,15 +310,43 @@ def mutation_summary(wh: Warehouse) -> DataFrame:
     )
 
 
+def repeat_sales(cleaned: DataFrame, lines: DataFrame) -> DataFrame:
+    """Every resale of a parcel beside the parcel's sale before it, the input of a repeat-sales price index.
+
+    A sale is a dated mutation at its total price. It covers all parcels on its source ``lines``,
+    also on those that cleaning drops; ``parcels`` and ``prev_parcels`` say how many share each price.
+    Repeated lines and several dispositions of one mutation are one sale.
+    """
+    sales = mutation_summary(cleaned).where(F.col("first_date").isNotNull())
+    covered = lines.select("id_mutation", "id_parcelle").where(F.col("id_parcelle").isNotNull()).distinct()
+    sizes = covered.groupBy("id_mutation").agg(F.count(F.lit(1)).alias("parcels"))
+    sale = F.struct("id_mutation", "first_date", "total_eur", "parcels").alias("sale")
+    sold = covered.join(sales.join(sizes, "id_mutation").select("id_mutation", sale), "id_mutation")
+    in_time = Window.partitionBy("id_parcelle").orderBy("sale.first_date", "sale.id_mutation")
+    resold = sold.withColumn("prev", F.lag("sale").over(in_time)).where(F.col("prev").isNotNull())
+    return resold.select(
+        "id_parcelle",
+        "id_mutation",
+        F.col("sale.first_date").alias("sale_date"),
+        F.col("sale.total_eur").alias("price_eur"),
+        F.col("prev.id_mutation").alias("prev_mutation"),
+        F.col("prev.first_date").alias("prev_date"),
+        F.col("prev.total_eur").alias("prev_eur"),
+        (F.col("sale.total_eur") / F.col("prev.total_eur")).alias("price_ratio"),
+        F.col("sale.parcels").alias("parcels"),
+        F.col("prev.parcels").alias("prev_parcels"),
+    )
+
+
 def sales_by_postcode(wh: Warehouse, min_sales: int = 3) -> DataFrame:
     """Per location member (commune and postcode): sales and exact median price per m² (plausible prices).
 
     Members with fewer than ``min_sales`` plausible sales are left out, as their median says little.
     """
-    dim = wh.dim_location.select("location_sk", "code_commune", "code_postal", "nom_commune", "code_departement")
-    facts = _plausible(wh.fact_transactions).where(F.col("location_sk").isNotNull()).select("location_sk", "prix_m2")
-    med = exact_median(facts, ["location_sk"], "prix_m2", "median_eur_m2", count_name="sales").where(F.col("sales") >= min_sales)
-    out = lookup(med, dim, ["location_sk"], wh.row_count("dim_location"), "inner")
+    key = ["code_commune", "code_postal"]
+    sales = _plausible(wh.cleaned).where(F.col("code_commune").isNotNull() & F.col("code_postal").isNotNull())
+    med = exact_median(sales, key, "prix_m2", "median_eur_m2", count_name="sales").where(F.col("sales") >= min_sales)
+    out = lookup(med, wh.dim_location, key, wh.row_count("dim_location"), "inner")
     return out.select("code_commune", "code_postal", "nom_commune", "code_departement", "sales", "median_eur_m2")
 
 
@@ -338,8 +355,8 @@ def house_flat_price_gap(wh: Warehouse) -> DataFrame:
 
     Plausible prices only; a département without one of the two types has a NULL ratio.
     """
-    facts = _with_type(wh, _plausible(wh.fact_transactions), residential_only=True).select(
-        "code_departement", F.col("t_type_local").alias("type_local"), "prix_m2"
+    facts = _with_type(wh, _plausible(wh.cleaned), residential_only=True).select(
+        "code_departement", "type_local", "prix_m2"
     )
     med = exact_median(facts, ["code_departement", "type_local"], "prix_m2", "median_eur_m2", count_name="sales")
     wide = med.groupBy("code_departement").agg(

@@ -1,9 +1,13 @@
 """Market questions over sales made up for the tests, with values worked out by hand."""
 
+import datetime as dt
+
 from conftest import source_rows, valid_sale
 
+from starmart.operators.cleaning import clean_transactions
 from starmart.plans import market
 from starmart.plans.warehouse import build_warehouse_from_lines
+from starmart.sources.extracts import parse_source
 
 LYON = {"code_departement": "69", "code_commune": "69123", "code_postal": "69001", "nom_commune": "Lyon"}
 FLAT = {"type_local": "Appartement"}
@@ -40,6 +44,36 @@ def test_answers_worked_by_hand(spark):
     wh.release()
 
 
+def test_a_question_builds_only_the_dimension_it_needs(spark):
+    wh = warehouse(spark)
+    market.top_communes_by_median(wh)
+    assert set(wh._built) == {"dim_location"}
+    wh.release()
+
+
+def test_resales_worked_by_hand(spark):
+    def sale(number, day, price, parcels, disposition="1"):
+        row = valid_sale(id_mutation=number, date_mutation=day, valeur_fonciere=price, numero_disposition=disposition)
+        return [(row, parcel) for parcel in parcels]
+
+    sold = [
+        *sale("a", "2020-01-01", "100000", ["P", "P", "Q"]),  # a repeated line, and two parcels for one price
+        *sale("b", "2021-01-01", "100000", ["P"]),
+        *sale("b", "2021-01-01", "50000", ["P"], disposition="2"),  # the same sale
+        *sale("d", "2021-01-01", "300000", ["P"]),  # the same day: ordered by number
+        *sale("e", "2022-01-01", "0", ["P"]),  # no price, so no sale
+        *sale("f", "2022-13-01", "100000", ["Q"]),  # undated
+    ]
+    columns = ", ".join(f"{c} string" for c in [*sold[0][0], "id_parcelle"])
+    lines = spark.createDataFrame([(*row.values(), parcel) for row, parcel in sold], columns)
+    resold = market.repeat_sales(clean_transactions(parse_source(lines)), lines)
+    d21 = dt.date(2021, 1, 1)
+    assert sorted(values(resold)) == [
+        ("P", "b", d21, 150000.0, "a", dt.date(2020, 1, 1), 100000.0, 1.5, 1, 2),
+        ("P", "d", d21, 300000.0, "b", d21, 150000.0, 2.0, 1, 1),
+    ]
+
+
 def test_rows_added_between_two_calls_are_seen(spark, workdir):
     path = f"{workdir}/lines"
     source_rows(spark, [valid_sale()]).write.parquet(path)

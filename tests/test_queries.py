@@ -20,6 +20,7 @@ CHECKS = {
     "departement_regions": ref.DEPARTEMENT_REGIONS_SQL,
     "commune_spelling_conflicts": ref.COMMUNE_SPELLING_CONFLICTS_SQL,
     "mutation_summary": ref.MUTATION_SUMMARY_SQL,
+    "repeat_sales": ref.REPEAT_SALES_SQL,
     "large_dispositions": ref.LARGE_DISPOSITIONS_SQL,
     "malformed_cells_report": ref.MALFORMED_CELLS_REPORT_SQL,
     "raw_line_duplicates": ref.RAW_LINE_DUPLICATES_SQL,
