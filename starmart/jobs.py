@@ -362,6 +362,22 @@ def fact_partition_refresh(spark: SparkSession, tables_dir: str) -> DataFrame:
     )
 
 
+def fact_partition_refresh_changes(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per fact partition: rows before and after :func:`fact_partition_refresh`, and whether it was replaced."""
+    return ingest_plan.fact_partition_refresh_changes(
+        spark,
+        read_extract_files(spark, tables_dir),
+        read_mutation_lines(spark, tables_dir),
+        scratch_path(spark, "raw"),
+        scratch_path(spark, "warehouse"),
+    )
+
+
+def edition_revisions(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per later delivery of a loaded extract: how many mutations it would add, remove or change."""
+    return ingest_plan.edition_revisions(read_extract_files(spark, tables_dir), read_mutation_lines(spark, tables_dir))
+
+
 def sales_by_postcode(spark: SparkSession, tables_dir: str) -> DataFrame:
     return market.sales_by_postcode(_warehouse(spark, tables_dir))
 

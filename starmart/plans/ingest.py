@@ -20,7 +20,8 @@ from starmart.plans.warehouse import (
     write_fact,
     write_warehouse,
 )
-from starmart.schemas import RAW_TABLE_PARTITION_COLUMNS, RAW_TABLE_SCHEMA, REQUIRED_COLUMNS
+from starmart.schemas import FACT_PARTITION_COLUMNS, RAW_TABLE_PARTITION_COLUMNS, RAW_TABLE_SCHEMA, REQUIRED_COLUMNS
+from starmart.session import delete_stored, stored_once
 from starmart.sources.extracts import parse_source
 from starmart.sources.landing import (
     ANY_EXTRACT_NAME_PATTERN,
@@ -149,16 +150,47 @@ def landing_to_warehouse(spark: SparkSession, manifest: DataFrame, lines: DataFr
     return stored_row_counts(spark, root)
 
 
-def refresh_fact_partitions(spark: SparkSession, new_lines: DataFrame, root: str) -> None:
+def refresh_fact_partitions(spark: SparkSession, new_lines: DataFrame, root: str) -> DataFrame:
     """Clean newly ingested lines alone, key them against the stored dimensions, and replace only
     the stored fact partitions they touch. The dimensions are read, never rewritten; natural keys
-    missing from them give NULL surrogate keys.
+    missing from them give NULL surrogate keys. Returns the replaced (year, code_departement).
     """
     dims = {n: read_stored_table(spark, root, n) for n in ("dim_date", "dim_location", "dim_property_type")}
     rows = {n: df.count() for n, df in dims.items()}
-    cleaned = clean_transactions(parse_source(new_lines))
+    cleaned, copy = stored_once(clean_transactions(parse_source(new_lines)), "refresh")
     facts = key_facts(cleaned, dims["dim_date"], dims["dim_location"], dims["dim_property_type"], rows)
     write_fact(facts, f"{root.rstrip('/')}/fact_transactions", replace="partitions")
+    touched = cleaned.select(*FACT_PARTITION_COLUMNS).distinct().checkpoint(eager=True)
+    delete_stored(spark, copy)
+    return touched
+
+
+def split_by_landing(spark: SparkSession, manifest: DataFrame, raw_path: str, cutoff: dt.datetime) -> tuple[DataFrame, DataFrame]:
+    """Raw lines of the extracts landed before ``cutoff``, and those of the extracts landed since.
+
+    The ledger tells which file each extract came from. Lines are selected by the raw table's
+    partition columns, so each half reads only its own partitions.
+    """
+    landed = manifest.groupBy("file_path").agg(F.min("modified_at").alias("modified_at"))
+    loaded = spark.read.schema(LEDGER_SCHEMA).parquet(ledger_path(raw_path)).join(landed, "file_path", "left")
+    extracts = loaded.select(*_PAIR, F.coalesce("modified_at", F.lit(cutoff)).alias("landed_at")).checkpoint(eager=True)
+    halves = []
+    for half in (F.col("landed_at") < F.lit(cutoff), F.col("landed_at") >= F.lit(cutoff)):
+        pairs, _ = bounded_broadcast(extracts.where(half))
+        halves.append(read_raw_table(spark, raw_path).join(pairs, _PAIR, "left_semi"))
+    return halves[0], halves[1]
+
+
+def _store_earlier_extracts(
+    spark: SparkSession, manifest: DataFrame, lines: DataFrame, raw_path: str, root: str, cutoff: dt.datetime
+) -> DataFrame:
+    """Ingest everything, store the warehouse of the extracts landed before ``cutoff``; returns the later lines."""
+    ingest(spark, manifest, lines, raw_path)
+    old, new = split_by_landing(spark, manifest, raw_path, cutoff)
+    wh = build_warehouse_from_lines(old)
+    write_warehouse(wh, root)
+    wh.release()
+    return new
 
 
 def fact_partition_refresh(
@@ -171,15 +203,66 @@ def fact_partition_refresh(
 ) -> DataFrame:
     """Build and store the warehouse from extracts landed before ``cutoff``, then refresh only the
     fact partitions touched by the extracts landed since; returns the stored fact afterwards."""
-    ingest(spark, manifest, lines, raw_path)
-    raw = read_raw_table(spark, raw_path)
-    landed = manifest.select("file_path", "modified_at")
-    landed, _ = bounded_broadcast(landed)
-    raw = raw.join(landed, "file_path", "left")
-    old = raw.where(F.col("modified_at") < F.lit(cutoff))
-    new = raw.where(~(F.col("modified_at") < F.lit(cutoff)) | F.col("modified_at").isNull())
-    wh = build_warehouse_from_lines(old)
-    write_warehouse(wh, root)
-    wh.release()
+    new = _store_earlier_extracts(spark, manifest, lines, raw_path, root, cutoff)
     refresh_fact_partitions(spark, new, root)
     return read_stored_fact(spark, root)
+
+
+def fact_partition_refresh_changes(
+    spark: SparkSession,
+    manifest: DataFrame,
+    lines: DataFrame,
+    raw_path: str,
+    root: str,
+    cutoff: dt.datetime = dt.datetime(2024, 1, 1),
+) -> DataFrame:
+    """Run :func:`fact_partition_refresh` and report, per stored fact partition, its rows before and
+    after and whether it was replaced. A replaced partition holds new facts only, so it can shrink."""
+    new = _store_earlier_extracts(spark, manifest, lines, raw_path, root, cutoff)
+    one, none = F.lit(1), F.lit(0)
+    before = read_stored_fact(spark, root).groupBy(*FACT_PARTITION_COLUMNS).agg(F.count(one).alias("rows_before")).checkpoint(eager=True)
+    touched = refresh_fact_partitions(spark, new, root)
+    after = read_stored_fact(spark, root).groupBy(*FACT_PARTITION_COLUMNS).agg(F.count(one).alias("rows_after"))
+    states = (
+        before.withColumns({"rows_after": none, "replaced": F.lit(False)})
+        .unionByName(after.withColumns({"rows_before": none, "replaced": F.lit(False)}))
+        .unionByName(touched.withColumns({"rows_before": none, "rows_after": none, "replaced": F.lit(True)}))
+    )
+    return states.groupBy(*FACT_PARTITION_COLUMNS).agg(
+        F.sum("rows_before").alias("rows_before"), F.sum("rows_after").alias("rows_after"), F.bool_or("replaced").alias("replaced")
+    )
+
+
+def edition_revisions(manifest: DataFrame, lines: DataFrame) -> DataFrame:
+    """What each later delivery of a loaded extract would change: mutations added, removed, changed, unchanged.
+
+    The ingest keeps an extract's first accepted file, so corrections in later ones are lost; this
+    shows how many. A mutation is unchanged when both files hold the same set of lines for it.
+    """
+    accepted = accepted_files(manifest)
+    loaded = chosen_files(accepted).select(*_PAIR, F.col("file_id").alias("loaded_file_id"))
+    later = accepted.join(loaded, _PAIR).where(F.col("file_id") != F.col("loaded_file_id")).select("file_id", *_PAIR, "loaded_file_id")
+    compared = later.select("file_id", "loaded_file_id").union(later.select("loaded_file_id", "loaded_file_id")).distinct()
+    compared, _ = bounded_broadcast(compared)
+    # Each different line of an extract once, with the deliveries that hold it.
+    held = lines.join(compared, "file_id").groupBy("loaded_file_id", *REQUIRED_COLUMNS).agg(F.collect_set("file_id").alias("files"))
+    held = held.select("loaded_file_id", "id_mutation", "files", F.array_contains("files", F.col("loaded_file_id")).alias("in_loaded"))
+    mutation = ["loaded_file_id", "id_mutation"]
+    known = held.where("in_loaded").groupBy(*mutation).agg(F.count(F.lit(1)).alias("loaded_lines"))
+    delivered = held.withColumn("file_id", F.explode("files")).where(F.col("file_id") != F.col("loaded_file_id"))
+    delivered = delivered.groupBy("file_id", *mutation).agg(F.count(F.lit(1)).alias("n"), F.count_if("in_loaded").alias("common"))
+    same = (F.col("common") == F.col("n")) & (F.col("common") == F.col("loaded_lines"))
+    counts = delivered.join(known, mutation, "left").groupBy("file_id").agg(
+        F.count_if(F.col("loaded_lines").isNull()).alias("added"), F.count("loaded_lines").alias("kept"), F.count_if(same).alias("unchanged")
+    )
+    totals = known.groupBy("loaded_file_id").agg(F.count(F.lit(1)).alias("total"))
+    out = later.join(counts, "file_id", "left").join(totals, "loaded_file_id", "left").na.fill(0, ["added", "kept", "unchanged", "total"])
+    return out.select(
+        "file_id",
+        *_PAIR,
+        "loaded_file_id",
+        "added",
+        (F.col("total") - F.col("kept")).alias("removed"),
+        (F.col("kept") - F.col("unchanged")).alias("changed"),
+        "unchanged",
+    )

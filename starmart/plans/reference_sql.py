@@ -509,7 +509,7 @@ def _named_cleaned_cte(source: str, prefix: str) -> str:
     return cte
 
 
-FACT_PARTITION_REFRESH_SQL = _with(
+_REFRESH_CTE = (
     _ACCEPTED_CTE
     + """,
 landed AS (
@@ -530,15 +530,53 @@ new_facts AS (
   LEFT JOIN dim_location l ON c.code_commune = l.code_commune AND c.code_postal = l.code_postal
   LEFT JOIN dim_property_type p ON c.type_local = p.type_local
 ),
-touched AS (SELECT DISTINCT year, code_departement FROM new_facts)""",
+touched AS (SELECT DISTINCT year, code_departement FROM new_facts),
+refreshed AS (
+  SELECT * FROM new_facts
+  UNION ALL
+  SELECT f.* FROM fact_transactions f
+  WHERE NOT EXISTS (
+    SELECT 1 FROM touched t
+    WHERE t.year IS NOT DISTINCT FROM f.year AND t.code_departement IS NOT DISTINCT FROM f.code_departement
+  )
+)"""
+)
+FACT_PARTITION_REFRESH_SQL = _with(_REFRESH_CTE, "SELECT * FROM refreshed")
+FACT_PARTITION_REFRESH_CHANGES_SQL = _with(
+    _REFRESH_CTE
+    + """,
+states AS (
+  SELECT year, code_departement, 1 AS b, 0 AS a, false AS r FROM fact_transactions
+  UNION ALL SELECT year, code_departement, 0, 1, false FROM refreshed
+  UNION ALL SELECT year, code_departement, 0, 0, true FROM touched
+)""",
     """
-SELECT * FROM new_facts
-UNION ALL
-SELECT f.* FROM fact_transactions f
-WHERE NOT EXISTS (
-  SELECT 1 FROM touched t
-  WHERE t.year IS NOT DISTINCT FROM f.year AND t.code_departement IS NOT DISTINCT FROM f.code_departement
+SELECT year, code_departement, CAST(sum(b) AS BIGINT) AS rows_before, CAST(sum(a) AS BIGINT) AS rows_after, bool_or(r) AS replaced
+FROM states GROUP BY year, code_departement
+""",
 )
+EDITION_REVISIONS_SQL = _with(
+    _ACCEPTED_CTE
+    + f""",
+later AS (
+  SELECT a.file_id, a.extract_year, a.extract_departement, c.file_id AS loaded_file_id
+  FROM accepted a JOIN chosen c USING (extract_year, extract_departement) WHERE a.file_id <> c.file_id
+),
+mutations AS (
+  SELECT file_id, id_mutation, list_sort(list(DISTINCT CAST(({_COLS}) AS VARCHAR))) AS lines
+  FROM mutation_lines GROUP BY file_id, id_mutation
+)""",
+    """
+SELECT l.*,
+  (SELECT count(*) FROM mutations n WHERE n.file_id = l.file_id AND n.id_mutation NOT IN
+     (SELECT id_mutation FROM mutations o WHERE o.file_id = l.loaded_file_id)) AS added,
+  (SELECT count(*) FROM mutations o WHERE o.file_id = l.loaded_file_id AND o.id_mutation NOT IN
+     (SELECT id_mutation FROM mutations n WHERE n.file_id = l.file_id)) AS removed,
+  (SELECT count(*) FROM mutations n JOIN mutations o USING (id_mutation)
+   WHERE n.file_id = l.file_id AND o.file_id = l.loaded_file_id AND n.lines <> o.lines) AS changed,
+  (SELECT count(*) FROM mutations n JOIN mutations o USING (id_mutation)
+   WHERE n.file_id = l.file_id AND o.file_id = l.loaded_file_id AND n.lines = o.lines) AS unchanged
+FROM later l
 """,
 )
 SALES_BY_POSTCODE_SQL = _with(

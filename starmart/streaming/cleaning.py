@@ -1,7 +1,7 @@
 """An incrementally maintained cleaned-sales table and its monthly volume, fed by the raw-table stream.
 
-The cleaned table is keyed by (id_mutation, numero_disposition) and stored in hash buckets of
-that key. Each micro-batch of new raw lines is typed and filtered, reduced to one candidate per
+The cleaned table is keyed by (id_mutation, numero_disposition) and stored in buckets of
+that key by year and hash. Each micro-batch of new raw lines is typed and filtered, reduced to one candidate per
 key, and merged with the stored rows of the buckets it touches: the kept row of a key is the
 first under the cleaning order over every row seen so far, so the final table equals the batch
 cleaning whatever the arrival order. Touched buckets are rewritten with dynamic partition
@@ -41,14 +41,18 @@ CLEANED_COLUMNS = tuple(f.name for f in CLEANED_SCHEMA.fields)
 _REPLACED_TYPE = "struct<year:int,month:tinyint,code_departement:string,valeur_fonciere:double>"
 STORED_SCHEMA = (
     ", ".join(f"{f.name} {f.dataType.simpleString()}" for f in CLEANED_SCHEMA.fields)
-    + f", {CHANGED_IN} bigint, {REPLACED} {_REPLACED_TYPE}, {BUCKET} int"
+    + f", {CHANGED_IN} bigint, {REPLACED} {_REPLACED_TYPE}, {BUCKET} string"
 )
 MONTHLY_SCHEMA = "year int, month tinyint, code_departement string, sales bigint, total_eur double, version bigint"
 
 
 def key_bucket(buckets: int):
-    """Hash bucket of the disposition key (NULL numbers hash like any other value)."""
-    return F.pmod(F.xxhash64(*DISPOSITION_KEY), F.lit(buckets)).cast("int")
+    """Bucket of the disposition key: the year that leads ``id_mutation``, then a hash of the key.
+
+    An extract holds the sales of one year, so a newly landed one leaves the buckets of all other years alone.
+    """
+    year = F.coalesce(F.substring("id_mutation", 1, 4), F.lit(""))
+    return F.concat(year, F.lit("-"), F.pmod(F.xxhash64(*DISPOSITION_KEY), F.lit(buckets)).cast("string"))
 
 
 def _read(spark: SparkSession, path: str, schema: str) -> DataFrame | None:
@@ -125,7 +129,8 @@ def upsert_batch(spark: SparkSession, raw_lines: DataFrame, cleaned_path: str, m
         )
     merged = merged.checkpoint(eager=True)
     (
-        merged.write.mode("overwrite")
+        merged.hint("rebalance", BUCKET)
+        .write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
         .option("compression", "zstd")
         .partitionBy(BUCKET)
@@ -173,7 +178,7 @@ def start_cleaning(
     cleaned_path: str,
     monthly_path: str,
     checkpoint: str,
-    buckets: int = 16,
+    buckets: int = 64,
     files_per_trigger: int = 4,
     available_now: bool = True,
 ) -> StreamingQuery:

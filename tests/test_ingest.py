@@ -181,3 +181,28 @@ def test_write_stopped_before_its_ledger_entry_is_repeated(spark, workdir):
     assert I.ingest(spark, files, _extract_lines(spark, 1, 1, 1), raw) == 1
     assert I.read_raw_table(spark, raw).count() == 3
     assert I.ingest(spark, files, _extract_lines(spark, 1, 1, 1), raw) == 0
+
+
+def test_split_by_landing_reads_only_its_own_partitions(spark, workdir):
+    files, raw = manifest(spark, MANIFEST_ROWS), f"{workdir}/raw"
+    I.ingest(spark, files, lines_for(spark, range(1, 9)), raw)
+    old, new = I.split_by_landing(spark, files, raw, _t(3))
+    assert {r["file_path"] for r in old.collect()} == {MANIFEST_ROWS[0][1]}
+    assert {r["file_path"] for r in new.collect()} == {MANIFEST_ROWS[4][1]}
+    for half in (old, new):
+        assert "dynamicpruning" in half._jdf.queryExecution().executedPlan().toString()
+
+
+def test_later_delivery_compared_with_the_loaded_one(spark):
+    sale = lambda number, file_id, **cells: valid_sale(id_mutation=number, file_id=file_id, **cells)
+    rows = [
+        sale("same", 1), sale("same", 2), sale("same", 2),  # repeats don't matter
+        sale("fewer", 1), sale("fewer", 1, code_postal=None), sale("fewer", 2),
+        sale("other", 1), sale("other", 2, valeur_fonciere="1"),
+        sale("gone", 1), sale("fresh", 2), sale("elsewhere", 5),
+    ]
+    columns = [*REQUIRED_COLUMNS, "file_id"]
+    lines = spark.createDataFrame([tuple(r[c] for c in columns) for r in rows], ", ".join(f"{c} string" for c in REQUIRED_COLUMNS) + ", file_id bigint")
+    found = I.edition_revisions(manifest(spark, MANIFEST_ROWS), lines)
+    # File 8 holds no line at all, so all that file 5 has would go.
+    assert _table(found) == [(2, 2023, "75", 1, 1, 1, 2, 1), (8, 2023, "13", 5, 0, 1, 0, 0)]

@@ -58,6 +58,9 @@ CHECKS = {
     "idempotent_ingest": ref.IDEMPOTENT_INGEST_SQL,
     "ingest_report": ref.INGEST_REPORT_SQL,
     "late_registrations": ref.LATE_REGISTRATIONS_SQL,
+    "edition_revisions": ref.EDITION_REVISIONS_SQL,
+    "fact_partition_refresh": ref.FACT_PARTITION_REFRESH_SQL,
+    "fact_partition_refresh_changes": ref.FACT_PARTITION_REFRESH_CHANGES_SQL,
     "landing_to_warehouse": ref.LANDING_TO_WAREHOUSE_SQL,
 }
 ORDERED = {"avg_unit_price_by_region", "top_communes_by_median", "top_communes_by_average", "top_communes_by_sales", "monthly_trend", "monthly_trend_all_years"}
@@ -100,15 +103,9 @@ def test_approximate_queries_stay_within_their_bounds(spark, data_root):
             assert within(vals, v, (i + 1) / 10)
 
 
-def test_partition_refresh_matches_reference_sql(spark, data_root):
-    tables_dir = f"{data_root}/odd"
-    got = jobs.fact_partition_refresh(spark, tables_dir)
-    assert compare(got, duckdb_result(tables_dir, ref.FACT_PARTITION_REFRESH_SQL)) == []
-
-
 def test_strict_typing_fails_on_the_dirty_feed(spark, data_root):
     with pytest.raises(Exception, match="malformed"):
-        jobs.strict_typing(spark, f"{data_root}/sf0.001").collect()
+        jobs.strict_typing(spark, f"{data_root}/sf0.001").count()
 
 
 def test_adhoc_sql_runs_user_text(spark, data_root):

@@ -7,7 +7,7 @@ from starmart.operators.cleaning import clean_transactions
 from starmart.plans import ingest as I
 from starmart.schemas import MANIFEST_SCHEMA, REQUIRED_COLUMNS
 from starmart.sources.extracts import parse_source
-from starmart.streaming.cleaning import read_cleaned, read_monthly, start_cleaning
+from starmart.streaming.cleaning import read_cleaned, read_monthly, start_cleaning, upsert_batch
 from starmart.streaming.ingest import start_landing_ingest
 
 HEADER = ",".join(REQUIRED_COLUMNS)
@@ -78,3 +78,16 @@ def test_streams_survive_restarts_and_match_batch(spark, workdir):
         .agg(F.count(F.lit(1)).alias("sales"), F.sum("valeur_fonciere").alias("total_eur"))
     )
     assert sorted(map(tuple, read_monthly(spark, p["monthly"]).collect())) == sorted(map(tuple, want.collect()))
+
+
+def test_new_extract_leaves_other_years_files_alone(spark, workdir):
+    def land(year, epoch):
+        sales = [valid_sale(id_mutation=f"{year}-{k}", date_mutation=f"{year}-01-02") for k in range(20)]
+        lines = spark.createDataFrame([tuple(s.values()) for s in sales], ", ".join(f"{c} string" for c in sales[0]))
+        upsert_batch(spark, lines, f"{workdir}/cleaned", f"{workdir}/monthly", epoch, buckets=4)
+        return set(spark.read.parquet(f"{workdir}/cleaned").inputFiles())
+
+    first = land(2022, 0)
+    both = land(2023, 1)
+    assert first < both
+    assert read_cleaned(spark, f"{workdir}/cleaned").count() == 40
