@@ -7,6 +7,7 @@ full read works on all stripes at once.
 
 from __future__ import annotations
 
+import os
 import zlib
 from collections.abc import Iterator
 from functools import lru_cache
@@ -27,6 +28,7 @@ SCHEMA = "part int, doc_id bigint, first bigint, n int, ids array<int>"
 def _piece_cache(definition: str) -> PieceCache:
     from tokenizers import Tokenizer
 
+    os.environ["TOKENIZERS_PARALLELISM"] = "false"  # a task has one core, and its pieces are short
     tokenizer = Tokenizer.from_str(definition)
     tokenizer.encode_special_tokens = True  # their strings in a text are ordinary text
 
