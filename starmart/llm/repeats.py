@@ -4,6 +4,8 @@ Every string of ``size`` bytes has an anchor: the smallest hash among the shorte
 strings have equal anchors, so only text around anchors that two documents share can repeat. That
 text is cut into short reads, one for each run of strings with the same anchor; reads meet by
 anchor, and the suffix order of each collection tells which strings stand in an earlier document.
+Reads of an anchor that stands all over the input would not fit one task: their strings travel one
+by one, and each string meets only its equals.
 """
 
 from __future__ import annotations
@@ -14,6 +16,8 @@ from itertools import groupby
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
+import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -25,6 +29,10 @@ RUN = 48  # strings in a read, at most
 READS_AT_ONCE = 40_000
 ANCHORS_AT_ONCE = 1 << 16
 NEIGHBOURS = 256  # documents that share the rows in which their anchors travel
+COMMON_FROM = 64  # groups of documents with an anchor, from which on its strings travel one by one
+COMMON = np.iinfo(np.int64).min  # the hub of such anchors
+SHARES = 256  # tasks that fold the copies of one string before the rest of them meets
+PARTS = "key bigint, doc_id bigint, start bigint, n bigint, part binary, string bigint"
 FACTOR = 0x9E3779B97F4A7C15
 
 
@@ -93,7 +101,7 @@ def unpacked(data: bytes, dtype: type) -> np.ndarray:
 
 
 def shared_anchors(docs: DataFrame, size: int) -> DataFrame:
-    """Packed ``anchors`` of each ``doc_id`` that another document has too, and their ``hubs``: the first document with each."""
+    """Packed ``anchors`` of each ``doc_id`` that another document has too, and their ``hubs``: the first document with each, or ``COMMON``."""
     buckets = int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
 
     def post(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -137,8 +145,10 @@ def shared_anchors(docs: DataFrame, size: int) -> DataFrame:
         new = changes(anchors)
         shared |= ~new | ~np.append(new[1:], True)
         first = np.flatnonzero(new)
-        hubs = np.repeat(owners[first], np.diff(np.append(first, len(anchors))))
-        return (anchors[first], owners[first]), by_owner(anchors[shared], owners[shared], hubs[shared])
+        spread_over = np.diff(np.append(first, len(anchors)))  # each group of documents speaks once
+        known = np.where(spread_over < COMMON_FROM, owners[first], COMMON)
+        hubs = np.repeat(known, spread_over)
+        return (anchors[first], known), by_owner(anchors[shared], owners[shared], hubs[shared])
 
     def by_owner(anchors: np.ndarray, owners: np.ndarray, hubs: np.ndarray) -> Iterator[pa.RecordBatch]:
         order = np.argsort(owners, kind="stable")
@@ -185,8 +195,24 @@ def groups(batches: Iterable[pa.RecordBatch]) -> Iterator[tuple[np.ndarray, list
             release_memory()
 
 
-def repeated_starts(docs: DataFrame, size: int) -> DataFrame:
-    """``doc_id``, ``start`` and ``n``: runs of strings that also stand in an earlier document."""
+def strings_at(texts: list[bytes], text: np.ndarray, start: np.ndarray, size: int) -> pa.DictionaryArray:
+    """The string of ``size`` bytes at each place."""
+    return pa.array([texts[t][a : a + size] for t, a in zip(text.tolist(), start.tolist(), strict=True)], pa.binary()).dictionary_encode()
+
+
+def after_earlier(codes: np.ndarray, owners: np.ndarray) -> np.ndarray:
+    """Whether an earlier owner has the same code."""
+    least = np.full(codes.max(initial=-1) + 1, np.iinfo(np.int64).max)
+    np.minimum.at(least, codes, owners)
+    return owners > least[codes]
+
+
+def parts_to_compare(docs: DataFrame, size: int) -> DataFrame:
+    """Parts of texts around shared anchors, to be compared with those of the same ``key``.
+
+    A null ``part`` is known to repeat. Parts with a ``string`` are copies of one common string: those
+    that no earlier document of their key has must then be compared by ``string``.
+    """
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for ids, texts, rows in groups(b.filter(b["anchors"].is_valid()) for b in batches):
@@ -200,27 +226,49 @@ def repeated_starts(docs: DataFrame, size: int) -> DataFrame:
                 hubs[a:b], hit[a:b] = theirs[at], wanted[at] == anchors[a:b]
             text, start, n, hubs = text[hit], start[hit], n[hit], hubs[hit]
             reads = pa.array([texts[t][a : a + k + size - 1] for t, a, k in zip(text.tolist(), start.tolist(), n.tolist(), strict=True)], pa.binary())
-            codes = reads.dictionary_encode().indices.to_numpy()
-            least = np.full(codes.max(initial=-1) + 1, np.iinfo(np.int64).max)
-            np.minimum.at(least, codes, ids[text])
             # A read that an earlier document here has too is decided, and only passes through.
-            decided = ids[text] > least[codes]
+            decided = after_earlier(reads.dictionary_encode().indices.to_numpy(), ids[text])
+            common = ~decided & (hubs == COMMON)
+            times = np.where(common, n, 1)
+            start = spread(start, times)
+            n = np.repeat(np.where(common, 1, n), times)
+            text, hubs, decided, common = (np.repeat(x, times) for x in (text, hubs, decided, common))
+            string = np.zeros(len(text), np.int64)
+            if common.any():
+                strings = strings_at(texts, text[common], start[common], size)
+                codes = strings.indices.to_numpy()
+                string[common] = np.fromiter(map(xxhash.xxh3_64_intdigest, strings.dictionary.to_pylist()), np.uint64).view(np.int64)[codes]
+                decided[common] = after_earlier(codes, ids[text[common]])
+                common &= ~decided
+                share = mixed(ids[text[common]].view(np.uint64)) % np.uint64(SHARES)
+                hubs[common] = mixed(string[common].view(np.uint64) + share).view(np.int64)
             key = np.where(decided, ids[text], hubs)
-            first = np.flatnonzero(changes(text) | changes(decided) | changes(key) | np.append(True, start[1:] != start[:-1] + n[:-1])[: len(text)])
+            first = np.flatnonzero(changes(text) | changes(decided) | common | changes(key) | np.append(True, start[1:] != start[:-1] + n[:-1])[: len(text)])
             if len(first):
                 n = np.add.reduceat(n, first)
                 text, start, decided = text[first], start[first], decided[first]
                 parts = [None if d else texts[t][a : a + k + size - 1] for d, t, a, k in zip(decided.tolist(), text.tolist(), start.tolist(), n.tolist(), strict=True)]
-                yield record_batch(["key", "doc_id", "start", "n", "part"], key[first], ids[text], start, n, pa.array(parts, pa.binary()))
+                string = pa.array(string[first], mask=~common[first])
+                yield record_batch(["key", "doc_id", "start", "n", "part", "string"], key[first], ids[text], start, n, pa.array(parts, pa.binary()), string)
+
+    # An outer join, like the one in remove_repeats: Spark then shuffles the texts once for both.
+    shared = shared_anchors(docs, size).withColumnRenamed("doc_id", "owner")
+    joined = docs.join(shared, F.col("doc_id") == F.col("owner"), "left").select("doc_id", "text", "anchors", "hubs")
+    return joined.mapInArrow(cut, PARTS)
+
+
+def repeated_starts(docs: DataFrame, size: int) -> DataFrame:
+    """``doc_id``, ``start`` and ``n``: runs of strings that also stand in an earlier document."""
 
     def decide(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        names = ["doc_id", "start", "n"]
         for table in whole_keys(batches):
-            done = table.filter(table["part"].is_null()).select(names)
-            yield from done.to_batches()
-            rest = table.filter(table["part"].is_valid())
+            whole = table["string"].is_valid()
+            yield from table.filter(table["part"].is_null()).to_batches()
+            if pc.any(whole).as_py():
+                yield first_copies(table.filter(whole))
+            rest = table.filter(pc.and_(table["part"].is_valid(), pc.invert(whole)))
             if len(rest):
-                owners, start, n = (rest[c].to_numpy() for c in names)
+                owners, start, n = (rest[c].to_numpy() for c in ("doc_id", "start", "n"))
                 found = repeated_in(rest["part"].to_pylist(), owners, size)
                 edge = np.cumsum(n) - n
                 change = changes(found)
@@ -229,14 +277,22 @@ def repeated_starts(docs: DataFrame, size: int) -> DataFrame:
                 runs = np.diff(np.append(first, len(found)))[found[first]]
                 first = first[found[first]]
                 part = np.searchsorted(edge, first, side="right") - 1
-                yield record_batch(names, owners[part], start[part] + first - edge[part], runs)
+                none = pa.nulls(len(part), pa.binary()), pa.nulls(len(part), pa.int64())
+                yield record_batch(table.column_names, owners[part], owners[part], start[part] + first - edge[part], runs, *none)
             release_memory()
 
-    # An outer join, like the one in remove_repeats: Spark then shuffles the texts once for both.
-    shared = shared_anchors(docs, size).withColumnRenamed("doc_id", "owner")
-    joined = docs.join(shared, F.col("doc_id") == F.col("owner"), "left").select("doc_id", "text", "anchors", "hubs")
-    parts = joined.mapInArrow(cut, "key bigint, doc_id bigint, start bigint, n bigint, part binary")
-    return parts.repartition("key").sortWithinPartitions("key").mapInArrow(decide, "doc_id bigint, start bigint, n bigint")
+    def first_copies(strings: pa.Table) -> pa.RecordBatch:
+        """Whole strings need no order: those of an earlier document are repeated, the others go on."""
+        parts, owners, string = strings["part"].combine_chunks(), strings["doc_id"].to_numpy(), strings["string"].to_numpy()
+        found = after_earlier(parts.dictionary_encode().indices.to_numpy(), owners)
+        left = pc.if_else(pa.array(found), pa.scalar(None, pa.binary()), parts)
+        rest = pa.array(string, mask=found)
+        return record_batch(strings.column_names, np.where(found, owners, string), owners, strings["start"].to_numpy(), strings["n"].to_numpy(), left, rest)
+
+    parts = parts_to_compare(docs, size)
+    for _ in range(2):  # common strings meet in shares first, then what is left of them
+        parts = parts.repartition("key").sortWithinPartitions("key").mapInArrow(decide, PARTS)
+    return parts.where("part IS NULL").select("doc_id", "start", "n")
 
 
 def whole_keys(batches: Iterable[pa.RecordBatch], some_bytes: int = 4 << 20) -> Iterator[pa.Table]:

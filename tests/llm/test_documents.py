@@ -97,6 +97,21 @@ def test_repeated_strings_are_removed(spark, docs, empty):
     assert repeats.remove_repeats(empty).count() == 0
 
 
+def test_copies_of_a_common_passage_do_not_all_meet(spark):
+    passage = prose(8, 40)
+    texts = {k: f"{prose(1000 + k, 8)}{k % 2} {passage} {k % 2}{prose(2000 + k, 8)}" for k in range(300)}
+    made = spark.createDataFrame([*texts.items()], "doc_id bigint, text string").repartition(100)
+    parts = repeats.parts_to_compare(made, 50).where("part IS NOT NULL")
+    assert parts.groupBy("key").agg(F.countDistinct("doc_id").alias("n")).agg(F.max("n")).first()[0] < 100
+    seen, expected = set(), {}
+    for k, text in texts.items():
+        grams = [text[a : a + 50] for a in range(len(text) - 49)]
+        gone = {a + j for a, g in enumerate(grams) if g in seen for j in range(50)}
+        seen |= set(grams)
+        expected[k] = "".join(c for a, c in enumerate(text) if a not in gone)
+    assert {r["doc_id"]: r["kept_bytes"].decode() for r in repeats.remove_repeats(made).collect()} == expected
+
+
 def test_near_copies(spark, docs, empty):
     found = {r["doc_id"]: r for r in near_copies.near_copies(docs).where("doc_id IS NOT NULL").collect()}
     sets = {}
