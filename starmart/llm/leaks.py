@@ -16,8 +16,10 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from starmart.llm.batches import plain_words, with_computed
+from starmart.llm.near_copies import stored
 
 BLOCK = 16
 ITEMS_AT_ONCE = 20_000
@@ -42,22 +44,22 @@ def overlap(part: list[bytes], passage: list[bytes], size: int = 3) -> float:
 class Index:
     """An inverted index of benchmark items with BM25 impacts, scaled so that a copy of an item scores 1."""
 
-    def __init__(self, items: list[Row], k1: float = 1.2, b: float = 0.75):
-        parts = [(r["item_id"], _words(r["question"]), _words(r["answer"])) for r in items]
-        self.items = sorted((p for p in parts if p[1] or p[2]), key=lambda p: (len(p[1]) + len(p[2]), str(p)))
+    def __init__(self, items: list[Row], frequency: dict[bytes, int], totals: Row, k1: float = 1.2, b: float = 0.75):
+        """``frequency`` (items with a word) and ``totals`` are those of all items, so scores do not depend on the index."""
+        parts = [(r["item_id"], r["question"], r["answer"]) for r in items]
+        self.items = sorted(parts, key=lambda p: (len(p[1]) + len(p[2]), str(p)))
         counts = [Counter(q + a) for _, q, a in self.items]
         lengths = np.array([sum(c.values()) for c in counts])
-        frequency = Counter(w for c in counts for w in c)
-        self.terms = {w: k for k, w in enumerate(frequency)}  # the last row below stands for all other words
+        self.terms = {w: k for k, w in enumerate(dict.fromkeys(w for c in counts for w in c))}  # the last row below stands for all other words
         self.impacts = np.zeros((len(self.terms) + 1, -(-len(counts) // BLOCK) * BLOCK), np.float32)
         for k, c in enumerate(counts):
             terms = [self.terms[w] for w in c]
             n = np.array([frequency[w] for w in c])
             tf = np.array([*c.values()])
-            weights = np.log1p((len(counts) - n + 0.5) / (n + 0.5)) * tf * (k1 + 1) / (tf + k1 * (1 - b + b * lengths[k] / lengths.mean()))
+            weights = np.log1p((totals["n"] - n + 0.5) / (n + 0.5)) * tf * (k1 + 1) / (tf + k1 * (1 - b + b * lengths[k] / totals["mean"]))
             self.impacts[terms, k] = weights / weights.sum()
         self.most = self.impacts.reshape(len(self.impacts), -1, BLOCK).max(2)
-        self.passage = 2 * max(lengths, default=1)  # with half of it as step, some passage holds all of an item
+        self.passage = 2 * totals["longest"]  # with half of it as step, some passage holds all of an item
 
     def search(self, passages: np.ndarray, threshold: float) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
         """Passage, item and score of all pairs that reach the threshold. A row of ``passages`` has the passage's terms."""
@@ -74,6 +76,19 @@ class Index:
                 yield near[at], block * BLOCK + item, scores[at, item]
 
 
+def item_words(items: DataFrame) -> DataFrame:
+    """The distinct items that have words, with the words of question and answer."""
+
+    def split(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            parts = [[_words(t.as_py()) for t in batch[c]] for c in ("question", "answer")]
+            yield pa.RecordBatch.from_arrays([batch["item_id"], *(pa.array(p, pa.list_(pa.binary())) for p in parts)], names=batch.schema.names)
+
+    rows = items.select("item_id", "question", "answer").distinct()
+    schema = StructType([rows.schema["item_id"], *StructType.fromDDL("question array<binary>, answer array<binary>")])
+    return rows.mapInArrow(split, schema).where("size(question) + size(answer) > 0")
+
+
 def find_leaks(docs: DataFrame, items: DataFrame, threshold: float = 0.6, min_overlap: float = 0.5) -> DataFrame:
     """Every document and benchmark item of which a passage of the document holds the question and the answer.
 
@@ -83,13 +98,22 @@ def find_leaks(docs: DataFrame, items: DataFrame, threshold: float = 0.6, min_ov
     indexes of up to ``ITEMS_AT_ONCE``. Items without words and null or empty texts match nothing;
     repeated rows give repeated matches.
     """
+    items = stored(item_words(items), "item-words")
+    length = F.size("question") + F.size("answer")
+    totals = items.agg(F.count("*").alias("n"), F.mean(length).alias("mean"), F.max(length).alias("longest")).first()
+    if not totals["n"]:
+        return docs.limit(0).select("doc_id", F.inline(F.lit(None).cast(MATCHES.split(" ", 1)[1])))
+    words = items.select("item_id", F.explode(F.array_distinct(F.concat("question", "answer"))).alias("word"))
+    frequency = stored(words.groupBy("word").count(), "item-word-counts")
     ids = items.select("item_id").distinct().orderBy("item_id").toLocalIterator()
     cuts = [r["item_id"] for k, r in enumerate(ids) if k and k % ITEMS_AT_ONCE == 0]
     found = []
     for low, high in zip([None, *cuts], [*cuts, None], strict=True):
         block = items if low is None else items.where(F.col("item_id") >= low)
         block = block if high is None else block.where((F.col("item_id") < high) | (F.col("item_id").isNull() if low is None else F.lit(False)))
-        found.append(_find(docs, Index(block.select("item_id", "question", "answer").distinct().collect()), threshold, min_overlap))
+        own = block.select(F.explode(F.concat("question", "answer")).alias("word")).distinct()
+        counts = {bytes(r["word"]): r["count"] for r in frequency.join(own, "word").collect()}
+        found.append(_find(docs, Index(block.collect(), counts, totals), threshold, min_overlap))
     return reduce(DataFrame.unionAll, found)
 
 
@@ -129,6 +153,4 @@ def _find(docs: DataFrame, index: Index, threshold: float, min_overlap: float) -
                 group, size = [], 0
         return (out,)
 
-    if not index.items:
-        return with_computed(docs.limit(0), compute, MATCHES).select("doc_id", F.inline("matches"))
     return with_computed(docs, compute, MATCHES).select("doc_id", F.inline("matches"))

@@ -180,6 +180,15 @@ def test_items_in_several_indexes(spark, monkeypatch):
     assert sorted((r["doc_id"], r["item_id"]) for r in found.collect()) == [(k, k) for k in range(10)]
 
 
+def test_scores_do_not_depend_on_the_index(spark, monkeypatch):
+    items = [(k, prose(100 + k, 6 + 3 * k), prose(200 + k, 5)) for k in range(10)]
+    docs = spark.createDataFrame([(k, f"{prose(300 + k, 70)} {q[: len(q) * 3 // 4]} {a}") for k, q, a in items], "doc_id bigint, text string")
+    items = spark.createDataFrame(items, "item_id bigint, question string, answer string")
+    whole = sorted(map(tuple, leaks.find_leaks(docs, items).collect()))
+    monkeypatch.setattr(leaks, "ITEMS_AT_ONCE", 3)
+    assert whole and sorted(map(tuple, leaks.find_leaks(docs, items).collect())) == [pytest.approx(row) for row in whole]
+
+
 def test_quality_learns(spark, docs, empty):
     rows = [(k, prose(k, 60) if k % 2 else re.sub(" ", "&&& ", prose(k, 60))) for k in range(400)]
     made = spark.createDataFrame(rows, "doc_id bigint, text string")
