@@ -173,7 +173,7 @@ def test_leaks(spark, docs, empty):
 
 
 def test_items_in_several_indexes(spark, monkeypatch):
-    monkeypatch.setattr(leaks, "ITEMS_AT_ONCE", 3)
+    monkeypatch.setattr(leaks, "INDEX_BYTES", 4000)
     items = [(k, prose(100 + k, 12), prose(200 + k, 5)) for k in range(10)]
     docs = spark.createDataFrame([(k, f"{prose(300 + k, 70)} {q} {a}") for k, q, a in items], "doc_id bigint, text string")
     found = leaks.find_leaks(docs, spark.createDataFrame(items, "item_id bigint, question string, answer string"))
@@ -185,10 +185,20 @@ def test_scores_do_not_depend_on_the_index(spark, monkeypatch):
     docs = spark.createDataFrame([(k, f"{prose(300 + k, 70)} {q[: len(q) * 3 // 4]} {a}") for k, q, a in items], "doc_id bigint, text string")
     items = spark.createDataFrame(items, "item_id bigint, question string, answer string")
     whole = sorted(map(tuple, leaks.find_leaks(docs, items).collect()))
-    monkeypatch.setattr(leaks, "ITEMS_AT_ONCE", 3)
+    monkeypatch.setattr(leaks, "INDEX_BYTES", 4000)
     assert whole and sorted(map(tuple, leaks.find_leaks(docs, items).collect())) == [pytest.approx(row) for row in whole]
 
 
+def test_indexes_have_a_size_limit(spark, monkeypatch):
+    monkeypatch.setattr(leaks, "INDEX_BYTES", 20_000)
+    items = spark.createDataFrame([(k, prose(k, 5 + k % 90), "yes") for k in range(200)], "item_id bigint, question string, answer string")
+    words = leaks.item_words(items)
+    total = words.agg(F.sum("size")).first()[0]
+    placed = leaks.in_blocks(words, total).join(words.select("item_id", "size"), "item_id")
+    sizes = [r["size"] for r in placed.groupBy("block").agg(F.sum("size").alias("size")).collect()]
+    assert sum(sizes) == total and len(sizes) > 10 and max(sizes) < 20_000 + 100 * 80
+
+
 def test_quality_learns(spark, docs, empty):
     rows = [(k, prose(k, 60) if k % 2 else re.sub(" ", "&&& ", prose(k, 60))) for k in range(400)]
     made = spark.createDataFrame(rows, "doc_id bigint, text string")
