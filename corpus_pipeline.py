@@ -47,8 +47,7 @@ def cut_repeated_passages(spark: SparkSession, docs: DataFrame, tables_dir: str)
 
 
 def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    found = leaks.find_leaks(docs, queries.benchmark_items(spark, tables_dir))
-    return docs.join(found.select("doc_id").distinct(), "doc_id", "left_anti").select(docs.columns)
+    return leaks.without_leaks(_whole_rows(docs), queries.benchmark_items(spark, tables_dir), keep=("row",)).select("row.*")
 
 
 def encode_tokens(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:

@@ -139,24 +139,36 @@ def find_leaks(docs: DataFrame, items: DataFrame, threshold: float = 0.6, min_ov
     indexes of about ``INDEX_BYTES``. Items without words and null or empty texts match nothing;
     repeated rows give repeated matches.
     """
+    found = [_matches(docs, index, min_overlap).select("doc_id", F.inline("matches")) for index in indexes(items, threshold)]
+    none = F.inline(F.lit(None).cast(MATCHES.split(" ", 1)[1]))
+    return reduce(DataFrame.unionAll, found) if found else docs.limit(0).select("doc_id", none)
+
+
+def without_leaks(docs: DataFrame, items: DataFrame, keep: tuple[str, ...], threshold: float = 0.6, min_overlap: float = 0.5) -> DataFrame:
+    """The ``keep`` columns of all rows whose own text holds no item, whatever their id."""
+    for index in indexes(items, threshold):
+        docs = _matches(docs, index, min_overlap, (*keep, "text")).where("size(matches) = 0").drop("matches")
+    return docs.select(*keep)
+
+
+def indexes(items: DataFrame, threshold: float) -> Iterator[Index]:
+    """Indexes of all items that have words."""
     items = stored(item_words(items), "item-words")
     length = F.size("question") + F.size("answer")
     totals = items.agg(F.count("*").alias("n"), F.mean(length).alias("mean"), F.max(length).alias("longest"), F.sum("size").alias("size")).first()
     if not totals["n"]:
-        return docs.limit(0).select("doc_id", F.inline(F.lit(None).cast(MATCHES.split(" ", 1)[1])))
+        return
     words = items.select("item_id", F.explode(F.array_distinct(F.concat("question", "answer"))).alias("word"))
     frequency = stored(words.groupBy("word").count(), "item-word-counts")
     placed = stored(in_blocks(items, totals["size"]), "item-blocks")
-    found = []
     for (number,) in placed.select("block").distinct().orderBy("block").collect():
         block = placed.where(F.col("block") == number)
         own = block.select(F.explode(F.concat("question", "answer")).alias("word")).distinct()
         counts = {bytes(r["word"]): r["count"] for r in frequency.join(own, "word").collect()}
-        found.append(_find(docs, Index(block.collect(), counts, totals, threshold), min_overlap))
-    return reduce(DataFrame.unionAll, found)
+        yield Index(block.collect(), counts, totals, threshold)
 
 
-def _find(docs: DataFrame, index: Index, min_overlap: float) -> DataFrame:
+def _matches(docs: DataFrame, index: Index, min_overlap: float, keep: tuple[str, ...] = ("doc_id",)) -> DataFrame:
     shared = docs.sparkSession.sparkContext.broadcast(index)
 
     def matches(texts: list[list[bytes]]) -> list[list[tuple]]:
@@ -192,4 +204,4 @@ def _find(docs: DataFrame, index: Index, min_overlap: float) -> DataFrame:
                 group, size = [], 0
         return (out,)
 
-    return with_computed(docs, compute, MATCHES).select("doc_id", F.inline("matches"))
+    return with_computed(docs, compute, MATCHES, keep)

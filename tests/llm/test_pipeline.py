@@ -12,3 +12,11 @@ def test_pipeline_keeps_columns_and_reports_whole_tokens(spark, data_root):
         done = corpus_pipeline.run(spark, tables)
         assert 0 < done.count() < read_table(spark, tables, "documents").count()
         assert done.where("NOT round_trip").count() == 0
+
+
+def test_leaks_go_whatever_their_id(spark, data_root):
+    tables = f"{data_root}/sf0.001"
+    item = read_table(spark, tables, "benchmark").where("length(text) > 40").first()["text"]
+    docs = spark.createDataFrame([(None, item), (None, "nothing of the kind"), (1, item), (2, None)], "doc_id bigint, text string")
+    kept = corpus_pipeline.drop_benchmark_leaks(spark, docs, tables).collect()
+    assert sorted(map(str, map(tuple, kept))) == ["(2, None)", "(None, 'nothing of the kind')"]
