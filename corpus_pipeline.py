@@ -38,9 +38,8 @@ def keep_one_of_near_copies(spark: SparkSession, docs: DataFrame, tables_dir: st
 
 def cut_repeated_passages(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Documents of which nothing is left go. A character that a cut would halve goes whole."""
-    left = repeats.remove_repeats(_whole_rows(docs), keep=("row",))
-    text = F.replace(F.make_valid_utf8(F.col("kept_bytes").cast("string")), F.lit("�"), F.lit(""))
-    text = F.when(F.col("n_removed") > 0, text).otherwise(F.col("row.text"))
+    left = repeats.remove_repeats(_whole_rows(docs), keep=("row",), whole_characters=True)
+    text = F.when(F.col("n_removed") > 0, F.col("kept_bytes").cast("string")).otherwise(F.col("row.text"))
     left = left.withColumn("left", text).where("n_removed = 0 OR trim(left) != ''")
     changed = {"text": F.col("left"), "n_chars": F.length("left").cast("bigint")}
     return left.select(*(changed.get(c, F.col("row")[c]).alias(c) for c in docs.columns))

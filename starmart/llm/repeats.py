@@ -355,13 +355,14 @@ def repeated_in(parts: list[bytes], owners: np.ndarray, size: int) -> np.ndarray
     return out
 
 
-def remove_repeats(docs: DataFrame, size: int = 50, keep: tuple[str, ...] = ("doc_id",)) -> DataFrame:
+def remove_repeats(docs: DataFrame, size: int = 50, keep: tuple[str, ...] = ("doc_id",), whole_characters: bool = False) -> DataFrame:
     """Every text without the bytes that lie in a string of ``size`` bytes which also starts in an earlier document.
 
     Earlier means a smaller ``doc_id``. Strings never cross documents and are judged on the whole
     input. Adds ``n_bytes``, ``n_removed``, ``n_spans`` (removed runs) and ``kept_bytes``. Null and empty texts
     have no bytes; texts shorter than ``size`` and rows with a null id stay whole. Rows that repeat an
     id are one document: they lose nothing to each other, and all lose what either would.
+    With ``whole_characters`` a character that a cut would halve goes whole.
     """
     found = repeated_starts(docs.select("doc_id", "text"), size).groupBy("doc_id").agg(F.collect_list(F.struct("start", "n")).alias("found"))
 
@@ -377,6 +378,9 @@ def remove_repeats(docs: DataFrame, size: int = 50, keep: tuple[str, ...] = ("do
                 ends = np.minimum(at + n + size - 1, len(data))
                 edges = np.bincount(np.minimum(at, len(data)), minlength=len(data) + 1) - np.bincount(ends, minlength=len(data) + 1)
                 gone = np.cumsum(edges)[: len(data)] > 0
+                if whole_characters:
+                    leads = np.flatnonzero(np.frombuffer(data, np.uint8) & 0xC0 != 0x80)  # the first byte of each character
+                    gone = np.repeat(np.logical_or.reduceat(gone, leads), np.diff(np.append(leads, len(data))))
                 cut, spans = int(gone.sum()), int((gone[1:] & ~gone[:-1]).sum() + gone[:1].sum())
                 kept = np.frombuffer(data, np.uint8)[~gone].tobytes()
             else:

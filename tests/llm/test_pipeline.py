@@ -20,3 +20,11 @@ def test_leaks_go_whatever_their_id(spark, data_root):
     docs = spark.createDataFrame([(None, item), (None, "nothing of the kind"), (1, item), (2, None)], "doc_id bigint, text string")
     kept = corpus_pipeline.drop_benchmark_leaks(spark, docs, tables).collect()
     assert sorted(map(str, map(tuple, kept))) == ["(2, None)", "(None, 'nothing of the kind')"]
+
+
+def test_cuts_leave_other_characters_alone(spark, data_root):
+    passage = "".join(chr(0x4E00 + 7 * k) for k in range(40))
+    # Made up for the test: U+FFFD as in badly decoded pages, and characters that share their last bytes or first ones.
+    docs = spark.createDataFrame([(1, f"\u4e01{passage}\u4e02"), (2, f"a\ufffdb \u4f01{passage}\u4e03 c\ufffd")], "doc_id bigint, text string")
+    kept = {r["doc_id"]: r["text"] for r in corpus_pipeline.cut_repeated_passages(spark, docs, data_root).collect()}
+    assert kept[2] == "a\ufffdb  c\ufffd"
