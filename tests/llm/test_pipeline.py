@@ -8,7 +8,6 @@ def test_pipeline_keeps_columns_and_reports_whole_tokens(spark, data_root):
         for _, stage in corpus_pipeline.STAGES[:-1]:
             before, docs = docs, stage(spark, docs, tables)
             assert docs.columns == before.columns
-            break
         done = corpus_pipeline.run(spark, tables)
         assert 0 < done.count() < read_table(spark, tables, "documents").count()
         assert done.where("NOT round_trip").count() == 0
