@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from starmart.llm import bpe, chats, compression, leaks, licences, near_copies, quality, repeats, shards, token_files
+from starmart.llm import bpe, chats, compression, digest_index, leaks, licences, near_copies, quality, repeats, shards, token_files, vector_codes
 from starmart.session import scratch_path
 from starmart.sources.tables import read_table
 
@@ -100,3 +100,28 @@ def repeat_removal(spark: SparkSession, tables_dir: str) -> DataFrame:
     """What is left of every document without the 50-byte strings of earlier ones."""
     left = repeats.remove_repeats(read_table(spark, tables_dir, "documents").select("doc_id", "text"))
     return left.select("doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("kept_bytes", 256).alias("kept_sha256"))
+
+
+def exact_copies(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Which row of equal texts stays.
+
+    The table is loaded into a new index as two batches, the larger ids first: of equal texts the
+    one with the largest id is then the first to be indexed.
+    """
+    digests = near_copies.stored(digest_index.with_digest(read_table(spark, tables_dir, "documents")), "digests")
+    middle = digests.agg(F.coalesce(F.percentile_approx("doc_id", 0.5), F.lit(0))).first()[0]
+    path = scratch_path(spark, "digest-index")
+    newer = F.coalesce(F.col("doc_id") > middle, F.lit(False))
+    for batch in (newer, ~newer):
+        digest_index.add_batch(digests.where(batch), path)
+    sizes = digests.groupBy("digest").agg(F.count("*").alias("group_size"))
+    index = near_copies.stored(digest_index.read_index(spark, path).join(sizes, "digest"), "digest-groups")
+    found = digest_index.with_kept_ids(digests, index)
+    return found.select("doc_id", "keep_id", "group_size", "kept", F.lower(F.hex("digest")).alias("text_sha256"))
+
+
+def vector_compression(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The code of every embedding and what it loses, alone and summed by label."""
+    coded, codebooks = vector_codes.compress_vectors(read_table(spark, tables_dir, "embeddings"))
+    digest = F.lit(vector_codes.codebook_digest(codebooks)).alias("codebooks_sha256")
+    return vector_codes.with_label_error(coded).select("vec_id", F.lower(F.hex("codes")).alias("code"), "error", "label_error", digest)
