@@ -3,7 +3,9 @@
 MinHash signatures are joined through an inverted index. Each document is posted under its
 coordinate-value pairs. Two documents that agree on ``MATCHES`` of ``COORDINATES`` also agree on one
 of the ``COORDINATES - MATCHES + 1`` rarest of either, so only those are merged and frequent values are
-skipped. Documents that meet are compared on their signatures and then on their full shingle sets.
+skipped. The documents of a posting list are first compared with its first document, which settles
+most copies in one pass. What is left meets by signature, and only documents that agree on enough
+coordinates with one of another group send their texts, to be compared on their full shingle sets.
 """
 
 from __future__ import annotations
@@ -24,6 +26,7 @@ COORDINATES = 32
 #: A pair of similarity 0.8 agrees on fewer coordinates once in a million.
 MATCHES = 14
 BLOCK = 500
+SHARE = 5000  # documents compared with one hub in a task
 MULTIPLIERS = np.random.default_rng(1).integers(1, 2**63, (COORDINATES, 1), np.uint64) | np.uint64(1)
 _HASHES = WordHashes()
 
@@ -76,48 +79,134 @@ def meetings(members: DataFrame) -> DataFrame:
     return kept
 
 
-def links(meeting: DataFrame, docs: DataFrame, shingle_words: int, percent: int) -> DataFrame:
-    """Pairs of similar documents, enough of them to connect all that are linked.
+def links_to_hubs(meeting: DataFrame, members: DataFrame, docs: DataFrame, shingle_words: int, percent: int) -> DataFrame:
+    """Pairs of a document and the hub that agrees with it on most coordinates, if they are similar."""
+    hubs = members.select(F.col("doc_id").alias("hub"), F.col("signature").alias("theirs"), F.col("n_shingles").alias("n_theirs"))
+    pairs = meeting.where("doc_id != hub").join(members, "doc_id").join(hubs, "hub")
+    pairs = pairs.withColumn("matches", F.size(F.filter(F.zip_with("signature", "theirs", lambda a, b: a == b), lambda same: same)))
+    near = (F.col("matches") >= MATCHES) & (100 * F.least("n_shingles", "n_theirs") >= percent * F.greatest("n_shingles", "n_theirs"))
+    best = pairs.where(near).groupBy("doc_id").agg(F.max_by("hub", F.struct("matches", -F.col("hub"))).alias("hub"))
+    best = stored(best, "best-hubs")
+    # A hub with many documents goes to several tasks, each with a part of them.
+    shares = best.groupBy("hub").agg(F.ceil(F.count("*") / SHARE).cast("int").alias("shares"))
+    own = best.join(shares, "hub").select("hub", F.pmod(F.xxhash64("doc_id"), "shares").cast("int").alias("share"), "doc_id", F.lit(1).alias("place"))
+    first = shares.select("hub", F.explode(F.sequence(F.lit(0), F.col("shares") - 1)).alias("share"), F.col("hub").alias("doc_id"), F.lit(0).alias("place"))
+    placed = own.unionAll(first).join(docs.select("doc_id", "text"), "doc_id")
+    placed = placed.repartition("hub", "share").sortWithinPartitions("hub", "share", "place")
 
-    The members of a hub are compared in blocks: a task holds two blocks at most, however many
-    documents meet. Pairs that are connected already are skipped.
+    def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        hub, theirs = None, None
+        for batch in (b.slice(k, 100) for b in batches for k in range(0, len(b), 100)):
+            found = []
+            for row in batch.to_pylist():
+                own = shingle_set(row["text"], shingle_words)
+                if row["place"] == 0:
+                    hub, theirs = row["hub"], own
+                elif similar(own, theirs, percent):
+                    found.append((hub, row["doc_id"]))
+            if found:
+                yield pairs_batch(found)
+        release_memory()
+
+    return placed.mapInArrow(compare, "a bigint, b bigint")
+
+
+def links_between_groups(meeting: DataFrame, members: DataFrame, groups: DataFrame, docs: DataFrame, shingle_words: int, percent: int) -> DataFrame:
+    """Pairs of similar documents of different ``groups``, enough of them to connect all that are linked.
+
+    Documents of the hub's own group needn't meet each other, only those outside it. They meet in
+    blocks: a task holds two blocks at most, however many documents meet.
     """
-    sizes = meeting.groupBy("hub").agg(F.ceil(F.count("*") / BLOCK).cast("int").alias("blocks"), F.count("*").alias("n")).where("n > 1")
-    cells = meeting.join(sizes, "hub").withColumn("block", F.pmod(F.xxhash64("doc_id"), "blocks").cast("int"))
-    other = F.explode(F.sequence(F.lit(0), F.col("blocks") - 1))
-    cells = cells.select("doc_id", "hub", "block", other.alias("other"))
+    named = groups.withColumnRenamed("component_id", "own")
+    group = F.coalesce("own", "doc_id")
+    sketched = members.join(named, "doc_id", "left").select("doc_id", "n_shingles", "signature", group.alias("group"))
+    of_hub = groups.select(F.col("doc_id").alias("hub"), F.col("component_id").alias("of_hub"))
+    placed = meeting.join(sketched.select("doc_id", "group"), "doc_id").join(of_hub, "hub", "left")
+    placed = placed.select("hub", "doc_id", (F.col("group") != F.coalesce("of_hub", "hub")).alias("outside"), "group")
+    sizes = placed.groupBy("hub").agg(
+        F.ceil(F.count_if("outside") / BLOCK).cast("int").alias("outer"),
+        F.ceil(F.count_if(~F.col("outside")) / BLOCK).cast("int").alias("inner"),
+        F.min("group").alias("least"),
+        F.max("group").alias("most"),
+    ).where("least < most")
+    in_block = F.when(F.col("outside"), F.pmod(F.xxhash64("doc_id"), "outer")).otherwise(F.col("outer") + F.pmod(F.xxhash64("doc_id"), "inner"))
+    others = F.when(F.col("outside"), F.col("outer") + F.col("inner")).otherwise(F.col("outer"))  # the outer blocks come first
+    cells = placed.join(sizes, "hub").select("doc_id", "hub", in_block.cast("int").alias("block"), F.explode(F.sequence(F.lit(0), others - 1)).alias("other"))
     cells = cells.select("doc_id", "hub", F.least("block", "other").alias("low"), F.greatest("block", "other").alias("high"))
-    texts = cells.join(docs.select("doc_id", "text"), "doc_id")
     cell = ["hub", "low", "high"]
-    placed = texts.repartition(*cell).sortWithinPartitions(*cell, "doc_id")
+
+    def candidates(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for met in whole_cells(batches, cell):
+            if len(met) > 1:
+                signatures = met["signature"].combine_chunks().flatten().to_numpy().reshape(len(met), COORDINATES)
+                sizes, groups = met["n_shingles"].to_numpy(), met["group"].to_numpy()
+                wanted = np.zeros(len(met), bool)
+                for k in range(1, len(met)):
+                    _, near = may_be_similar(signatures, sizes, k, percent)
+                    near &= groups[:k] != groups[k]
+                    wanted[:k] |= near
+                    wanted[k] |= near.any()
+                if wanted.any():
+                    yield from met.filter(pa.array(wanted)).select([*cell, "doc_id", "group"]).to_batches()
 
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        rows = ((r["hub"], r["low"], r["high"], r["doc_id"], r["text"]) for b in batches for k in range(0, len(b), 100) for r in b.slice(k, 100).to_pylist())
-        for _, members in groupby(rows, key=lambda r: r[:3]):
-            members = {r[3]: shingle_set(r[4], shingle_words) for r in members}  # a repeated id counts once
-            found = linked_pairs([*members], [*members.values()], percent)
+        for met in whole_cells(batches, cell):
+            rows = {i: (shingle_set(t.as_py(), shingle_words), g) for i, t, g in zip(met["doc_id"].to_pylist(), met["text"], met["group"].to_pylist(), strict=True)}
+            sets, groups = zip(*rows.values(), strict=True)  # a repeated id counts once
+            found = linked_pairs([*rows], sets, np.array(groups), percent)
             if found:
-                yield pa.RecordBatch.from_arrays([pa.array(x, pa.int64()) for x in zip(*found, strict=True)], names=["a", "b"])
+                yield pairs_batch(found)
         release_memory()
 
-    return placed.mapInArrow(compare, "a bigint, b bigint")
+    met = cells.join(sketched, "doc_id").repartition(*cell).sortWithinPartitions(*cell)
+    met = stored(met.mapInArrow(candidates, "hub bigint, low int, high int, doc_id bigint, group bigint"), "candidates")
+    texts = met.join(docs.select("doc_id", "text"), "doc_id").repartition(*cell).sortWithinPartitions(*cell, "doc_id")
+    return texts.mapInArrow(compare, "a bigint, b bigint")
+
+
+def whole_cells(batches: Iterator[pa.RecordBatch], cell: list[str]) -> Iterator[pa.Table]:
+    """The rows of each cell, from rows sorted by cell."""
+    held, last = [], None
+    for batch in batches:
+        columns = [batch[c].to_numpy() for c in cell]
+        starts = np.flatnonzero(np.append(True, np.any([c[1:] != c[:-1] for c in columns], 0))[: len(batch)])
+        for first, end in zip(starts, [*starts[1:], len(batch)], strict=True):
+            own = tuple(c[first] for c in columns)
+            if own != last and held:
+                yield pa.Table.from_batches(held)
+                held = []
+            held.append(batch.slice(first, end - first))
+            last = own
+    if held:
+        yield pa.Table.from_batches(held)
+
+
+def pairs_batch(pairs: list[tuple[int, int]]) -> pa.RecordBatch:
+    return pa.RecordBatch.from_arrays([pa.array(x, pa.int64()) for x in zip(*pairs, strict=True)], names=["a", "b"])
+
+
+def similar(a: np.ndarray, b: np.ndarray, percent: int) -> bool:
+    """Whether two shingle sets have ``percent`` or more of their union in common."""
+    both = len(np.intersect1d(a, b, assume_unique=True))
+    return 100 * both >= percent * (len(a) + len(b) - both)
+
+
+def may_be_similar(signatures: np.ndarray, sizes: np.ndarray, k: int, percent: int) -> tuple[np.ndarray, np.ndarray]:
+    """On how many coordinates each document before ``k`` agrees with it, and whether that and their sizes suffice."""
+    agree = (signatures[:k] == signatures[k]).sum(1)
+    return agree, (agree >= MATCHES) & (100 * np.minimum(sizes[:k], sizes[k]) >= percent * np.maximum(sizes[:k], sizes[k]))
 
 
-def linked_pairs(ids: list[int], sets: list[np.ndarray], percent: int) -> list[tuple[int, int]]:
-    """A spanning forest of the pairs with 100 * intersection >= percent * union."""
+def linked_pairs(ids: list[int], sets: list[np.ndarray], group: np.ndarray, percent: int) -> list[tuple[int, int]]:
+    """Similar pairs that connect all documents which links between them connect, beyond the ``group`` of each."""
     signatures = np.array([signature(s) for s in sets])
-    group = np.arange(len(ids))
     sizes = np.fromiter(map(len, sets), np.int64, len(sets))
     found = []
     for k in range(1, len(ids)):
-        agree = (signatures[:k] == signatures[k]).sum(1)
-        near = (agree >= MATCHES) & (100 * np.minimum(sizes[:k], sizes[k]) >= percent * np.maximum(sizes[:k], sizes[k]))
+        agree, near = may_be_similar(signatures, sizes, k, percent)
         candidates = np.flatnonzero(near)
         for j in candidates[np.argsort(-agree[candidates], kind="stable")]:
-            if group[j] == group[k]:
-                continue
-            both = len(np.intersect1d(sets[j], sets[k], assume_unique=True))
-            if 100 * both >= percent * (sizes[j] + sizes[k] - both):
+            if group[j] != group[k] and similar(sets[j], sets[k], percent):
                 group[group == group[k]] = group[j]
                 found.append((ids[j], ids[k]))
     return found
@@ -158,8 +247,12 @@ def near_copies(docs: DataFrame, shingle_words: int = 5, percent: int = 80) -> D
     # Equal sets are one class; only its smallest id is compared with others.
     classes = stored(able.groupBy("digest").agg(F.min("doc_id").alias("first")), "classes")
     members = able.join(classes, (able["digest"] == classes["digest"]) & (able["doc_id"] == classes["first"]), "leftsemi")
-    groups = components(links(stored(meetings(members), "meetings"), docs, shingle_words, percent))
+    members = members.select("doc_id", "n_shingles", "signature").dropDuplicates(["doc_id"])
+    meeting = stored(meetings(members), "meetings")
+    settled = stored(links_to_hubs(meeting, members, docs, shingle_words, percent), "links")
+    more = links_between_groups(meeting, members, components(settled), docs, shingle_words, percent)
+    groups = components(settled.unionAll(more))
     named = classes.join(groups, classes["first"] == groups["doc_id"], "left").select("digest", F.coalesce("component_id", "first").alias("component_id"))
-    own = F.coalesce("component_id", "doc_id")
+    own = F.when(F.col("doc_id").isNotNull(), F.coalesce("component_id", "doc_id"))
     found = sketched.join(named, "digest", "left").select("doc_id", "n_shingles", own.alias("component_id"))
     return found.withColumn("kept", F.col("doc_id").eqNullSafe(F.col("component_id")))

@@ -4,8 +4,8 @@ Every string of ``size`` bytes has an anchor: the smallest hash among the shorte
 strings have equal anchors, so only text around anchors that two documents share can repeat. That
 text is cut into short reads, one for each run of strings with the same anchor; reads meet by
 anchor, and the suffix order of each collection tells which strings stand in an earlier document.
-Reads of an anchor that stands all over the input would not fit one task: their strings travel one
-by one, and each string meets only its equals.
+Reads of an anchor that stands all over the input would not fit one task: each of them meets only its
+equals, and then the strings of the first copies do the same.
 """
 
 from __future__ import annotations
@@ -29,10 +29,9 @@ RUN = 48  # strings in a read, at most
 READS_AT_ONCE = 40_000
 ANCHORS_AT_ONCE = 1 << 16
 NEIGHBOURS = 256  # documents that share the rows in which their anchors travel
-COMMON_FROM = 64  # groups of documents with an anchor, from which on its strings travel one by one
+COMMON_FROM = 64  # groups of documents with an anchor, from which on its reads meet only their equals
 COMMON = np.iinfo(np.int64).min  # the hub of such anchors
-SHARES = 256  # tasks that fold the copies of one string before the rest of them meets
-PARTS = "key bigint, doc_id bigint, start bigint, n bigint, part binary, string bigint"
+PARTS = "key bigint, doc_id bigint, start bigint, n bigint, part binary, whole boolean"
 FACTOR = 0x9E3779B97F4A7C15
 
 
@@ -114,7 +113,8 @@ def shared_anchors(docs: DataFrame, size: int) -> DataFrame:
             anchors, owners, new = anchors[fresh], owners[fresh], new[fresh]
             # The first document here speaks for each anchor (0; 1 if others here have it too). The others (2) only ask for its hub.
             kind = np.where(new, (~np.append(new[1:], True)[: len(new)]).astype(np.int64), 2)
-            key = ((anchors >> np.uint64(32)).astype(np.int64) * buckets >> 32) * 3 + kind
+            # Anchors are minima of hashes and mostly small, so they are mixed again before the buckets are cut.
+            key = ((mixed(anchors) >> np.uint64(32)).astype(np.int64) * buckets >> 32) * 3 + kind
             order = np.argsort(key, kind="stable")
             cuts = np.flatnonzero(changes(key[order]))
             parts = [(int(key[order[a]]) // 3, int(key[order[a]]) % 3, packed(anchors[order[a:b]]), packed(owners[order[a:b]])) for a, b in zip(cuts, [*cuts[1:], len(key)], strict=True)]
@@ -195,11 +195,6 @@ def groups(batches: Iterable[pa.RecordBatch]) -> Iterator[tuple[np.ndarray, list
             release_memory()
 
 
-def strings_at(texts: list[bytes], text: np.ndarray, start: np.ndarray, size: int) -> pa.DictionaryArray:
-    """The string of ``size`` bytes at each place."""
-    return pa.array([texts[t][a : a + size] for t, a in zip(text.tolist(), start.tolist(), strict=True)], pa.binary()).dictionary_encode()
-
-
 def after_earlier(codes: np.ndarray, owners: np.ndarray) -> np.ndarray:
     """Whether an earlier owner has the same code."""
     least = np.full(codes.max(initial=-1) + 1, np.iinfo(np.int64).max)
@@ -210,8 +205,8 @@ def after_earlier(codes: np.ndarray, owners: np.ndarray) -> np.ndarray:
 def parts_to_compare(docs: DataFrame, size: int) -> DataFrame:
     """Parts of texts around shared anchors, to be compared with those of the same ``key``.
 
-    A null ``part`` is known to repeat. Parts with a ``string`` are copies of one common string: those
-    that no earlier document of their key has must then be compared by ``string``.
+    A null ``part`` is known to repeat. Parts with ``whole`` stand around a common anchor and are compared
+    as wholes: of equal ones, only those of the first document can hold a string that is new.
     """
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -229,27 +224,15 @@ def parts_to_compare(docs: DataFrame, size: int) -> DataFrame:
             # A read that an earlier document here has too is decided, and only passes through.
             decided = after_earlier(reads.dictionary_encode().indices.to_numpy(), ids[text])
             common = ~decided & (hubs == COMMON)
-            times = np.where(common, n, 1)
-            start = spread(start, times)
-            n = np.repeat(np.where(common, 1, n), times)
-            text, hubs, decided, common = (np.repeat(x, times) for x in (text, hubs, decided, common))
-            string = np.zeros(len(text), np.int64)
-            if common.any():
-                strings = strings_at(texts, text[common], start[common], size)
-                codes = strings.indices.to_numpy()
-                string[common] = np.fromiter(map(xxhash.xxh3_64_intdigest, strings.dictionary.to_pylist()), np.uint64).view(np.int64)[codes]
-                decided[common] = after_earlier(codes, ids[text[common]])
-                common &= ~decided
-                share = mixed(ids[text[common]].view(np.uint64)) % np.uint64(SHARES)
-                hubs[common] = mixed(string[common].view(np.uint64) + share).view(np.int64)
+            digests = map(xxhash.xxh3_64_intdigest, reads.filter(pa.array(common)).to_pylist())
+            hubs[common] = np.fromiter(digests, np.uint64, common.sum()).view(np.int64)
             key = np.where(decided, ids[text], hubs)
             first = np.flatnonzero(changes(text) | changes(decided) | common | changes(key) | np.append(True, start[1:] != start[:-1] + n[:-1])[: len(text)])
             if len(first):
                 n = np.add.reduceat(n, first)
                 text, start, decided = text[first], start[first], decided[first]
                 parts = [None if d else texts[t][a : a + k + size - 1] for d, t, a, k in zip(decided.tolist(), text.tolist(), start.tolist(), n.tolist(), strict=True)]
-                string = pa.array(string[first], mask=~common[first])
-                yield record_batch(["key", "doc_id", "start", "n", "part", "string"], key[first], ids[text], start, n, pa.array(parts, pa.binary()), string)
+                yield record_batch(["key", "doc_id", "start", "n", "part", "whole"], key[first], ids[text], start, n, pa.array(parts, pa.binary()), common[first])
 
     # An outer join, like the one in remove_repeats: Spark then shuffles the texts once for both.
     shared = shared_anchors(docs, size).withColumnRenamed("doc_id", "owner")
@@ -262,11 +245,11 @@ def repeated_starts(docs: DataFrame, size: int) -> DataFrame:
 
     def decide(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for table in whole_keys(batches):
-            whole = table["string"].is_valid()
             yield from table.filter(table["part"].is_null()).to_batches()
-            if pc.any(whole).as_py():
-                yield first_copies(table.filter(whole))
-            rest = table.filter(pc.and_(table["part"].is_valid(), pc.invert(whole)))
+            wholes = table.filter(pc.and_(table["part"].is_valid(), table["whole"]))
+            for k in range(0, len(wholes), 5000):
+                yield strings_of(wholes.slice(k, 5000))
+            rest = table.filter(pc.and_(table["part"].is_valid(), pc.invert(table["whole"])))
             if len(rest):
                 owners, start, n = (rest[c].to_numpy() for c in ("doc_id", "start", "n"))
                 found = repeated_in(rest["part"].to_pylist(), owners, size)
@@ -277,26 +260,39 @@ def repeated_starts(docs: DataFrame, size: int) -> DataFrame:
                 runs = np.diff(np.append(first, len(found)))[found[first]]
                 first = first[found[first]]
                 part = np.searchsorted(edge, first, side="right") - 1
-                none = pa.nulls(len(part), pa.binary()), pa.nulls(len(part), pa.int64())
+                none = pa.nulls(len(part), pa.binary()), np.zeros(len(part), bool)
                 yield record_batch(table.column_names, owners[part], owners[part], start[part] + first - edge[part], runs, *none)
             release_memory()
 
-    def first_copies(strings: pa.Table) -> pa.RecordBatch:
-        """Whole strings need no order: those of an earlier document are repeated, the others go on."""
-        parts, owners, string = strings["part"].combine_chunks(), strings["doc_id"].to_numpy(), strings["string"].to_numpy()
-        found = after_earlier(parts.dictionary_encode().indices.to_numpy(), owners)
-        left = pc.if_else(pa.array(found), pa.scalar(None, pa.binary()), parts)
-        rest = pa.array(string, mask=found)
-        return record_batch(strings.column_names, np.where(found, owners, string), owners, strings["start"].to_numpy(), strings["n"].to_numpy(), left, rest)
+    def strings_of(wholes: pa.Table) -> pa.RecordBatch:
+        """The strings of the first copies, each with its own key."""
+        columns = (wholes[c].to_pylist() for c in ("doc_id", "start", "n", "part"))
+        owners, start, strings = zip(*((owner, start + k, part[k : k + size]) for owner, start, n, part in zip(*columns, strict=True) for k in range(n)), strict=True)
+        key = np.fromiter(map(xxhash.xxh3_64_intdigest, strings), np.uint64, len(strings)).view(np.int64)
+        return record_batch(wholes.schema.names, key, owners, start, np.ones(len(key), np.int64), pa.array(strings, pa.binary()), np.ones(len(key), bool))
 
     parts = parts_to_compare(docs, size)
-    for _ in range(2):  # common strings meet in shares first, then what is left of them
+    for _ in range(2):  # reads of common anchors meet first, then the strings of those that are left
         parts = parts.repartition("key").sortWithinPartitions("key").mapInArrow(decide, PARTS)
     return parts.where("part IS NULL").select("doc_id", "start", "n")
 
 
+def without_copies(table: pa.Table) -> pa.Table:
+    """Parts that are compared as wholes lose their text, and so are known to repeat, if an earlier document has the same."""
+    whole = pc.and_(table["whole"], table["part"].is_valid()).to_numpy()
+    if not whole.any():
+        return table
+    parts = table["part"].combine_chunks()
+    found = np.zeros(len(table), bool)
+    found[whole] = after_earlier(parts.filter(pa.array(whole)).dictionary_encode().indices.to_numpy(), table["doc_id"].to_numpy()[whole])
+    return table.set_column(table.schema.get_field_index("part"), "part", pc.if_else(pa.array(found), pa.scalar(None, pa.binary()), parts))
+
+
 def whole_keys(batches: Iterable[pa.RecordBatch], some_bytes: int = 4 << 20) -> Iterator[pa.Table]:
-    """Rows sorted by ``key`` in tables of ``some_bytes`` or more, the rows of a key never apart."""
+    """Rows sorted by ``key`` in tables of ``some_bytes`` or more, the rows of a key never apart.
+
+    Copies of one part can be without number, so those known to repeat leave early.
+    """
     held, size = [], 0
     for whole in batches:
         for first in range(0, len(whole), 500):
@@ -304,14 +300,19 @@ def whole_keys(batches: Iterable[pa.RecordBatch], some_bytes: int = 4 << 20) ->
             held.append(batch)
             size += batch.get_total_buffer_size() * len(batch) // len(whole)
             if size >= some_bytes:
-                table = pa.Table.from_batches(held)
+                table = without_copies(pa.Table.from_batches(held))
                 keys = table["key"].to_numpy()
                 end = int(np.searchsorted(keys, keys[-1]))
                 if end:
                     yield table.slice(0, end)
-                    held, size = table.slice(end).to_batches(), 0
+                last = table.slice(end)
+                repeated = last["part"].is_null()
+                if pc.any(repeated).as_py():
+                    yield last.filter(repeated)
+                    last = last.filter(pc.invert(repeated))
+                held, size = last.to_batches(), 0
     if held:
-        yield pa.Table.from_batches(held)
+        yield without_copies(pa.Table.from_batches(held))
 
 
 def repeated_in(parts: list[bytes], owners: np.ndarray, size: int) -> np.ndarray:
@@ -388,6 +389,6 @@ def remove_repeats(docs: DataFrame, size: int = 50, keep: tuple[str, ...] = ("do
             out.append((len(data), cut, spans, kept))
         return [*zip(*out, strict=True)] or [[]] * 4
 
-    joined = docs.join(found.withColumnRenamed("doc_id", "found_id"), F.col("doc_id") == F.col("found_id"), "left")
-    joined = joined.select(*keep, F.struct("text", "found").alias("text_found"))
-    return with_computed(joined, compute, "n_bytes bigint, n_removed bigint, n_spans bigint, kept_bytes binary", keep, text="text_found")
+    joined = docs.alias("docs").join(found.alias("repeats"), F.col("docs.doc_id") == F.col("repeats.doc_id"), "left")
+    joined = joined.select(*(F.col(f"docs.`{c}`") for c in keep), F.struct("docs.text", "repeats.found").alias("text with its repeats"))
+    return with_computed(joined, compute, "n_bytes bigint, n_removed bigint, n_spans bigint, kept_bytes binary", keep, text="text with its repeats")

@@ -54,10 +54,10 @@ def signatures(words: DataFrame) -> DataFrame:
 def near_words(words: DataFrame) -> DataFrame:
     """All ordered pairs ``word``, ``near`` at one inserted, deleted or replaced letter, with their counts."""
     signed = signatures(words)
-    other = signed.select("signature", F.col("word").alias("near"), F.col("n").alias("near_n"))
-    one_edit = F.levenshtein("word", "near", 1) == 1  # stops early for words further apart
-    pairs = signed.join(other, "signature").where((F.col("word") < F.col("near")) & one_edit)
-    pairs = pairs.select("word", "n", "near", "near_n").distinct()
+    a, b = signed.alias("a"), signed.alias("b")  # two uses of one plan: Spark shuffles it once
+    one_edit = F.levenshtein("a.word", "b.word", 1) == 1  # stops early for words further apart
+    pairs = a.join(b, (F.col("a.signature") == F.col("b.signature")) & (F.col("a.word") < F.col("b.word")) & one_edit)
+    pairs = pairs.select("a.word", "a.n", F.col("b.word").alias("near"), F.col("b.n").alias("near_n")).distinct()
     both = F.inline(F.array(F.struct("word", "n", "near", "near_n"), F.struct(F.col("near").alias("word"), F.col("near_n").alias("n"), F.col("word").alias("near"), F.col("n").alias("near_n"))))
     return pairs.select(both)
 

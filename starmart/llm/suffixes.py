@@ -12,7 +12,7 @@ from tempfile import TemporaryFile
 import numpy as np
 
 #: A suffix: the symbol before it in its read, where it starts, and its read.
-ENTRY = np.dtype([("symbol", "u1"), ("start", "u1"), ("read", "<u4")])
+ENTRY = np.dtype([("symbol", "u1"), ("start", "<u4"), ("read", "<u4")])
 NONE = 0xFF  # before a whole read; never a byte of UTF-8
 BLOCK = 1 << 16
 
@@ -66,7 +66,7 @@ def sorted_suffixes(reads: np.ndarray, lengths: np.ndarray):
     while len(entries):
         _, places = _places(file, n, positions)
         places += m  # the empty suffixes come first
-        starts = entries["start"] - np.uint8(1)
+        starts = entries["start"] - np.uint32(1)
         order = np.argsort(places)
         entries, positions, starts = entries[order].copy(), places[order], starts[order]
         entries["start"] = starts

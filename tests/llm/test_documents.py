@@ -7,6 +7,7 @@ import re
 import zlib
 from collections import Counter
 
+import pyarrow as pa
 import pytest
 import tiktoken
 from pyspark.sql import functions as F
@@ -82,27 +83,33 @@ def test_token_files(spark, docs, empty, reference, workdir):
     assert token_files.read_token_files(spark, f"{workdir}/none").count() == 0
 
 
-def test_repeated_strings_are_removed(spark, docs, empty):
+@pytest.mark.parametrize("size", [50, 300])
+def test_repeated_strings_are_removed(docs, empty, size):
     unique = docs.where("doc_id IS NOT NULL").dropDuplicates(["doc_id"])
     seen, expected = set(), {}
     for i, text in sorted(rows_of(unique)):
         data = text.encode()
-        grams = [data[k : k + 50] for k in range(len(data) - 49)]
-        gone = {k + j for k, g in enumerate(grams) if g in seen for j in range(50)}
+        grams = [data[k : k + size] for k in range(len(data) - size + 1)]
+        gone = {k + j for k, g in enumerate(grams) if g in seen for j in range(size)}
         seen |= set(grams)
         expected[i] = bytes(b for k, b in enumerate(data) if k not in gone), len([k for k in gone if k - 1 not in gone])
-    found = {r["doc_id"]: (bytes(r["kept_bytes"]), r["n_spans"]) for r in repeats.remove_repeats(unique).collect()}
+    found = {r["doc_id"]: (bytes(r["kept_bytes"]), r["n_spans"]) for r in repeats.remove_repeats(unique, size).collect()}
     assert found == expected
     assert repeats.remove_repeats(docs).count() == docs.count()
+    assert repeats.remove_repeats(docs.withColumn("found", F.lit(1)), keep=("doc_id", "found", "score")).count() == docs.count()
     assert repeats.remove_repeats(empty).count() == 0
 
 
-def test_copies_of_a_common_passage_do_not_all_meet(spark):
+def test_copies_of_a_common_passage_leave_early(spark, monkeypatch):
+    monkeypatch.setattr(repeats, "COMMON_FROM", 4)
     passage = prose(8, 40)
     texts = {k: f"{prose(1000 + k, 8)}{k % 2} {passage} {k % 2}{prose(2000 + k, 8)}" for k in range(300)}
     made = spark.createDataFrame([*texts.items()], "doc_id bigint, text string").repartition(100)
-    parts = repeats.parts_to_compare(made, 50).where("part IS NOT NULL")
-    assert parts.groupBy("key").agg(F.countDistinct("doc_id").alias("n")).agg(F.max("n")).first()[0] < 100
+    assert repeats.parts_to_compare(made, 50).where("whole AND part IS NOT NULL").count() > 1000
+    rows = [{"key": k // 3000, "doc_id": k % 3000, "start": 0, "n": 1, "part": b"the same", "whole": True} for k in range(6000)]
+    tables = [*repeats.whole_keys(pa.Table.from_pylist(rows).to_batches(), some_bytes=20_000)]
+    assert sum(map(len, tables)) == 6000 and max(map(len, tables)) < 1500
+    assert [r["doc_id"] for t in tables for r in t.to_pylist() if r["part"]] == [0, 0]
     seen, expected = set(), {}
     for k, text in texts.items():
         grams = [text[a : a + 50] for a in range(len(text) - 49)]
@@ -125,6 +132,27 @@ def test_near_copies(spark, docs, empty):
     assert near_copies.near_copies(empty).count() == 0
 
 
+def test_near_copies_around_the_threshold(spark, monkeypatch, words=4, percent=80):
+    """Copies of a few texts with more and more words changed, so that links are missing within groups; blocks of three."""
+    monkeypatch.setattr(near_copies, "BLOCK", 3)
+    monkeypatch.setattr(near_copies, "SHARE", 4)
+    pick, texts = random.Random(3), {}
+    for base in range(6):
+        text = prose(50 + base, 150).split()
+        for copy in range(12):
+            own = [*text]
+            for place in pick.sample(range(150), copy):
+                own[place] = f"other{pick.randrange(10**6)}"
+            texts[pick.randrange(10**9)] = " ".join(own)
+    sets = {i: {tuple(t.split()[k : k + words]) for k in range(151 - words)} for i, t in texts.items()}
+    expected = {i: i for i in sets}
+    for _ in range(12):
+        expected = {i: min(expected[j] for j in sets if 100 * len(sets[i] & sets[j]) >= percent * len(sets[i] | sets[j])) for i in sets}
+    found = near_copies.near_copies(spark.createDataFrame([*texts.items()], "doc_id bigint, text string"), words, percent).collect()
+    assert {r["doc_id"]: r["component_id"] for r in found} == expected
+    assert 6 < len(set(expected.values())) < 60
+
+
 def test_components_of_a_chain_and_a_star(spark):
     chain = [(k, k + 1) for k in range(100, 160)] + [(5, k) for k in range(6, 40)] + [(3, 39), (7, 7)]
     found = {r["doc_id"]: r["component_id"] for r in near_copies.components(spark.createDataFrame(chain, "a bigint, b bigint")).collect()}
