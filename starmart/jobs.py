@@ -17,9 +17,10 @@ from pyspark.sql import functions as F
 
 from starmart.operators import cleaning
 from starmart.plans import ingest as ingest_plan
-from starmart.plans import market, quality
+from starmart.plans import communes, increments, market, neighbourhood, price_models, quality
 from starmart.plans import warehouse as wh_plan
-from starmart.session import scratch_path
+from starmart.operators.keys import assign_dense_key
+from starmart.session import scratch_path, stored_once
 from starmart.sources.extracts import parse_source, type_source
 from starmart.sources.landing import files_missing_columns
 from starmart.sources.tables import read_dept_regions, read_extract_files, read_mutation_lines
@@ -384,3 +385,70 @@ def sales_by_postcode(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def house_flat_price_gap(spark: SparkSession, tables_dir: str) -> DataFrame:
     return market.house_flat_price_gap(_warehouse(spark, tables_dir))
+
+
+def sales_cube(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return market.sales_cube(_warehouse(spark, tables_dir))
+
+
+def dimension_roundtrip(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per dimension: its stored files and their compression, and rows that differ from the built ones."""
+    return wh_plan.dimension_roundtrip(_warehouse(spark, tables_dir), scratch_path(spark, "dimensions"))
+
+
+def warehouse_incremental_load(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Store the warehouse of extracts landed before 2024, load the later ones into it; the stored fact afterwards."""
+    return increments.incremental_load(
+        spark, read_extract_files(spark, tables_dir), read_mutation_lines(spark, tables_dir), scratch_path(spark, "raw"), scratch_path(spark, "warehouse")
+    )
+
+
+def warehouse_edition_update(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Store the warehouse of first deliveries, bring it to the newest ones; the stored fact afterwards."""
+    return increments.edition_update(
+        spark, read_extract_files(spark, tables_dir), read_mutation_lines(spark, tables_dir), scratch_path(spark, "raw"), scratch_path(spark, "warehouse")
+    )
+
+
+# Places, prices and names.
+
+
+def _cleaned_once(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Cleaned rows as a stored copy, for questions that read them several times."""
+    return stored_once(clean_transactions(spark, tables_dir), "cleaned")[0]
+
+
+def comparable_sales(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per house and flat sale: similar sales nearby in the year before, and their median price per m²."""
+    return neighbourhood.comparable_sales(_cleaned_once(spark, tables_dir), read_mutation_lines(spark, tables_dir))
+
+
+def price_map_tiles(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Sales and median price per m² per tile of a web map, zoom levels 6 to 14."""
+    return neighbourhood.price_map_tiles(clean_transactions(spark, tables_dir), read_mutation_lines(spark, tables_dir))
+
+
+def quality_adjusted_price_index(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Yearly price index of houses and of flats, 2023 = 100."""
+    return price_models.quality_adjusted_price_index(clean_transactions(spark, tables_dir))
+
+
+def price_estimates(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Estimated and real price per m² of the houses and flats sold in 2024."""
+    return price_models.price_estimates(_cleaned_once(spark, tables_dir))
+
+
+def commune_name_matches(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Pairs of commune names at most two characters apart."""
+    return communes.commune_name_matches(read_mutation_lines(spark, tables_dir))
+
+
+def location_history(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every name a commune has had, when it was valid, and the sales keyed to it."""
+    cleaned = _cleaned_once(spark, tables_dir)
+    path = scratch_path(spark, "location-history")
+    versions, _ = assign_dense_key(communes.name_versions(cleaned), ("code_commune", "valid_from"), "version_sk")
+    wh_plan.write_dimension(versions, path)
+    stored = spark.read.schema(versions.schema).parquet(path)
+    sales = communes.key_to_versions(cleaned, stored).groupBy("version_sk").agg(F.count(F.lit(1)).alias("sales"))
+    return stored.join(sales, "version_sk").select("code_commune", "nom_commune", "valid_from", "valid_to", "sales")

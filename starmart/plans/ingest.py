@@ -181,7 +181,7 @@ def split_by_landing(spark: SparkSession, manifest: DataFrame, raw_path: str, cu
     return halves[0], halves[1]
 
 
-def _store_earlier_extracts(
+def store_earlier_extracts(
     spark: SparkSession, manifest: DataFrame, lines: DataFrame, raw_path: str, root: str, cutoff: dt.datetime
 ) -> DataFrame:
     """Ingest everything, store the warehouse of the extracts landed before ``cutoff``; returns the later lines."""
@@ -203,7 +203,7 @@ def fact_partition_refresh(
 ) -> DataFrame:
     """Build and store the warehouse from extracts landed before ``cutoff``, then refresh only the
     fact partitions touched by the extracts landed since; returns the stored fact afterwards."""
-    new = _store_earlier_extracts(spark, manifest, lines, raw_path, root, cutoff)
+    new = store_earlier_extracts(spark, manifest, lines, raw_path, root, cutoff)
     refresh_fact_partitions(spark, new, root)
     return read_stored_fact(spark, root)
 
@@ -218,7 +218,7 @@ def fact_partition_refresh_changes(
 ) -> DataFrame:
     """Run :func:`fact_partition_refresh` and report, per stored fact partition, its rows before and
     after and whether it was replaced. A replaced partition holds new facts only, so it can shrink."""
-    new = _store_earlier_extracts(spark, manifest, lines, raw_path, root, cutoff)
+    new = store_earlier_extracts(spark, manifest, lines, raw_path, root, cutoff)
     one, none = F.lit(1), F.lit(0)
     before = read_stored_fact(spark, root).groupBy(*FACT_PARTITION_COLUMNS).agg(F.count(one).alias("rows_before")).checkpoint(eager=True)
     touched = refresh_fact_partitions(spark, new, root)

@@ -13,10 +13,10 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from starmart.functions.pricing import rounded_mean
-from starmart.operators.keys import lookup
+from starmart.operators.keys import bounded_broadcast, lookup
 from starmart.operators.quantiles import exact_median, exact_percentiles
 from starmart.operators.ranking import top_k, top_k_per_group
-from starmart.plans.warehouse import Warehouse
+from starmart.plans.warehouse import Warehouse, location_members, with_region
 from starmart.schemas import RESIDENTIAL_TYPES
 
 # Plausible band of price per m² used to ignore outliers.
@@ -366,3 +366,23 @@ def house_flat_price_gap(wh: Warehouse) -> DataFrame:
         F.coalesce(F.max(F.when(F.col("type_local") == "Appartement", F.col("sales"))), F.lit(0)).cast("long").alias("flat_sales"),
     )
     return wide.withColumn("flat_to_house", F.col("flat_median_eur_m2") / F.col("house_median_eur_m2"))
+
+
+def sales_cube(wh: Warehouse) -> DataFrame:
+    """Sales, mutations, value and median price per m² by region, type and year, with every subtotal.
+
+    ``all_regions``, ``all_types`` and ``all_years`` tell a subtotal from a missing value. The median is
+    taken over plausible prices, of which there are at most 50,000 different ones.
+    """
+    key = ["code_commune", "code_postal"]
+    members, rows = bounded_broadcast(with_region(location_members(wh.cleaned)).select(*key, "region"))
+    facts = lookup(wh.cleaned, members, key, rows).withColumn("priced", F.when(F.col("prix_m2").between(PLAUSIBLE_LOW, PLAUSIBLE_HIGH), F.col("prix_m2")))
+    by = {"region": "all_regions", "type_local": "all_types", "year": "all_years"}
+    cube = facts.cube(*by).agg(
+        *[(F.grouping(c) == 1).alias(name) for c, name in by.items()],
+        F.count(F.lit(1)).alias("sales"),
+        F.countDistinct("id_mutation").alias("mutations"),
+        F.sum("valeur_fonciere").alias("total_eur"),
+        F.median("priced").alias("median_eur_m2"),
+    )
+    return cube.where("sales > 0")  # without any sale Spark still makes a grand total

@@ -2,6 +2,10 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
+import pyarrow as pa
+import pyarrow.parquet as pq
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.utils import AnalysisException
@@ -175,11 +179,15 @@ def build_dim_location(cleaned: DataFrame, regions: DataFrame | None = None) ->
     return assign_dense_key(members, ("code_commune", "code_postal"), "location_sk")
 
 
+def property_type_members(cleaned: DataFrame) -> DataFrame:
+    """Distinct non-NULL premises labels, and whether they are residential."""
+    labels = cleaned.select("type_local").where(F.col("type_local").isNotNull()).distinct()
+    return labels.withColumn("is_residential", F.col("type_local").isin(*RESIDENTIAL_TYPES))
+
+
 def build_dim_property_type(cleaned: DataFrame) -> tuple[DataFrame, int]:
     """Distinct non-NULL premises labels keyed 1..N in code point order; returns (table, N)."""
-    labels = cleaned.select("type_local").where(F.col("type_local").isNotNull()).distinct()
-    labels = labels.withColumn("is_residential", F.col("type_local").isin(*RESIDENTIAL_TYPES))
-    return assign_dense_key(labels, ("type_local",), "property_type_sk")
+    return assign_dense_key(property_type_members(cleaned), ("type_local",), "property_type_sk")
 
 
 def key_facts(
@@ -270,6 +278,50 @@ def stored_files(spark: SparkSession, root: str, name: str) -> list[str]:
         return []
 
 
+def stored_codecs(files: DataFrame) -> DataFrame:
+    """The compression in each Parquet file of a ``binaryFile`` scan: ``path`` and ``codec``.
+
+    A file without rows has no compressed column; Spark then still names the codec in the file's name.
+    """
+
+    def inspect(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            codecs = []
+            for path, content in zip(batch["path"].to_pylist(), batch["content"], strict=True):
+                footer = pq.read_metadata(pa.BufferReader(content.as_buffer()))
+                found = {footer.row_group(g).column(c).compression.lower() for g in range(footer.num_row_groups) for c in range(footer.num_columns)}
+                codecs.append(",".join(sorted(found)) or path.removesuffix(".parquet").rsplit(".", 1)[-1])
+            yield pa.RecordBatch.from_arrays([batch["path"], pa.array(codecs, pa.string())], names=["path", "codec"])
+
+    return files.select("path", "content").mapInArrow(inspect, "path string, codec string")
+
+
+def dimension_roundtrip(wh: Warehouse, root: str) -> DataFrame:
+    """Store the dimensions under ``root`` and compare what is read back with what was built, one row each.
+
+    Repeated rows count, and NULL equals NULL. A dimension has few members, so its files are read whole.
+    """
+    spark = wh.dim_date.sparkSession
+    out = []
+    for name in DIMENSIONS:
+        built = getattr(wh, name)
+        path = f"{root.rstrip('/')}/{name}"
+        write_dimension(built, path)
+        stored = read_stored_table(spark, root, name)
+        files = stored_codecs(spark.read.format("binaryFile").option("pathGlobFilter", "*.parquet").load(path))
+        found = files.agg(F.count("*").alias("files"), F.array_join(F.sort_array(F.collect_set("codec")), ",").alias("codec"))
+        counts = (
+            stored.agg(F.count("*").alias("row_count")),
+            built.exceptAll(stored).agg(F.count("*").alias("missing_rows")),
+            stored.exceptAll(built).agg(F.count("*").alias("extra_rows")),
+        )
+        row = found.select(F.lit(name).alias("table_name"), "*")
+        for count in counts:
+            row = row.crossJoin(count)  # one row each
+        out.append(row)
+    return out[0].unionAll(out[1]).unionAll(out[2])
+
+
 def read_stored_warehouse(spark: SparkSession, root: str) -> dict[str, DataFrame]:
     """Every stored table that has data files, by name."""
     return {name: read_stored_table(spark, root, name) for name in TABLES if stored_files(spark, root, name)}
