@@ -608,3 +608,133 @@ SELECT code_departement,
 FROM per_type GROUP BY code_departement
 """,
 )
+
+
+def _updated_cte(files: str) -> str:
+    """Facts after a warehouse of ``old_lines`` was brought to ``all_lines``; ``files`` defines both."""
+    return (
+        files
+        + ","
+        + _named_cleaned_cte("old_lines", "")
+        + _WAREHOUSE_TAIL
+        + ",\n"
+        + _named_cleaned_cte("all_lines", "a_")
+        + """,
+locations AS (
+  SELECT location_sk, code_commune, code_postal FROM dim_location
+  UNION ALL
+  SELECT (SELECT max(location_sk) FROM dim_location) + row_number() OVER (ORDER BY code_commune NULLS FIRST, code_postal NULLS FIRST), *
+  FROM (SELECT code_commune, code_postal FROM a_cleaned EXCEPT SELECT code_commune, code_postal FROM dim_location)
+),
+types AS (
+  SELECT property_type_sk, type_local FROM dim_property_type
+  UNION ALL
+  SELECT (SELECT max(property_type_sk) FROM dim_property_type) + row_number() OVER (ORDER BY type_local), *
+  FROM (SELECT type_local FROM a_cleaned WHERE type_local IS NOT NULL EXCEPT SELECT type_local FROM dim_property_type)
+),
+updated AS (
+  SELECT c.id_mutation, c.numero_disposition, CAST(strftime(c.date_mutation, '%Y%m%d') AS INTEGER) AS date_sk,
+         CAST(l.location_sk AS BIGINT) AS location_sk, CAST(t.property_type_sk AS BIGINT) AS property_type_sk, c.nature_mutation,
+         c.valeur_fonciere, c.surface_reelle_bati, c.nombre_pieces_principales, c.prix_m2, c.year, c.code_departement
+  FROM a_cleaned c
+  LEFT JOIN locations l ON c.code_commune = l.code_commune AND c.code_postal = l.code_postal
+  LEFT JOIN types t ON c.type_local = t.type_local
+)"""
+    )
+
+
+WAREHOUSE_INCREMENTAL_LOAD_SQL = _with(
+    _updated_cte(
+        _ACCEPTED_CTE
+        + """,
+all_lines AS (SELECT m.* FROM mutation_lines m JOIN chosen c USING (file_id)),
+old_lines AS (
+  SELECT m.* FROM mutation_lines m JOIN chosen c USING (file_id) WHERE c.modified_at < TIMESTAMP '2024-01-01 00:00:00'
+)"""
+    ),
+    "SELECT * FROM updated",
+)
+WAREHOUSE_EDITION_UPDATE_SQL = _with(
+    _updated_cte(
+        _ACCEPTED_CTE
+        + """,
+newest AS (
+  SELECT file_id FROM accepted
+  QUALIFY row_number() OVER (PARTITION BY extract_year, extract_departement ORDER BY modified_at DESC, file_path DESC) = 1
+),
+all_lines AS (SELECT m.* FROM mutation_lines m JOIN newest USING (file_id)),
+old_lines AS (SELECT m.* FROM mutation_lines m JOIN chosen c USING (file_id))"""
+    ),
+    "SELECT * FROM updated",
+)
+SALES_CUBE_SQL = _with(
+    WAREHOUSE_CTE,
+    """
+SELECT l.region, t.type_local, f.year, grouping(l.region) = 1 AS all_regions, grouping(t.type_local) = 1 AS all_types,
+       grouping(f.year) = 1 AS all_years, count(*) AS sales, count(DISTINCT f.id_mutation) AS mutations,
+       sum(f.valeur_fonciere) AS total_eur, median(f.prix_m2) FILTER (WHERE f.prix_m2 BETWEEN 100 AND 50000) AS median_eur_m2
+FROM fact_transactions f LEFT JOIN dim_location l USING (location_sk) LEFT JOIN dim_property_type t USING (property_type_sk)
+GROUP BY CUBE (l.region, t.type_local, f.year)
+""",
+)
+_LOCATED_CTE = (
+    CLEANED_CTE
+    + f""",
+points AS (
+  SELECT DISTINCT id_mutation, {_int('numero_disposition')} AS numero_disposition, {_double('longitude')} AS lon, {_double('latitude')} AS lat
+  FROM mutation_lines
+),
+located AS (
+  SELECT c.*, p.lon, p.lat
+  FROM cleaned c
+  JOIN (SELECT id_mutation, numero_disposition, avg(lon) AS lon, avg(lat) AS lat FROM points
+        WHERE lon IS NOT NULL AND lat IS NOT NULL GROUP BY ALL) p
+    ON c.id_mutation = p.id_mutation AND c.numero_disposition IS NOT DISTINCT FROM p.numero_disposition
+  WHERE c.type_local IN ('Maison', 'Appartement') AND c.date_mutation IS NOT NULL AND c.prix_m2 BETWEEN 100 AND 50000
+)"""
+)
+COMPARABLE_SALES_SQL = _with(
+    _LOCATED_CTE,
+    """
+SELECT a.id_mutation, a.numero_disposition, a.prix_m2, count(b.prix_m2) AS comparables, median(b.prix_m2) AS comparable_eur_m2
+FROM located a
+LEFT JOIN located b
+  ON a.type_local = b.type_local AND a.id_mutation <> b.id_mutation AND a.date_mutation - b.date_mutation BETWEEN 1 AND 365
+ AND 2 * 6371000 * asin(sqrt(power(sin(radians(a.lat - b.lat) / 2), 2)
+                             + cos(radians(a.lat)) * cos(radians(b.lat)) * power(sin(radians(a.lon - b.lon) / 2), 2))) <= 500
+GROUP BY ALL
+""",
+)
+PRICE_MAP_TILES_SQL = _with(
+    _LOCATED_CTE,
+    """
+SELECT CAST(zoom AS INTEGER) AS zoom, CAST(floor(2 ** zoom * (lon + 180) / 360) AS INTEGER) AS tile_x,
+       CAST(floor(2 ** zoom * (1 - ln(tan(radians(lat)) + 1 / cos(radians(lat))) / pi()) / 2) AS INTEGER) AS tile_y,
+       count(*) AS sales, median(prix_m2) AS median_eur_m2
+FROM located, range(6, 15) z(zoom)
+WHERE lon >= -180 AND lon < 180 AND abs(lat) <= 85.0511 GROUP BY ALL
+""",
+)
+LOCATION_HISTORY_SQL = _with(
+    CLEANED_CTE
+    + """,
+named AS (
+  SELECT code_commune, year, nom_commune FROM cleaned WHERE date_mutation IS NOT NULL GROUP BY code_commune, year, nom_commune
+  QUALIFY row_number() OVER (PARTITION BY code_commune, year ORDER BY count(*) DESC, nom_commune NULLS LAST) = 1
+),
+renamed AS (
+  SELECT *, row_number() OVER w = 1 OR nom_commune IS DISTINCT FROM lag(nom_commune) OVER w AS starts
+  FROM named WINDOW w AS (PARTITION BY code_commune ORDER BY year)
+),
+versions AS (
+  SELECT code_commune, nom_commune, make_date(year, 1, 1) AS valid_from,
+         CAST(lead(make_date(year, 1, 1)) OVER (PARTITION BY code_commune ORDER BY year) - INTERVAL 1 DAY AS DATE) AS valid_to
+  FROM renamed WHERE starts
+)""",
+    """
+SELECT v.*, count(*) AS sales
+FROM versions v JOIN cleaned c
+  ON c.code_commune IS NOT DISTINCT FROM v.code_commune AND c.date_mutation BETWEEN v.valid_from AND coalesce(v.valid_to, DATE '9999-12-31')
+GROUP BY ALL
+""",
+)

@@ -62,6 +62,12 @@ CHECKS = {
     "fact_partition_refresh": ref.FACT_PARTITION_REFRESH_SQL,
     "fact_partition_refresh_changes": ref.FACT_PARTITION_REFRESH_CHANGES_SQL,
     "landing_to_warehouse": ref.LANDING_TO_WAREHOUSE_SQL,
+    "warehouse_incremental_load": ref.WAREHOUSE_INCREMENTAL_LOAD_SQL,
+    "warehouse_edition_update": ref.WAREHOUSE_EDITION_UPDATE_SQL,
+    "sales_cube": ref.SALES_CUBE_SQL,
+    "comparable_sales": ref.COMPARABLE_SALES_SQL,
+    "price_map_tiles": ref.PRICE_MAP_TILES_SQL,
+    "location_history": ref.LOCATION_HISTORY_SQL,
 }
 ORDERED = {"avg_unit_price_by_region", "top_communes_by_median", "top_communes_by_average", "top_communes_by_sales", "monthly_trend", "monthly_trend_all_years"}
 
