@@ -111,6 +111,19 @@ def links_to_hubs(meeting: DataFrame, members: DataFrame, docs: DataFrame, shing
     return placed.mapInArrow(compare, "a bigint, b bigint")
 
 
+def groups_of_hubs(settled: DataFrame, jumps: int = 2) -> DataFrame:
+    """The group of each linked ``doc_id``: its hub, or the hub's own hub if that has one, and so on.
+
+    Hubs have smaller ids than their documents. Documents of a group are linked; a long chain of hubs may
+    leave linked documents in several groups, which then only meet once more than they need to.
+    """
+    groups = settled.select(F.col("b").alias("doc_id"), F.col("a").alias("component_id"))
+    for _ in range(jumps):
+        above = groups.select(F.col("doc_id").alias("component_id"), F.col("component_id").alias("above"))
+        groups = groups.join(above, "component_id", "left").select("doc_id", F.coalesce("above", "component_id").alias("component_id"))
+    return groups
+
+
 def links_between_groups(meeting: DataFrame, members: DataFrame, groups: DataFrame, docs: DataFrame, shingle_words: int, percent: int) -> DataFrame:
     """Pairs of similar documents of different ``groups``, enough of them to connect all that are linked.
 
@@ -249,8 +262,8 @@ def near_copies(docs: DataFrame, shingle_words: int = 5, percent: int = 80) -> D
     members = able.join(classes, (able["digest"] == classes["digest"]) & (able["doc_id"] == classes["first"]), "leftsemi")
     members = members.select("doc_id", "n_shingles", "signature").dropDuplicates(["doc_id"])
     meeting = stored(meetings(members), "meetings")
-    settled = stored(links_to_hubs(meeting, members, docs, shingle_words, percent), "links")
-    more = links_between_groups(meeting, members, components(settled), docs, shingle_words, percent)
+    settled = stored(links_to_hubs(meeting, members, docs, shingle_words, percent).distinct(), "links")
+    more = links_between_groups(meeting, members, groups_of_hubs(settled), docs, shingle_words, percent)
     groups = components(settled.unionAll(more))
     named = classes.join(groups, classes["first"] == groups["doc_id"], "left").select("digest", F.coalesce("component_id", "first").alias("component_id"))
     own = F.when(F.col("doc_id").isNotNull(), F.coalesce("component_id", "doc_id"))
