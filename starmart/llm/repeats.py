@@ -12,6 +12,7 @@ from __future__ import annotations
 
 import hashlib
 from collections.abc import Iterable, Iterator
+from functools import partial
 from itertools import groupby
 
 import numpy as np
@@ -243,11 +244,11 @@ def parts_to_compare(docs: DataFrame, size: int) -> DataFrame:
 def repeated_starts(docs: DataFrame, size: int) -> DataFrame:
     """``doc_id``, ``start`` and ``n``: runs of strings that also stand in an earlier document."""
 
-    def decide(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def decide(batches: Iterator[pa.RecordBatch], last: bool) -> Iterator[pa.RecordBatch]:
         for table in whole_keys(batches):
             yield from table.filter(table["part"].is_null()).to_batches()
             wholes = table.filter(pc.and_(table["part"].is_valid(), table["whole"]))
-            for k in range(0, len(wholes), 5000):
+            for k in range(0, 0 if last else len(wholes), 5000):
                 yield strings_of(wholes.slice(k, 5000))
             rest = table.filter(pc.and_(table["part"].is_valid(), pc.invert(table["whole"])))
             if len(rest):
@@ -265,15 +266,16 @@ def repeated_starts(docs: DataFrame, size: int) -> DataFrame:
             release_memory()
 
     def strings_of(wholes: pa.Table) -> pa.RecordBatch:
-        """The strings of the first copies, each with its own key."""
-        columns = (wholes[c].to_pylist() for c in ("doc_id", "start", "n", "part"))
-        owners, start, strings = zip(*((owner, start + k, part[k : k + size]) for owner, start, n, part in zip(*columns, strict=True) for k in range(n)), strict=True)
-        key = np.fromiter(map(xxhash.xxh3_64_intdigest, strings), np.uint64, len(strings)).view(np.int64)
-        return record_batch(wholes.schema.names, key, owners, start, np.ones(len(key), np.int64), pa.array(strings, pa.binary()), np.ones(len(key), bool))
+        """The strings of the first copies, each with its own key; a digest of 128 bits stands for the string."""
+        n = wholes["n"].to_numpy()
+        digests = [xxhash.xxh3_128_digest(part[k : k + size]) for part, own in zip(wholes["part"].to_pylist(), n.tolist(), strict=True) for k in range(own)]
+        key = np.frombuffer(b"".join(digests), np.int64)[::2]
+        owners, start = np.repeat(wholes["doc_id"].to_numpy(), n), spread(wholes["start"].to_numpy(), n)
+        return record_batch(wholes.schema.names, key, owners, start, np.ones(len(key), np.int64), pa.array(digests, pa.binary()), np.ones(len(key), bool))
 
     parts = parts_to_compare(docs, size)
-    for _ in range(2):  # reads of common anchors meet first, then the strings of those that are left
-        parts = parts.repartition("key").sortWithinPartitions("key").mapInArrow(decide, PARTS)
+    for last in (False, True):  # reads of common anchors meet first, then the strings of those that are left
+        parts = parts.repartition("key").sortWithinPartitions("key").mapInArrow(partial(decide, last=last), PARTS)
     return parts.where("part IS NULL").select("doc_id", "start", "n")
 
 
