@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 from starmart.operators import cleaning
 from starmart.plans import ingest as ingest_plan
-from starmart.plans import communes, increments, market, neighbourhood, price_models, quality
+from starmart.plans import communes, increments, market, neighbourhood, price_models, price_sketches, quality
 from starmart.plans import warehouse as wh_plan
 from starmart.operators.keys import assign_dense_key
 from starmart.session import scratch_path, stored_once
@@ -428,6 +428,13 @@ def price_map_tiles(spark: SparkSession, tables_dir: str) -> DataFrame:
     return neighbourhood.price_map_tiles(clean_transactions(spark, tables_dir), read_mutation_lines(spark, tables_dir))
 
 
+def price_level_sketches(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Price levels per département over three years, answered from stored summaries of the fact's partitions."""
+    path = scratch_path(spark, "price-summaries")
+    price_sketches.store_summaries(_warehouse(spark, tables_dir).fact_attributes, path)
+    return price_sketches.rolling_price_levels(price_sketches.read_summaries(spark, path))
+
+
 def quality_adjusted_price_index(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Yearly price index of houses and of flats, 2023 = 100."""
     return price_models.quality_adjusted_price_index(clean_transactions(spark, tables_dir))

@@ -3,70 +3,123 @@
 from __future__ import annotations
 
 from collections import defaultdict
-from collections.abc import Iterable
+from collections.abc import Iterable, Iterator
+from concurrent.futures import ThreadPoolExecutor
+from functools import reduce
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starmart.schemas import REQUIRED_COLUMNS, text_schema
 from starmart.sources.extracts import MissingColumnsError, missing_columns
 
 SOURCE_PATH = "source_path"
+DAMAGED_RECORD = "damaged_record"
+HEADERS_AT_ONCE = 32
 
 
-def csv_reader(spark: SparkSession, header_columns: list[str]):
+def csv_reader(spark: SparkSession, header_columns: list[str], line_breaks: bool = False):
     """Reader for files whose header is ``header_columns``: all text, never inferred.
 
     A declared CSV schema binds by position, so it is declared in the file's own header order;
     ``enforceSchema=False`` makes Spark check every file's header against it, so a file whose
     real header differs fails instead of being read misaligned. Empty cells read as NULL,
     doubled quotes inside quoted fields are unescaped, gzip is picked from the file extension.
+    All cells are parsed even if few are asked for, since only that shows records that are too short or too long.
+    With ``line_breaks`` quoted cells may hold line feeds; each file is then read by one task.
     """
-    return (
+    reader = (
         spark.read.schema(text_schema(header_columns))
         .option("header", True)
         .option("enforceSchema", False)
         .option("quote", '"')
         .option("escape", '"')
         .option("encoding", "UTF-8")
+        .option("columnPruning", False)
     )
+    return reader.option("multiLine", True).option("lineSep", "\n") if line_breaks else reader
 
 
-def scan_csv(spark: SparkSession, files: Iterable[tuple[str, str]], with_path: bool = False) -> DataFrame:
-    """Scan headed CSV files into the twelve required columns as text, binding columns by name.
+def header_layouts(files: Iterable[tuple[str, str]]) -> Iterator[tuple[list[str], list[str]]]:
+    """Header columns and paths of the files that share them, one pair per layout of (path, header line) pairs.
 
-    ``files`` lists (path, header line) pairs; files that share a header layout are read by one
-    reader, so the number of reads is the number of layouts, not of files. Column order and
-    extra columns do not matter. A layout lacking required columns fails the scan, naming them.
-    With ``with_path`` the result carries each line's file as ``source_path``.
+    A layout lacking required columns fails, naming them.
     """
     layouts: dict[str, list[str]] = defaultdict(list)
     for path, header in files:
         layouts[header].append(path)
     if not layouts:
         raise ValueError("no file to scan")
-    frames = []
     for header, paths in layouts.items():
         cols = header.split(",")
         missing = missing_columns(cols)
         if missing:
             raise MissingColumnsError(missing, where=f"{paths[0]} (and {len(paths) - 1} more with its header)")
-        df = csv_reader(spark, cols).csv(paths)
-        out = [F.col(c) for c in REQUIRED_COLUMNS]
-        if with_path:
-            out.append(F.url_decode(F.replace(F.col("_metadata.file_path"), F.lit("+"), F.lit("%2B"))).alias(SOURCE_PATH))
-        frames.append(df.select(*out))
-    result = frames[0]
-    for f in frames[1:]:
-        result = result.unionByName(f)
-    return result
+        yield cols, paths
+
+
+def source_path() -> Column:
+    """The path of the file that a scanned row comes from, as Spark spells it."""
+    return F.url_decode(F.replace(F.col("_metadata.file_path"), F.lit("+"), F.lit("%2B"))).alias(SOURCE_PATH)
+
+
+def scan_csv(spark: SparkSession, files: Iterable[tuple[str, str]], with_path: bool = False, line_breaks: bool = False) -> DataFrame:
+    """Scan headed CSV files into the twelve required columns as text, binding columns by name.
+
+    ``files`` lists (path, header line) pairs; files that share a header layout are read by one
+    reader, so the number of reads is the number of layouts, not of files. Column order and
+    extra columns do not matter. A layout lacking required columns fails the scan, naming them.
+    A record with more or fewer cells than its header fails the job; so does a quoted line break, unless
+    ``line_breaks`` is set. :func:`scan_records` sets damaged records aside instead.
+    With ``with_path`` the result carries each line's file as ``source_path``.
+    """
+    out = [F.col(c) for c in REQUIRED_COLUMNS] + ([source_path()] if with_path else [])
+    frames = [
+        csv_reader(spark, cols, line_breaks).option("mode", "FAILFAST").csv(paths).select(*out) for cols, paths in header_layouts(files)
+    ]
+    return reduce(DataFrame.unionByName, frames)
+
+
+def scan_records(spark: SparkSession, files: Iterable[tuple[str, str]]) -> DataFrame:
+    """Scan headed CSV files that may be damaged: one row per record, whole or not, with its ``source_path``.
+
+    A record ends at a line feed outside quotes. It is whole if it has as many cells as the header; else the
+    required columns are NULL and ``damaged_record`` holds its text as written. Lines without any
+    character are no records. Spark can't read ``damaged_record`` alone: store the result, then ask.
+    """
+    whole = F.col(DAMAGED_RECORD).isNull()
+    out = [F.when(whole, F.col(c)).alias(c) for c in REQUIRED_COLUMNS] + [F.col(DAMAGED_RECORD), source_path()]
+    frames = []
+    for cols, paths in header_layouts(files):
+        reader = csv_reader(spark, cols, line_breaks=True).schema(text_schema([*cols, DAMAGED_RECORD]))
+        frames.append(reader.option("columnNameOfCorruptRecord", DAMAGED_RECORD).csv(paths).select(*out))
+    return reduce(DataFrame.unionByName, frames)
+
+
+def read_headers(spark: SparkSession, paths: list[str]) -> list[str]:
+    """Header line of each CSV file, plain or compressed; an empty file has an empty one.
+
+    Only the start of each file is read, by threads that share the session's file system client: a Spark job
+    would have to read the files whole, or be one job per file.
+    """
+    jvm, conf = spark.sparkContext._jvm, spark.sparkContext._jsc.hadoopConfiguration()
+    codecs = jvm.org.apache.hadoop.io.compress.CompressionCodecFactory(conf)
 
+    def first_line(path: str) -> str:
+        at = jvm.org.apache.hadoop.fs.Path(path)
+        stream = at.getFileSystem(conf).open(at)
+        try:
+            codec = codecs.getCodec(at)
+            data = codec.createInputStream(stream) if codec else stream
+            return jvm.java.io.BufferedReader(jvm.java.io.InputStreamReader(data, "UTF-8")).readLine() or ""
+        finally:
+            stream.close()
 
-def read_header(spark: SparkSession, path: str) -> str:
-    """Header line of one CSV file (reads only its first line)."""
-    return spark.read.text(path).limit(1).collect()[0][0]
+    with ThreadPoolExecutor(HEADERS_AT_ONCE) as pool:
+        return list(pool.map(first_line, paths))
 
 
-def scan_csv_paths(spark: SparkSession, paths: Iterable[str]) -> DataFrame:
+def scan_csv_paths(spark: SparkSession, paths: Iterable[str], line_breaks: bool = False) -> DataFrame:
     """:func:`scan_csv` over files without a manifest: each file's header is read first."""
-    return scan_csv(spark, [(p, read_header(spark, p)) for p in paths])
+    paths = list(paths)
+    return scan_csv(spark, zip(paths, read_headers(spark, paths), strict=True), line_breaks=line_breaks)

@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starmart.schemas import REQUIRED_COLUMNS
-from starmart.sources.csv import SOURCE_PATH, scan_csv
+from starmart.sources.csv import DAMAGED_RECORD, SOURCE_PATH, scan_csv, scan_records
 
 # File name of a complete extract: year and département code are taken from it.
 EXTRACT_NAME_PATTERN = r"^extract_([0-9]{4})_dep([0-9A-Z]{2,3})\.csv\.gz$"
@@ -101,6 +101,26 @@ def scan_landing_zone(spark: SparkSession, manifest: DataFrame, root: str) -> Da
     return joined.select(*REQUIRED_COLUMNS, "extract_year", "extract_departement", "file_path")
 
 
+def load_records(spark: SparkSession, manifest: DataFrame, root: str, target: str) -> DataFrame:
+    """Load the accepted extracts under ``root`` into ``target``, damaged records apart from whole ones.
+
+    Whole records go to ``damaged=false``, damaged ones with their text to ``damaged=true``, each with the
+    manifest's ``file_path``; one pass over the files writes both. Returns all of them as stored.
+    """
+    root = root.rstrip("/")
+    files = accepted_files(manifest).select("file_path", "header_line").collect()
+    records = scan_records(spark, [(f"{root}/{f['file_path']}", f["header_line"]) for f in files])
+    prefix = reported_prefix(records, [f["file_path"] for f in files])
+    records = records.select(
+        F.expr(f"substring({SOURCE_PATH}, {len(prefix) + 1})").alias("file_path"),
+        *REQUIRED_COLUMNS,
+        DAMAGED_RECORD,
+        F.col(DAMAGED_RECORD).isNotNull().alias("damaged"),
+    )
+    records.write.partitionBy("damaged").parquet(target)
+    return spark.read.schema(records.schema).parquet(target).drop("damaged")
+
+
 def reported_prefix(scanned: DataFrame, relative_paths: list[str]) -> str:
     """The root prefix of the paths Spark reports for scanned lines (read from one line).
 

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from conftest import valid_sale
 from starmart.plans import ingest as I
 from starmart.schemas import MANIFEST_SCHEMA, REQUIRED_COLUMNS
-from starmart.sources.csv import scan_csv
+from starmart.sources.csv import scan_csv, scan_csv_paths, scan_records
 from starmart.sources.extracts import MissingColumnsError
 from starmart.sources.landing import accepted_files, chosen_files, files_missing_columns, scan_landing_zone
 
@@ -134,6 +134,44 @@ def test_scan_rejects_file_whose_header_differs_from_manifest(spark, workdir):
         scan_csv(spark, [(path, HEADER)]).collect()
 
 
+def test_quoted_line_breaks(spark, workdir):
+    sale = valid_sale(nom_commune="Le\nBourg", type_local=None)
+    path = f"{workdir}/breaks.csv"
+    _write(path, HEADER + "\n" + _csv_line(HEADER, sale).replace("Le\nBourg", '"Le\nBourg"') + "\n", False)
+    assert [r.asDict() for r in scan_csv_paths(spark, [path], line_breaks=True).collect()] == [sale]
+    with pytest.raises(Exception, match="MALFORMED"):  # never two broken rows
+        scan_csv_paths(spark, [path]).collect()
+
+
+@pytest.mark.parametrize("change", [lambda line: line.rsplit(",", 1)[0], lambda line: line + ",1"])
+def test_short_and_long_records_fail_the_scan(spark, workdir, change):
+    path = f"{workdir}/cut.csv"
+    _write(path, HEADER + "\n" + change(_csv_line(HEADER, valid_sale())) + "\n", False)
+    with pytest.raises(Exception, match="MALFORMED"):
+        scan_csv(spark, [(path, HEADER)]).select("id_mutation").collect()
+
+
+def test_headers_are_read_from_plain_and_compressed_files(spark, workdir):
+    paths = []
+    for i, header in enumerate([HEADER, EXTRA_HEADER, HEADER]):
+        paths.append(f"{workdir}/a b{i}.csv" + (".gz" if i else ""))
+        _write(paths[-1], header + "\n" + _csv_line(header, valid_sale(id_mutation=str(i))) + "\n", i > 0)
+    assert sorted(r["id_mutation"] for r in scan_csv_paths(spark, paths).collect()) == ["0", "1", "2"]
+
+
+def test_damaged_records_are_set_aside(spark, workdir):
+    # Deliberately corrupted lines, made up for the test: cut off within and outside quotes, and one cell too many.
+    damaged = ["cut,2023-01-02", '"a\n""b""",2023-01-02', _csv_line(HEADER, valid_sale()) + ",more"]
+    whole = valid_sale(nom_commune=" Le\nBourg ", id_mutation="w")
+    line = _csv_line(HEADER, whole).replace(" Le\nBourg ", '" Le\nBourg "')
+    path = f"{workdir}/damaged.csv.gz"
+    _write(path, "\n".join([HEADER, damaged[0], line, damaged[1], line, damaged[2], "," * HEADER.count(",")]) + "\n", True)
+    got = scan_records(spark, [(path, HEADER)]).collect()
+    assert [r["damaged_record"] for r in got] == [damaged[0], None, damaged[1], None, damaged[2], None]
+    empty = dict.fromkeys(REQUIRED_COLUMNS)
+    assert [{c: r[c] for c in REQUIRED_COLUMNS} for r in got] == [empty, whole, empty, whole, empty, empty]
+
+
 def test_landing_zone_scan_tags_lines(spark, workdir):
     rows = MANIFEST_ROWS[:6]
     for fid, rel, size, _, header in rows:

@@ -7,7 +7,8 @@ from conftest import source_rows, valid_sale
 from starmart.operators.keys import assign_dense_key
 from starmart.plans import warehouse as W
 from starmart.schemas import DIM_DATE_SCHEMA
-from starmart.sources.extracts import parse_source
+from starmart.sources.extracts import MissingColumnsError, parse_source
+from starmart.sources.tables import read_mutation_lines
 
 
 def _build(spark, rows, regions=None):
@@ -177,3 +178,12 @@ def test_lookup_without_broadcast_gives_the_same_fact(spark, data_root, monkeypa
         spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
     assert "SortMergeJoin" in plan
     assert got == want
+
+
+def test_part_file_without_a_required_column_fails(spark, workdir):
+    lines = source_rows(spark, [valid_sale()])
+    lines.write.parquet(f"{workdir}/mutation_lines.parquet")
+    assert read_mutation_lines(spark, workdir).count() == 1
+    lines.drop("type_local", "code_postal").write.mode("append").parquet(f"{workdir}/mutation_lines.parquet")
+    with pytest.raises(MissingColumnsError, match="code_postal, type_local"):
+        read_mutation_lines(spark, workdir)
