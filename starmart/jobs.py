@@ -428,6 +428,11 @@ def price_map_tiles(spark: SparkSession, tables_dir: str) -> DataFrame:
     return neighbourhood.price_map_tiles(clean_transactions(spark, tables_dir), read_mutation_lines(spark, tables_dir))
 
 
+def sale_hotspots(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Areas with many house and flat sales close together: their size, communes and median price per m²."""
+    return neighbourhood.sale_hotspots(clean_transactions(spark, tables_dir), read_mutation_lines(spark, tables_dir))
+
+
 def price_level_sketches(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Price levels per département over three years, answered from stored summaries of the fact's partitions."""
     path = scratch_path(spark, "price-summaries")

@@ -1,16 +1,18 @@
-"""Questions about where sales lie: comparable sales nearby, and price maps."""
+"""Questions about where sales lie: comparable sales nearby, price maps, and areas where sales crowd."""
 
 from __future__ import annotations
 
 import math
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from starmart.functions.parsing import lenient_double, lenient_int
+from starmart.operators.components import connected
 from starmart.operators.quantiles import exact_median
 from starmart.plans.market import PLAUSIBLE_HIGH, PLAUSIBLE_LOW
 from starmart.schemas import DISPOSITION_KEY, RESIDENTIAL_TYPES
+from starmart.session import stored_once
 
 EARTH_RADIUS = 6_371_000.0  # metres
 MERCATOR_LIMIT = 85.0511  # degrees of latitude where web maps end
@@ -41,6 +43,18 @@ def located_sales(cleaned: DataFrame, lines: DataFrame) -> DataFrame:
     return sales.join(at, same).drop(*[f"at_{c}" for c in DISPOSITION_KEY])
 
 
+def in_space() -> dict[str, Column]:
+    """A position as a point in space, in metres from the centre of the earth."""
+    lon, lat = F.radians("longitude"), F.radians("latitude")
+    space = {"x": F.cos(lat) * F.cos(lon), "y": F.cos(lat) * F.sin(lon), "z": F.sin(lat)}
+    return {a: EARTH_RADIUS * v for a, v in space.items()}
+
+
+def straight(metres: float) -> float:
+    """Length of the straight line between two points that are ``metres`` apart on the ground."""
+    return 2 * EARTH_RADIUS * math.sin(min(metres / EARTH_RADIUS, math.pi) / 2)
+
+
 def comparable_sales(cleaned: DataFrame, lines: DataFrame, days: int = 365, metres: float = 500.0) -> DataFrame:
     """Per house or flat sale, the median price per m² of similar sales nearby before it.
 
@@ -51,9 +65,7 @@ def comparable_sales(cleaned: DataFrame, lines: DataFrame, days: int = 365, metr
     into a crowded cell are split over tasks.
     """
     side = 4 * metres
-    lon, lat = F.radians("longitude"), F.radians("latitude")
-    space = {"x": F.cos(lat) * F.cos(lon), "y": F.cos(lat) * F.sin(lon), "z": F.sin(lat)}
-    sales = located_sales(cleaned, lines).withColumns({a: EARTH_RADIUS * v for a, v in space.items()} | {"day": F.unix_date("date_mutation")})
+    sales = located_sales(cleaned, lines).withColumns(in_space() | {"day": F.unix_date("date_mutation")})
     cell = ["type_local", "cell_day", *(f"cell_{a}" for a in _AXES)]
     own = {f"cell_{a}": F.floor(F.col(a) / side) for a in _AXES} | {"cell_day": F.floor(F.col("day") / days)}
     kept = sales.withColumns(own).select(*cell, *[F.col(c).alias(f"near_{c}") for c in ("id_mutation", "day", "prix_m2", *_AXES)])
@@ -64,8 +76,7 @@ def comparable_sales(cleaned: DataFrame, lines: DataFrame, days: int = 365, metr
     shares = F.coalesce("shares", F.lit(1))
     asking = asking.join(crowded, cell, "left").withColumn("share", F.pmod(F.xxhash64(*DISPOSITION_KEY), shares).cast("int")).drop("shares")
     kept = kept.join(crowded, cell, "left").withColumn("share", F.explode(F.sequence(F.lit(0), shares - 1))).drop("shares")
-    line = 2 * EARTH_RADIUS * math.sin(min(metres / EARTH_RADIUS, math.pi) / 2)
-    near = sum((F.col(a) - F.col(f"near_{a}")) ** 2 for a in _AXES) <= line**2
+    near = sum((F.col(a) - F.col(f"near_{a}")) ** 2 for a in _AXES) <= straight(metres) ** 2
     earlier = (F.col("day") - F.col("near_day")).between(1, days)
     pairs = asking.join(kept, [*cell, "share"]).where(earlier & near & (F.col("id_mutation") != F.col("near_id_mutation")))
     # Every sale joins its comparables as a row of its own, so that none is lost. There are at most 50,000 different prices.
@@ -89,3 +100,59 @@ def price_map_tiles(cleaned: DataFrame, lines: DataFrame, zooms: range = range(6
         }
     )
     return exact_median(sales, ["zoom", "tile_x", "tile_y"], "prix_m2", "median_eur_m2", count_name="sales")
+
+
+def _neighbours(cells: DataFrame, side: float, reach: float) -> DataFrame:
+    """Pairs of occupied cells, ``cell`` and ``near_cell``, that may hold points within ``reach``; each cell is its own neighbour."""
+    steps = range(-math.ceil(reach / side), math.ceil(reach / side) + 1)
+    around = cells.select("cell")
+    for a in _AXES:
+        around = around.withColumn(f"d{a}", F.explode(F.array(*map(F.lit, steps))))
+    moved = F.struct(*[(F.col(f"cell.{a}") + F.col(f"d{a}")).alias(a) for a in _AXES])
+    middle = sum(((F.col(f"near_cell.{a}") + 0.5) * side) ** 2 for a in _AXES)
+    around = around.select("cell", moved.alias("near_cell"))
+    # Points lie on the surface, so cells wholly below or above it are empty.
+    around = around.where(F.abs(F.sqrt(middle) - EARTH_RADIUS) <= side)
+    return around.join(cells.select(F.col("cell").alias("near_cell")), "near_cell").select("cell", "near_cell")
+
+
+def sale_hotspots(cleaned: DataFrame, lines: DataFrame, radius: float = 300.0, min_sales: int = 10) -> DataFrame:
+    """Areas where house and flat sales lie close together, whatever the commune, with size and median price per m².
+
+    A sale is dense if ``min_sales`` sales, itself included, lie within ``radius``; dense sales within ``radius`` of each
+    other share an area. Sales at one position count as one spot with a weight. Spots fall into cells
+    so small that any two in a cell are near: a cell with enough sales is dense as a whole and one node of the
+    graph, so crowded places cost no comparison within. Only spots of emptier cells are counted around, and only spots
+    of neighbouring cells are compared. How many those are depends on the parcels there, not on the number of sales.
+    """
+    line = straight(radius)
+    side = line / math.sqrt(3) * (1 - 1e-9)
+    columns = (*DISPOSITION_KEY, "longitude", "latitude", "prix_m2", "code_commune")
+    sales, _ = stored_once(located_sales(cleaned, lines).select(*columns), "located-sales")
+    spot = F.struct("longitude", "latitude")
+    spots = sales.groupBy("longitude", "latitude").agg(F.count(F.lit(1)).alias("n")).withColumns(in_space())
+    spots = spots.select(spot.alias("spot"), "n", *_AXES, F.struct(*[F.floor(F.col(a) / side).alias(a) for a in _AXES]).alias("cell"))
+    cells = spots.groupBy("cell").agg(F.sum("n").alias("sales"), F.min("spot").alias("first"))
+    spots, _ = stored_once(spots.join(cells, "cell"), "spots")
+    pairs, _ = stored_once(_neighbours(spots.select("cell").distinct(), side, line), "neighbours")
+    near = sum((F.col(a) - F.col(f"near_{a}")) ** 2 for a in _AXES) <= line**2
+
+    def beside(left: DataFrame, right: DataFrame, cell_pairs: DataFrame) -> DataFrame:
+        """Spots of ``left`` with those of ``right`` within reach."""
+        return left.join(cell_pairs, "cell").join(right.withColumnsRenamed({c: f"near_{c}" for c in right.columns}), "near_cell").where(near)
+
+    full = F.col("sales") >= min_sales
+    around = beside(spots.where(~full).select("spot", "cell", *_AXES), spots.select("n", "cell", *_AXES), pairs)
+    counted = around.groupBy("spot").agg(F.sum("near_n").alias("around")).where(F.col("around") >= min_sales).select("spot")
+    dense = spots.where(full).select("spot", F.col("first").alias("node"), "cell", *_AXES)
+    dense = dense.unionAll(spots.where(~full).join(counted, "spot").select("spot", F.col("spot").alias("node"), "cell", *_AXES))
+    dense, _ = stored_once(dense, "dense-spots")
+    ends = dense.select("node", "cell", *_AXES)
+    links = beside(ends, ends, pairs.where("cell <= near_cell")).select(F.col("node").alias("a"), F.col("near_node").alias("b"))
+    areas = dense.select("spot", "node").join(connected(links), "node", "left").select("spot", F.coalesce("root", "node").alias("area"))
+    member = sales.withColumn("spot", spot).join(areas, "spot")
+    first = F.min(F.struct("id_mutation", F.col("numero_disposition").isNull().alias("unnumbered"), "numero_disposition")).alias("first")
+    sizes = member.groupBy("area").agg(first, F.count(F.lit(1)).alias("sales"), F.count_distinct("code_commune").alias("communes"))
+    medians = exact_median(member, ["area"], "prix_m2", "median_eur_m2").select("area", "median_eur_m2")
+    named = [F.col("first.id_mutation").alias("first_mutation"), F.col("first.numero_disposition").alias("first_disposition")]
+    return sizes.join(medians, "area").select(*named, "sales", "communes", "median_eur_m2")
