@@ -16,6 +16,7 @@ from itertools import product
 
 import numpy as np
 import pyarrow as pa
+from tokenizers import Regex, pre_tokenizers
 
 LETTER, NUMBER, OTHER, BLANK, SPACE = range(5)
 #: Unicode's White_Space characters but for the ranges U+0009-000D and U+2000-200A.
@@ -59,6 +60,12 @@ def _tables() -> tuple[np.ndarray, ...]:
         kind = unicodedata.category(chr(code))[0]
         if kind in "LN":
             classes[code] = LETTER if kind == "L" else NUMBER
+    # Python's character tables are older than the tokenizers' own: ask those about what Python doesn't know yet.
+    unknown = [c for c in range(0x40000) if unicodedata.category(chr(c)) == "Cn"]
+    for group, kind in (("L", LETTER), ("N", NUMBER)):
+        known = pre_tokenizers.Split(Regex(rf"\P{{{group}}}+"), "removed").pre_tokenize_str("".join(map(chr, unknown)))
+        for _, (start, end) in known:
+            classes[unknown[start:end]] = kind
     classes[[*range(9, 14), *range(0x2000, 0x200B), *map(ord, WHITE_SPACE)]] = BLANK
     classes[0x20] = SPACE
     symbols, states = range(2 * FIRST), range(8)

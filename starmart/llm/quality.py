@@ -11,7 +11,7 @@ from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from starmart.llm.batches import with_computed
@@ -57,8 +57,8 @@ def cut(texts: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
     return data[starts[:, None] + np.arange(CHUNK)], counts
 
 
-def train(chunks: np.ndarray, labels: np.ndarray, epochs: int = 8, batch: int = 64, rate: float = 0.01, seed: int = 7) -> Network:
-    """Fit the network to labelled chunks with Adam; the same input gives the same network."""
+def train(chunks: np.ndarray, labels: np.ndarray, weights: np.ndarray, epochs: int = 8, batch: int = 64, rate: float = 0.01, seed: int = 7) -> Network:
+    """Fit the network to labelled and weighted chunks with Adam; the same input gives the same network."""
     random = np.random.default_rng(seed)
     params = [
         random.normal(0, 0.1, (WIDTH, 256, FILTERS)).astype(np.float32),
@@ -71,12 +71,12 @@ def train(chunks: np.ndarray, labels: np.ndarray, epochs: int = 8, batch: int =
     for _ in range(epochs):
         order = random.permutation(len(chunks))
         for k in range(0, len(order), batch):
-            x, y = chunks[order[k : k + batch]], labels[order[k : k + batch]]
+            x, y, weight = (part[order[k : k + batch]] for part in (chunks, labels, weights))
             net = Network(*params)
             answers = net.answers(x)
             best = answers.argmax(1)  # only the strongest window of a filter learns
             pooled = np.maximum(np.take_along_axis(answers, best[:, None], 1)[:, 0] + net.bias, 0)
-            error = (1 / (1 + np.exp(-(pooled @ net.weights + net.offset[0]))) - y) / len(y)
+            error = (1 / (1 + np.exp(-(pooled @ net.weights + net.offset[0]))) - y) * weight / len(y)
             back = error[:, None] * net.weights * (pooled > 0)
             slopes = [np.zeros_like(params[0]), back.sum(0), error @ pooled, error.sum(keepdims=True)]
             for j in range(WIDTH):
@@ -94,29 +94,25 @@ def held_out(doc_id: str = "doc_id") -> F.Column:
     return F.crc32(F.coalesce(F.col(doc_id).cast("string"), F.lit("")).cast("binary")) % 5 == 0
 
 
-def fit(docs: DataFrame, labels: DataFrame, sample_documents: int = 3_000, chunks_per_document: int = 3) -> Network:
+def fit(docs: DataFrame, labels: DataFrame, sample_documents: int = 3_000, sample_bytes: int = 1 << 24) -> Network:
     """Learn ``labels.quality`` from at most ``sample_documents`` labelled documents that aren't held out.
 
-    Both limits bound what the driver holds; documents are taken in the order of a hash of their
-    id, chunks evenly over the text. Rows with a null id or label teach nothing. Without any
-    labelled text the network is untrained, and all scores are near a half.
+    Documents are taken whole, in the order of a hash of their id, for as long as they hold ``sample_bytes``
+    together; both limits bound what the driver holds. All chunks of a document teach, and all documents
+    count alike. Rows with a null id or label teach nothing. Without any labelled text the network is
+    untrained, and all scores are near a half.
     """
     usable = labels.where(F.col("quality").isNotNull() & F.col("doc_id").isNotNull() & ~held_out())
-    chosen = usable.groupBy("doc_id").agg(F.max("quality").alias("quality")).orderBy(F.xxhash64("doc_id"), "doc_id").limit(sample_documents)
-
-    def some_chunks(texts: pa.Array) -> tuple[list]:
-        out = []
-        for text in texts:
-            chunks, _ = cut([(text.as_py() or "").encode()])
-            picked = np.unique(np.linspace(0, len(chunks) - 1, chunks_per_document).astype(int))
-            out.append([chunks[k].tobytes() for k in picked])
-        return (out,)
-
-    sample = docs.select("doc_id", "text").join(F.broadcast(chosen), "doc_id")
-    rows = with_computed(sample, some_chunks, "chunks array<binary>", keep=("doc_id", "quality")).collect()
-    rows = sorted((r["doc_id"], r["quality"], c) for r in rows for c in r["chunks"])
-    chunks = np.frombuffer(b"".join(c for _, _, c in rows), np.uint8).reshape(-1, CHUNK)
-    return train(chunks, np.array([q for _, q, _ in rows], np.float32))
+    order = [F.xxhash64("doc_id"), F.col("doc_id")]
+    chosen = usable.groupBy("doc_id").agg(F.max("quality").alias("quality")).orderBy(*order).limit(sample_documents)
+    texts = docs.select("doc_id", F.coalesce("text", F.lit("")).cast("binary").alias("data"))
+    sizes = texts.select("doc_id", F.octet_length("data").alias("size")).join(F.broadcast(chosen), "doc_id")
+    upto = F.sum("size").over(Window.orderBy(*order, "size"))  # over the few chosen documents alone
+    within = sizes.withColumn("upto", upto).where(F.col("upto") <= sample_bytes).select("doc_id", "quality").distinct()
+    rows = sorted((r["doc_id"], r["quality"], bytes(r["data"])) for r in texts.join(F.broadcast(within), "doc_id").collect())
+    chunks, counts = cut([data for _, _, data in rows])
+    weights = counts.mean() / counts if rows else counts
+    return train(chunks, np.repeat([q for _, q, _ in rows], counts).astype(np.float32), np.repeat(weights, counts).astype(np.float32))
 
 
 def score_quality(docs: DataFrame, network: Network, keep: tuple[str, ...] = ("doc_id",)) -> DataFrame:

@@ -86,7 +86,7 @@ def licence_scan(spark: SparkSession, tables_dir: str) -> DataFrame:
 def balanced_shards(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Sixteen shards of nearly equal bytes, split by source, language, length and id."""
     docs = read_table(spark, tables_dir, "documents")
-    dimensions = {c: shards.position(F.col(c)) for c in ("source", "lang")} | {c: F.col(c) for c in ("n_chars", "doc_id")}
+    dimensions = {c: F.col(c) for c in ("source", "lang", "n_chars", "doc_id")}
     placed = shards.kd_shards(docs, dimensions, shards=16)
     return placed.withColumns({"law": F.lit("bytes"), "grown_shard": F.lit(None).cast("int")})
 

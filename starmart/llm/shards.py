@@ -11,16 +11,20 @@ import json
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import StringType
 
 from starmart.llm.near_copies import stored
+from starmart.operators.keys import assign_dense_key, lookup
 
 BINS = 1024
 SLOTS_AT_ONCE = 10_000
 
 
-def position(text: Column) -> Column:
-    """A number that orders texts as their first six bytes do."""
-    return F.conv(F.rpad(F.hex(F.substring(text, 1, 6)), 12, "0"), 16, 10).cast("double")
+def ranked(rows: DataFrame, column: str) -> DataFrame:
+    """Replace the texts of a column by their rank among its different texts, from 1; null becomes 0."""
+    texts = rows.where(F.col(column).isNotNull()).select(column).distinct()
+    ranks, different = assign_dense_key(texts, [column], "rank")
+    return lookup(rows, ranks, [column], different).withColumn(column, F.coalesce("rank", F.lit(0)).cast("double")).drop("rank")
 
 
 def _table(df: DataFrame, rows: list[dict], schema: str) -> DataFrame:
@@ -67,8 +71,8 @@ def kd_shards(docs: DataFrame, dimensions: dict[str, Column], target_bytes: int
     """Put every document into a shard of about ``target_bytes``, or into ``shards`` shards of equal bytes.
 
     Returns ``doc_id``, ``size`` (UTF-8 bytes of the text, null: none, plus 1), ``text_crc32``, ``shard`` from
-    0 and ``slot``, gapless from 0 in each shard. ``dimensions`` are numeric expressions over ``docs``; a
-    null counts as 0. Rows with equal metadata are told apart by their place in the input, so ties
+    0 and ``slot``, gapless from 0 in each shard. ``dimensions`` are numbers or texts, as expressions over
+    ``docs``; a text counts by its rank among all different ones, a null as 0. Rows with equal metadata are told apart by their place in the input, so ties
     and repeated rows are spread like others. An empty table has no shards.
     """
     data = F.coalesce("text", F.lit("")).cast("binary")
@@ -76,11 +80,17 @@ def kd_shards(docs: DataFrame, dimensions: dict[str, Column], target_bytes: int
         "doc_id",
         (F.octet_length(data) + 1).cast("bigint").alias("size"),
         F.crc32(data).alias("text_crc32"),
-        F.array(*(F.coalesce(d.cast("double"), F.lit(0.0)) for d in dimensions.values())).alias("at"),
         F.monotonically_increasing_id().cast("double").alias("tie"),
+        *(d.alias(f"at{k}") for k, d in enumerate(dimensions.values())),
     )
-    rows = stored(rows, "sizes").withColumn("node", F.lit(0).cast("bigint"))
+    texts = [f.name for f in rows.schema if f.name.startswith("at") and f.dataType == StringType()]
     reach = range(len(dimensions))
+    rows = stored(rows, "sizes")
+    for column in texts:
+        rows = ranked(rows, column)
+    at = F.array(*(F.coalesce(F.col(f"at{k}").cast("double"), F.lit(0.0)) for k in reach)).alias("at")
+    rows = rows.select("doc_id", "size", "text_crc32", at, "tie", F.lit(0).cast("bigint").alias("node"))
+    rows = stored(rows, "places") if texts else rows
     extent = [f(F.col("at")[k]).alias(f"{f.__name__}{k}") for k in reach for f in (F.min, F.max)]
     spans, leaves, level = None, {}, 0
     while True:

@@ -11,8 +11,9 @@ import pyarrow as pa
 import pytest
 import tiktoken
 from pyspark.sql import functions as F
+from tokenizers import Regex, pre_tokenizers
 
-from starmart.llm import bpe, compression, leaks, licences, near_copies, quality, repeats, shards, token_files
+from starmart.llm import bpe, compression, leaks, licences, near_copies, pieces, quality, repeats, shards, token_files
 
 SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 WORDS = "the river ran past a mill and its old wheel turned slowly while nobody watched or cared".split()
@@ -240,7 +241,7 @@ def test_quality_learns(spark, docs, empty):
 
 def test_shards(spark, docs, empty):
     made = spark.createDataFrame([(k, "x" * (k % 90), f"s{k % 3 // 2}") for k in range(3000)], "doc_id bigint, text string, source string")
-    dimensions = {"source": shards.position(F.col("source")), "doc_id": F.col("doc_id")}
+    dimensions = {"source": F.col("source"), "doc_id": F.col("doc_id")}
     placed = shards.kd_shards(made, dimensions, shards=6).collect()
     sizes = Counter()
     for row in placed:
@@ -249,3 +250,24 @@ def test_shards(spark, docs, empty):
     assert {(r["shard"], r["slot"]) for r in placed} == {(s, k) for s in sizes for k in range(sum(r["shard"] == s for r in placed))}
     assert shards.kd_shards(docs, {"doc_id": F.col("doc_id")}, target_bytes=20_000).count() == docs.count()
     assert shards.kd_shards(empty, dimensions | {"source": F.lit(1)}, shards=4).count() == 0
+
+
+def test_shards_tell_texts_with_a_common_start_apart(spark):
+    made = [(k, "x" * 40, None if k % 4 == 0 else f"https://example.org/{'ab'[k % 2]}") for k in range(800)]
+    placed = shards.kd_shards(spark.createDataFrame(made, "doc_id bigint, text string, source string"), {"source": F.col("source")}, shards=2)
+    sources = {k: source for k, _, source in made}
+    # b is the half of all documents, so it fills a shard by itself.
+    assert {r["shard"] for r in placed.collect() if sources[r["doc_id"]] == "https://example.org/b"} == {1}
+
+
+def test_every_character_is_split_as_the_tokenizers_do():
+    single = {bytes([k]): k for k in range(256)}
+    letters, numbers, others = (pieces.LETTER, pieces.NUMBER, pieces.OTHER)
+    characters = [chr(c) for c in range(0x110000) if not 0xD800 <= c < 0xE000]
+    classes = pieces._tables()[0][[ord(c) for c in characters]]
+    for pattern, expected in ((r"\p{L}", [letters]), (r"\p{N}", [numbers]), (r"[^\s\p{L}\p{N}]", [others])):
+        wanted = tiktoken.Encoding(pattern, pat_str=pattern, mergeable_ranks=single, special_tokens={})
+        found = wanted.decode_bytes(wanted.encode_ordinary("".join(characters))).decode()
+        assert found == "".join(c for c, k in zip(characters, classes, strict=True) if k in expected)
+        left = pre_tokenizers.Split(Regex(pattern), "removed").pre_tokenize_str("".join(characters))
+        assert sum(end - start for _, (start, end) in left) == len(characters) - len(found)
