@@ -44,22 +44,25 @@ def letter_partitions(words: DataFrame) -> list[str]:
 
 
 def signatures(words: DataFrame) -> DataFrame:
-    """Every word once for each pair of partitions left out, with its other letters in order."""
+    """Every word once for each pair of partitions left out, with a hash of its other letters in order.
+
+    A hash takes fewer bytes through the shuffle. Two signatures of one hash only add a pair to verify.
+    """
     partitions = letter_partitions(words)
     left_out = [partitions[a] + partitions[b] for a, b in combinations(range(PARTITIONS), 2)]
-    kept = (F.concat(F.lit(f"{k} "), F.array_join(F.array_sort(F.split(F.translate("word", gone, ""), "")), "")) for k, gone in enumerate(left_out))
-    return words.select("word", "n", F.explode(F.array(*kept)).alias("signature"))
+    kept = (F.xxhash64(F.lit(k), F.array_join(F.array_sort(F.split(F.translate("word", gone, ""), "")), "")) for k, gone in enumerate(left_out))
+    return words.select("word", F.explode(F.array(*kept)).alias("signature"))
 
 
 def near_words(words: DataFrame) -> DataFrame:
-    """All ordered pairs ``word``, ``near`` at one inserted, deleted or replaced letter, with their counts."""
+    """All ordered pairs ``word``, ``near`` at one inserted, deleted or replaced letter, with the near word's count."""
     signed = signatures(words)
     a, b = signed.alias("a"), signed.alias("b")  # two uses of one plan: Spark shuffles it once
     one_edit = F.levenshtein("a.word", "b.word", 1) == 1  # stops early for words further apart
     pairs = a.join(b, (F.col("a.signature") == F.col("b.signature")) & (F.col("a.word") < F.col("b.word")) & one_edit)
-    pairs = pairs.select("a.word", "a.n", F.col("b.word").alias("near"), F.col("b.n").alias("near_n")).distinct()
-    both = F.inline(F.array(F.struct("word", "n", "near", "near_n"), F.struct(F.col("near").alias("word"), F.col("near_n").alias("n"), F.col("word").alias("near"), F.col("n").alias("near_n"))))
-    return pairs.select(both)
+    pairs = pairs.select("a.word", F.col("b.word").alias("near")).distinct()
+    both = pairs.select(F.inline(F.array(F.struct("word", "near"), F.struct(F.col("near").alias("word"), F.col("word").alias("near")))))
+    return both.join(words.select(F.col("word").alias("near"), F.col("n").alias("near_n")), "near")
 
 
 def spelling_variants(words: DataFrame, ratio: int = 10) -> DataFrame:
