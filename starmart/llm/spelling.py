@@ -50,8 +50,9 @@ def signatures(words: DataFrame) -> DataFrame:
     """
     partitions = letter_partitions(words)
     left_out = [partitions[a] + partitions[b] for a, b in combinations(range(PARTITIONS), 2)]
-    kept = (F.xxhash64(F.lit(k), F.array_join(F.array_sort(F.split(F.translate("word", gone, ""), "")), "")) for k, gone in enumerate(left_out))
-    return words.select("word", F.explode(F.array(*kept)).alias("signature"))
+    kept = (F.xxhash64(F.lit(k), F.translate("sorted", gone, "")) for k, gone in enumerate(left_out))
+    in_order = F.array_join(F.array_sort(F.split("word", "")), "")
+    return words.withColumn("sorted", in_order).select("word", F.explode(F.array(*kept)).alias("signature"))
 
 
 def near_words(words: DataFrame) -> DataFrame:
