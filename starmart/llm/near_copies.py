@@ -6,6 +6,9 @@ of the ``COORDINATES - MATCHES + 1`` rarest of either, so only those are merged
 skipped. The documents of a posting list are first compared with its first document, which settles
 most copies in one pass. What is left meets by signature, and only documents that agree on enough
 coordinates with one of another group send their texts, to be compared on their full shingle sets.
+
+All joins by id are merge joins: both sides grow with the documents, and a broadcast would gather one in
+the driver.
 """
 
 from __future__ import annotations
@@ -16,7 +19,7 @@ from itertools import groupby
 import numpy as np
 import pyarrow as pa
 import xxhash
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from starmart.llm.batches import WordHashes, release_memory, shingle_hashes, with_computed
@@ -27,6 +30,7 @@ COORDINATES = 32
 MATCHES = 14
 BLOCK = 500
 SHARE = 5000  # documents compared with one hub in a task
+ID_BITS = 2**25  # size of the bitmap of wanted ids: 4 MB, however many are wanted
 MULTIPLIERS = np.random.default_rng(1).integers(1, 2**63, (COORDINATES, 1), np.uint64) | np.uint64(1)
 _HASHES = WordHashes()
 
@@ -49,6 +53,25 @@ def stored(df: DataFrame, label: str) -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
+def texts_of(docs: DataFrame, wanted: DataFrame) -> DataFrame:
+    """``wanted`` with the ``text`` of its ``doc_id``.
+
+    A bitmap of hashed ids drops most other documents where they are read, so that their texts aren't shuffled.
+    """
+
+    def bit(doc_id: Column) -> Column:
+        return F.pmod(F.xxhash64(doc_id), F.lit(ID_BITS)) + 1
+
+    bits = wanted.select(bit(F.col("doc_id")).alias("bit"))
+    bitmaps = bits.groupBy(F.bitmap_bucket_number("bit").alias("bucket")).agg(F.bitmap_construct_agg(F.bitmap_bit_position("bit")).alias("bitmap"))
+    own = bit(docs["doc_id"])
+    position = F.bitmap_bit_position(own).cast("int")
+    byte = F.conv(F.hex(F.substring(bitmaps["bitmap"], F.floor(position / 8).cast("int") + 1, F.lit(1))), 16, 10).cast("int")
+    marked = (F.bitmap_bucket_number(own) == bitmaps["bucket"]) & (F.getbit(byte, position % 8) == 1)
+    likely = docs.select("doc_id", "text").join(F.broadcast(bitmaps), marked, "left_semi")
+    return wanted.join(likely.hint("merge"), "doc_id")
+
+
 def sketches(docs: DataFrame, shingle_words: int) -> DataFrame:
     """``doc_id``, ``n_shingles``, a digest of the shingle set and its signature (null for an empty set)."""
 
@@ -71,7 +94,7 @@ def meetings(members: DataFrame) -> DataFrame:
     """
     postings = members.select("doc_id", F.posexplode("signature").alias("coordinate", "value"))
     shared = postings.groupBy("coordinate", "value").agg(F.count("*").alias("n"), F.min("doc_id").alias("hub")).where("n > 1")
-    posted = postings.join(shared, ["coordinate", "value"]).groupBy("doc_id")
+    posted = postings.join(shared.hint("merge"), ["coordinate", "value"]).groupBy("doc_id")
     ranked = posted.agg(F.sort_array(F.collect_list(F.struct("n", "coordinate", "hub"))).alias("lists"))  # COORDINATES at most
     # Values that no other document has are the rarest, and take their places in the prefix.
     prefix = F.size("lists") - F.lit(MATCHES - 1)
@@ -82,17 +105,16 @@ def meetings(members: DataFrame) -> DataFrame:
 def links_to_hubs(meeting: DataFrame, members: DataFrame, docs: DataFrame, shingle_words: int, percent: int) -> DataFrame:
     """Pairs of a document and the hub that agrees with it on most coordinates, if they are similar."""
     hubs = members.select(F.col("doc_id").alias("hub"), F.col("signature").alias("theirs"), F.col("n_shingles").alias("n_theirs"))
-    pairs = meeting.where("doc_id != hub").join(members, "doc_id").join(hubs, "hub")
+    pairs = meeting.where("doc_id != hub").join(members.hint("merge"), "doc_id").join(hubs.hint("merge"), "hub")
     pairs = pairs.withColumn("matches", F.size(F.filter(F.zip_with("signature", "theirs", lambda a, b: a == b), lambda same: same)))
     near = (F.col("matches") >= MATCHES) & (100 * F.least("n_shingles", "n_theirs") >= percent * F.greatest("n_shingles", "n_theirs"))
     best = pairs.where(near).groupBy("doc_id").agg(F.max_by("hub", F.struct("matches", -F.col("hub"))).alias("hub"))
     best = stored(best, "best-hubs")
     # A hub with many documents goes to several tasks, each with a part of them.
     shares = best.groupBy("hub").agg(F.ceil(F.count("*") / SHARE).cast("int").alias("shares"))
-    own = best.join(shares, "hub").select("hub", F.pmod(F.xxhash64("doc_id"), "shares").cast("int").alias("share"), "doc_id", F.lit(1).alias("place"))
+    own = best.join(shares.hint("merge"), "hub").select("hub", F.pmod(F.xxhash64("doc_id"), "shares").cast("int").alias("share"), "doc_id", F.lit(1).alias("place"))
     first = shares.select("hub", F.explode(F.sequence(F.lit(0), F.col("shares") - 1)).alias("share"), F.col("hub").alias("doc_id"), F.lit(0).alias("place"))
-    placed = own.unionAll(first).join(docs.select("doc_id", "text"), "doc_id")
-    placed = placed.repartition("hub", "share").sortWithinPartitions("hub", "share", "place")
+    placed = texts_of(docs, own.unionAll(first)).repartition("hub", "share").sortWithinPartitions("hub", "share", "place")
 
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         hub, theirs = None, None
@@ -120,7 +142,7 @@ def groups_of_hubs(settled: DataFrame, jumps: int = 2) -> DataFrame:
     groups = settled.select(F.col("b").alias("doc_id"), F.col("a").alias("component_id"))
     for _ in range(jumps):
         above = groups.select(F.col("doc_id").alias("component_id"), F.col("component_id").alias("above"))
-        groups = groups.join(above, "component_id", "left").select("doc_id", F.coalesce("above", "component_id").alias("component_id"))
+        groups = groups.join(above.hint("merge"), "component_id", "left").select("doc_id", F.coalesce("above", "component_id").alias("component_id"))
     return groups
 
 
@@ -132,9 +154,9 @@ def links_between_groups(meeting: DataFrame, members: DataFrame, groups: DataFra
     """
     named = groups.withColumnRenamed("component_id", "own")
     group = F.coalesce("own", "doc_id")
-    sketched = members.join(named, "doc_id", "left").select("doc_id", "n_shingles", "signature", group.alias("group"))
+    sketched = members.join(named.hint("merge"), "doc_id", "left").select("doc_id", "n_shingles", "signature", group.alias("group"))
     of_hub = groups.select(F.col("doc_id").alias("hub"), F.col("component_id").alias("of_hub"))
-    placed = meeting.join(sketched.select("doc_id", "group"), "doc_id").join(of_hub, "hub", "left")
+    placed = meeting.join(sketched.select("doc_id", "group").hint("merge"), "doc_id").join(of_hub.hint("merge"), "hub", "left")
     placed = placed.select("hub", "doc_id", (F.col("group") != F.coalesce("of_hub", "hub")).alias("outside"), "group")
     sizes = placed.groupBy("hub").agg(
         F.ceil(F.count_if("outside") / BLOCK).cast("int").alias("outer"),
@@ -144,7 +166,7 @@ def links_between_groups(meeting: DataFrame, members: DataFrame, groups: DataFra
     ).where("least < most")
     in_block = F.when(F.col("outside"), F.pmod(F.xxhash64("doc_id"), "outer")).otherwise(F.col("outer") + F.pmod(F.xxhash64("doc_id"), "inner"))
     others = F.when(F.col("outside"), F.col("outer") + F.col("inner")).otherwise(F.col("outer"))  # the outer blocks come first
-    cells = placed.join(sizes, "hub").select("doc_id", "hub", in_block.cast("int").alias("block"), F.explode(F.sequence(F.lit(0), others - 1)).alias("other"))
+    cells = placed.join(sizes.hint("merge"), "hub").select("doc_id", "hub", in_block.cast("int").alias("block"), F.explode(F.sequence(F.lit(0), others - 1)).alias("other"))
     cells = cells.select("doc_id", "hub", F.least("block", "other").alias("low"), F.greatest("block", "other").alias("high"))
     cell = ["hub", "low", "high"]
 
@@ -171,9 +193,9 @@ def links_between_groups(meeting: DataFrame, members: DataFrame, groups: DataFra
                 yield pairs_batch(found)
         release_memory()
 
-    met = cells.join(sketched, "doc_id").repartition(*cell).sortWithinPartitions(*cell)
+    met = cells.join(sketched.hint("merge"), "doc_id").repartition(*cell).sortWithinPartitions(*cell)
     met = stored(met.mapInArrow(candidates, "hub bigint, low int, high int, doc_id bigint, group bigint"), "candidates")
-    texts = met.join(docs.select("doc_id", "text"), "doc_id").repartition(*cell).sortWithinPartitions(*cell, "doc_id")
+    texts = texts_of(docs, met).repartition(*cell).sortWithinPartitions(*cell, "doc_id")
     return texts.mapInArrow(compare, "a bigint, b bigint")
 
 
@@ -236,10 +258,10 @@ def components(pairs: DataFrame) -> DataFrame:
     while True:
         both = edges.unionAll(edges.select(F.col("b").alias("a"), F.col("a").alias("b")))
         lowest = both.groupBy("a").agg(F.least(F.min("b"), "a").alias("low"))
-        large = both.where("b > a").join(lowest, "a").select(F.col("b").alias("a"), F.col("low").alias("b"))
+        large = both.where("b > a").join(lowest.hint("merge"), "a").select(F.col("b").alias("a"), F.col("low").alias("b"))
         large = large.unionAll(lowest.where("low < a")).distinct()
         lowest = large.groupBy("a").agg(F.min("b").alias("low"))
-        small = large.join(lowest, "a").select(F.when(F.col("b") == F.col("low"), F.col("a")).otherwise(F.col("b")).alias("a"), F.col("low").alias("b"))
+        small = large.join(lowest.hint("merge"), "a").select(F.when(F.col("b") == F.col("low"), F.col("a")).otherwise(F.col("b")).alias("a"), F.col("low").alias("b"))
         edges = stored(small.where("a != b").distinct(), "edges")
         state = edges.agg(F.count("*"), F.sum(F.xxhash64("a", "b").cast("decimal(38,0)"))).first()
         if state == before:
@@ -259,13 +281,14 @@ def near_copies(docs: DataFrame, shingle_words: int = 5, percent: int = 80) -> D
     able = sketched.where("digest IS NOT NULL AND doc_id IS NOT NULL")
     # Equal sets are one class; only its smallest id is compared with others.
     classes = stored(able.groupBy("digest").agg(F.min("doc_id").alias("first")), "classes")
-    members = able.join(classes, (able["digest"] == classes["digest"]) & (able["doc_id"] == classes["first"]), "leftsemi")
+    members = able.join(classes.hint("merge"), (able["digest"] == classes["digest"]) & (able["doc_id"] == classes["first"]), "leftsemi")
     members = members.select("doc_id", "n_shingles", "signature").dropDuplicates(["doc_id"])
     meeting = stored(meetings(members), "meetings")
     settled = stored(links_to_hubs(meeting, members, docs, shingle_words, percent).distinct(), "links")
-    more = links_between_groups(meeting, members, groups_of_hubs(settled), docs, shingle_words, percent)
+    hub_groups = stored(groups_of_hubs(settled), "hub-groups")
+    more = links_between_groups(meeting, members, hub_groups, docs, shingle_words, percent)
     groups = components(settled.unionAll(more))
-    named = classes.join(groups, classes["first"] == groups["doc_id"], "left").select("digest", F.coalesce("component_id", "first").alias("component_id"))
+    named = classes.join(groups.hint("merge"), classes["first"] == groups["doc_id"], "left").select("digest", F.coalesce("component_id", "first").alias("component_id"))
     own = F.when(F.col("doc_id").isNotNull(), F.coalesce("component_id", "doc_id"))
-    found = sketched.join(named, "digest", "left").select("doc_id", "n_shingles", own.alias("component_id"))
+    found = sketched.join(named.hint("merge"), "digest", "left").select("doc_id", "n_shingles", own.alias("component_id"))
     return found.withColumn("kept", F.col("doc_id").eqNullSafe(F.col("component_id")))

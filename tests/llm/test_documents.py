@@ -133,6 +133,14 @@ def test_near_copies(spark, docs, empty):
     assert near_copies.near_copies(empty).count() == 0
 
 
+def test_near_copies_send_no_ids_through_the_driver(spark, docs):
+    able = near_copies.sketches(docs, 4).where("signature IS NOT NULL")
+    assert "Broadcast" not in near_copies.meetings(able)._jdf.queryExecution().executedPlan().toString()
+    wanted = spark.createDataFrame([(4, "a"), (7, "b"), (7, "c"), (99, "d")], "doc_id bigint, place string")
+    found = near_copies.texts_of(docs, wanted)
+    assert sorted((r["place"], r["text"]) for r in found.collect()) == [("a", BASE), ("a", BASE), ("b", TEXTS[7]), ("c", TEXTS[7])]
+
+
 def test_near_copies_around_the_threshold(spark, monkeypatch, words=4, percent=80):
     """Copies of a few texts with more and more words changed, so that links are missing within groups; blocks of three."""
     monkeypatch.setattr(near_copies, "BLOCK", 3)
