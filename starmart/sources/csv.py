@@ -2,7 +2,8 @@
 
 from __future__ import annotations
 
-from collections import defaultdict
+import csv
+from collections import Counter, defaultdict
 from collections.abc import Iterable, Iterator
 from concurrent.futures import ThreadPoolExecutor
 from functools import reduce
@@ -18,20 +19,16 @@ DAMAGED_RECORD = "damaged_record"
 HEADERS_AT_ONCE = 32
 
 
-def csv_reader(spark: SparkSession, header_columns: list[str], line_breaks: bool = False):
-    """Reader for files whose header is ``header_columns``: all text, never inferred.
+def csv_reader(spark: SparkSession, width: int, line_breaks: bool = False, extra: tuple[str, ...] = ()):
+    """Reader for headed files of ``width`` columns, named by their position (see :func:`cell_name`): all text, never inferred.
 
-    A declared CSV schema binds by position, so it is declared in the file's own header order;
-    ``enforceSchema=False`` makes Spark check every file's header against it, so a file whose
-    real header differs fails instead of being read misaligned. Empty cells read as NULL,
-    doubled quotes inside quoted fields are unescaped, gzip is picked from the file extension.
-    All cells are parsed even if few are asked for, since only that shows records that are too short or too long.
-    With ``line_breaks`` quoted cells may hold line feeds; each file is then read by one task.
+    Empty cells read as NULL, doubled quotes inside quoted fields are unescaped, gzip is picked from the
+    file extension. All cells are parsed even if few are asked for, since only that shows records that
+    are too short or too long. With ``line_breaks`` quoted cells may hold line feeds; each file is then read by one task.
     """
     reader = (
-        spark.read.schema(text_schema(header_columns))
+        spark.read.schema(text_schema([*map(cell_name, range(width)), *extra]))
         .option("header", True)
-        .option("enforceSchema", False)
         .option("quote", '"')
         .option("escape", '"')
         .option("encoding", "UTF-8")
@@ -40,22 +37,55 @@ def csv_reader(spark: SparkSession, header_columns: list[str], line_breaks: bool
     return reader.option("multiLine", True).option("lineSep", "\n") if line_breaks else reader
 
 
-def header_layouts(files: Iterable[tuple[str, str]]) -> Iterator[tuple[list[str], list[str]]]:
-    """Header columns and paths of the files that share them, one pair per layout of (path, header line) pairs.
+def cell_name(position: int) -> str:
+    return f"cell_{position}"
 
-    A layout lacking required columns fails, naming them.
+
+def checked_layouts(spark: SparkSession, files: Iterable[tuple[str, str]]) -> dict[int, dict[str, str]]:
+    """Per number of columns, the header line of each path, from (path, header line) pairs.
+
+    A layout that lacks required columns or repeats one fails, and so does a file whose own header is another
+    (in upper or lower case), since its columns would be read as others.
     """
-    layouts: dict[str, list[str]] = defaultdict(list)
-    for path, header in files:
-        layouts[header].append(path)
-    if not layouts:
+    listed = dict(files)
+    if not listed:
         raise ValueError("no file to scan")
-    for header, paths in layouts.items():
+    users = Counter(listed.values())
+    for path, header in {h: (p, h) for p, h in reversed(listed.items())}.values():
         cols = header.split(",")
         missing = missing_columns(cols)
         if missing:
-            raise MissingColumnsError(missing, where=f"{paths[0]} (and {len(paths) - 1} more with its header)")
-        yield cols, paths
+            raise MissingColumnsError(missing, where=f"{path} (and {users[header] - 1} more with its header)")
+        if len({c.lower() for c in cols}) < len(cols):
+            raise ValueError(f"the header of {path} repeats a column")
+    groups: dict[int, dict[str, str]] = defaultdict(dict)
+    for (path, header), own in zip(listed.items(), read_headers(spark, [*listed]), strict=True):
+        if own and [c.lower() for c in next(csv.reader([own]))] != header.lower().split(","):
+            raise ValueError(f"the CSV header of {path} is not the expected one: {own}")
+        groups[header.count(",") + 1][path] = header
+    return groups
+
+
+def bound_by_name(spark: SparkSession, scanned: DataFrame, headers: dict[str, str], width: int) -> DataFrame:
+    """``scanned`` with the required columns, each taken from where the header of the row's file has it.
+
+    The places are looked up by file, so the plan stays as small for a thousand layouts as for one.
+    """
+    path_of = spark.sparkContext._jvm.org.apache.hadoop.fs.Path
+    conf = spark.sparkContext._jsc.hadoopConfiguration()
+    places: dict[str, list[int]] = {}
+    for path, header in headers.items():
+        at, cols = path_of(path), header.split(",")
+        own = [cols.index(c) for c in REQUIRED_COLUMNS]
+        if places.setdefault(at.getFileSystem(conf).makeQualified(at).toUri().getRawPath(), own) != own:
+            raise ValueError(f"two files of different layout have the path {path}")
+    lookup = spark.createDataFrame([*places.items()], "_file string, _places array<int>")
+    cells = F.array(*map(cell_name, range(width)))
+    rows = scanned.withColumn("_file", F.parse_url("_metadata.file_path", F.lit("PATH"))).withColumn(SOURCE_PATH, source_path())
+    rows = rows.join(F.broadcast(lookup), "_file", "left")
+    unknown = F.raise_error(F.concat(F.lit("a scanned file is not listed: "), "_file")).cast("boolean")
+    rows = rows.where(F.when(F.col("_places").isNotNull(), True).otherwise(unknown))
+    return rows.withColumns({c: F.get(cells, F.col("_places")[i]) for i, c in enumerate(REQUIRED_COLUMNS)})
 
 
 def source_path() -> Column:
@@ -66,17 +96,18 @@ def source_path() -> Column:
 def scan_csv(spark: SparkSession, files: Iterable[tuple[str, str]], with_path: bool = False, line_breaks: bool = False) -> DataFrame:
     """Scan headed CSV files into the twelve required columns as text, binding columns by name.
 
-    ``files`` lists (path, header line) pairs; files that share a header layout are read by one
-    reader, so the number of reads is the number of layouts, not of files. Column order and
-    extra columns do not matter. A layout lacking required columns fails the scan, naming them.
+    ``files`` lists (path, header line) pairs; files with the same number of columns are read by one
+    reader, whatever their order. Column order and extra columns do not matter. A layout lacking required
+    columns fails the scan, naming them; so does a file with another header than listed.
     A record with more or fewer cells than its header fails the job; so does a quoted line break, unless
     ``line_breaks`` is set. :func:`scan_records` sets damaged records aside instead.
     With ``with_path`` the result carries each line's file as ``source_path``.
     """
-    out = [F.col(c) for c in REQUIRED_COLUMNS] + ([source_path()] if with_path else [])
-    frames = [
-        csv_reader(spark, cols, line_breaks).option("mode", "FAILFAST").csv(paths).select(*out) for cols, paths in header_layouts(files)
-    ]
+    out = [*REQUIRED_COLUMNS] + ([SOURCE_PATH] if with_path else [])
+    frames = []
+    for width, headers in checked_layouts(spark, files).items():
+        scanned = csv_reader(spark, width, line_breaks).option("mode", "FAILFAST").csv([*headers])
+        frames.append(bound_by_name(spark, scanned, headers, width).select(*out))
     return reduce(DataFrame.unionByName, frames)
 
 
@@ -88,11 +119,12 @@ def scan_records(spark: SparkSession, files: Iterable[tuple[str, str]]) -> DataF
     character are no records. Spark can't read ``damaged_record`` alone: store the result, then ask.
     """
     whole = F.col(DAMAGED_RECORD).isNull()
-    out = [F.when(whole, F.col(c)).alias(c) for c in REQUIRED_COLUMNS] + [F.col(DAMAGED_RECORD), source_path()]
+    out = [F.when(whole, F.col(c)).alias(c) for c in REQUIRED_COLUMNS] + [F.col(DAMAGED_RECORD), F.col(SOURCE_PATH)]
     frames = []
-    for cols, paths in header_layouts(files):
-        reader = csv_reader(spark, cols, line_breaks=True).schema(text_schema([*cols, DAMAGED_RECORD]))
-        frames.append(reader.option("columnNameOfCorruptRecord", DAMAGED_RECORD).csv(paths).select(*out))
+    for width, headers in checked_layouts(spark, files).items():
+        reader = csv_reader(spark, width, line_breaks=True, extra=(DAMAGED_RECORD,))
+        scanned = reader.option("columnNameOfCorruptRecord", DAMAGED_RECORD).csv([*headers])
+        frames.append(bound_by_name(spark, scanned, headers, width).select(*out))
     return reduce(DataFrame.unionByName, frames)
 
 
@@ -111,7 +143,11 @@ def read_headers(spark: SparkSession, paths: list[str]) -> list[str]:
         try:
             codec = codecs.getCodec(at)
             data = codec.createInputStream(stream) if codec else stream
-            return jvm.java.io.BufferedReader(jvm.java.io.InputStreamReader(data, "UTF-8")).readLine() or ""
+            lines = jvm.java.io.BufferedReader(jvm.java.io.InputStreamReader(data, "UTF-8"))
+            line = lines.readLine()
+            while line is not None and not line.strip():  # Spark skips them too
+                line = lines.readLine()
+            return (line or "").removeprefix("\ufeff")
         finally:
             stream.close()
 

@@ -127,6 +127,18 @@ def test_scan_fails_naming_missing_columns(spark, workdir):
         scan_csv(spark, [(path, SHORT_HEADER)])
 
 
+def test_many_layouts_are_read_by_one_scan(spark, workdir):
+    files, names = [], HEADER.split(",")
+    for i in range(len(names)):
+        header = ",".join(names[i:] + names[:i])
+        files.append((f"{workdir}/turned {i}%.csv", header))
+        _write(files[-1][0], header + "\n" + _csv_line(header, valid_sale(id_mutation=str(i))) + "\n", False)
+    scanned = scan_csv(spark, files)
+    assert scanned._jdf.queryExecution().optimizedPlan().toString().count("csv") == 1
+    found = sorted(scanned.collect(), key=lambda r: int(r["id_mutation"]))
+    assert [r.asDict() for r in found] == [valid_sale(id_mutation=str(i)) for i in range(len(names))]
+
+
 def test_scan_rejects_file_whose_header_differs_from_manifest(spark, workdir):
     path = f"{workdir}/liar.csv"
     _write(path, EXTRA_HEADER + "\n" + _csv_line(EXTRA_HEADER, valid_sale()) + "\n", False)
