@@ -8,6 +8,7 @@ lines, and its facts replace those stored before.
 from __future__ import annotations
 
 import datetime as dt
+from collections import defaultdict
 from functools import reduce
 from urllib.parse import unquote
 
@@ -68,9 +69,19 @@ def extend_calendar(spark: SparkSession, root: str, cleaned: DataFrame) -> int:
 
 
 def in_partitions(partitions: list) -> Column:
-    """Whether a fact lies in one of the given partitions; as a plain predicate it prunes the scan."""
-    tests = [reduce(Column.__and__, (F.col(c).eqNullSafe(F.lit(p[c])) for c in FACT_PARTITION_COLUMNS)) for p in partitions]
-    return reduce(Column.__or__, tests, F.lit(False))
+    """Whether a fact lies in one of the given partitions; as a plain predicate it prunes the scan.
+
+    The départements of a year form one list, so the expression is no deeper for thousands of partitions.
+    """
+    outer, inner = FACT_PARTITION_COLUMNS
+    values: dict = defaultdict(list)
+    for p in partitions:
+        values[p[outer]].append(p[inner])
+    among = F.lit(False)
+    for value, own in values.items():
+        listed = F.coalesce(F.col(inner).isin([v for v in own if v is not None]), F.lit(None in own))
+        among = among | (F.col(outer).eqNullSafe(F.lit(value)) & listed)
+    return among
 
 
 def update_warehouse(spark: SparkSession, lines: DataFrame, touched: DataFrame, root: str) -> list:
