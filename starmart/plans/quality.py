@@ -10,7 +10,7 @@ from starmart.functions.regions import default_region
 from starmart.operators.cleaning import area_ok, price_ok
 from starmart.operators.keys import bounded_broadcast
 from starmart.plans.warehouse import date_bounds
-from starmart.schemas import DOUBLE_COLUMNS, INTEGER_COLUMNS
+from starmart.schemas import DISPOSITION_KEY, DOUBLE_COLUMNS, INTEGER_COLUMNS
 
 
 
@@ -104,14 +104,17 @@ def large_dispositions(lines: DataFrame, min_lines: int = 20) -> DataFrame:
     """Dispositions spread over at least ``min_lines`` raw lines (portfolio sales)."""
     num = lenient_int(F.col("numero_disposition")).alias("numero_disposition")
     typed = lines.select("id_mutation", num, "file_id", "type_local")
+    # Few dispositions are large, so files and types are told apart for those alone.
+    sizes = typed.groupBy(*DISPOSITION_KEY).agg(F.count(F.lit(1)).alias("lines")).where(F.col("lines") >= min_lines)
+    large = sizes.select(F.col("id_mutation").alias("_id"), F.col("numero_disposition").alias("_number"))
+    same = F.col("id_mutation").eqNullSafe(F.col("_id")) & F.col("numero_disposition").eqNullSafe(F.col("_number"))
     # Distinct counts expand their input, so lines are counted per file and type first.
-    counted = typed.groupBy(*typed.columns).agg(F.count(F.lit(1)).alias("n"))
-    g = counted.groupBy("id_mutation", "numero_disposition").agg(
+    counted = typed.join(large, same, "left_semi").groupBy(*typed.columns).agg(F.count(F.lit(1)).alias("n"))
+    return counted.groupBy(*DISPOSITION_KEY).agg(
         F.sum("n").alias("lines"),
         F.countDistinct("file_id").alias("files"),
         F.countDistinct("type_local").alias("types"),
     )
-    return g.where(F.col("lines") >= min_lines)
 
 
 def malformed_cells_report(lines: DataFrame) -> DataFrame:
