@@ -137,8 +137,15 @@ def parse_dates(lines: DataFrame) -> DataFrame:
 
 
 def raw_line_duplicates(lines: DataFrame, manifest: DataFrame) -> DataFrame:
-    """Files holding exact repeated lines (every column equal, NULL equal to NULL)."""
-    distinct_lines = lines.groupBy(*lines.columns).agg(F.count(F.lit(1)).alias("_copies"))
+    """Files holding exact repeated lines (every column equal, NULL equal to NULL).
+
+    Lines are told apart by a SHA-256 digest of all their cells, so that whole lines needn't be shuffled.
+    """
+    texts = [F.col(c).cast("string") for c in lines.columns if c != "file_id"]
+    # With its length before it, no cell can pass for two.
+    cells = [F.coalesce(F.concat(F.length(t).cast("string"), F.lit(":"), t), F.lit("-")) for t in texts]
+    digests = lines.select("file_id", F.unhex(F.sha2(F.concat(*cells), 256)).alias("_digest"))
+    distinct_lines = digests.groupBy("file_id", "_digest").agg(F.count(F.lit(1)).alias("_copies"))
     per_file = distinct_lines.groupBy("file_id").agg(
         F.sum("_copies").cast("long").alias("lines"), F.count(F.lit(1)).alias("distinct_lines")
     )
