@@ -256,3 +256,11 @@ def test_later_delivery_compared_with_the_loaded_one(spark):
     found = I.edition_revisions(manifest(spark, MANIFEST_ROWS), lines)
     # File 8 holds no line at all, so all that file 5 has would go.
     assert _table(found) == [(2, 2023, "75", 1, 1, 1, 2, 1), (8, 2023, "13", 5, 0, 1, 0, 0)]
+
+
+def test_deliveries_are_compared_without_moving_their_cells(spark):
+    found = I.edition_revisions(manifest(spark, MANIFEST_ROWS), lines_for(spark, range(1, 9)))
+    mode = spark._jvm.org.apache.spark.sql.execution.ExplainMode.fromString("formatted")
+    steps = found._jdf.queryExecution().explainString(mode).split("\n\n")
+    moved = [s for s in steps if ") Exchange" in s and "Input" in s]
+    assert moved and not [s for s in moved if "nom_commune" in s]
