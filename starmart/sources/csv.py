@@ -139,17 +139,17 @@ def read_headers(spark: SparkSession, paths: list[str]) -> list[str]:
 
     def first_line(path: str) -> str:
         at = jvm.org.apache.hadoop.fs.Path(path)
-        stream = at.getFileSystem(conf).open(at)
+        data = at.getFileSystem(conf).open(at)
         try:
             codec = codecs.getCodec(at)
-            data = codec.createInputStream(stream) if codec else stream
+            data = codec.createInputStream(data) if codec else data
             lines = jvm.java.io.BufferedReader(jvm.java.io.InputStreamReader(data, "UTF-8"))
             line = lines.readLine()
             while line is not None and not line.strip():  # Spark skips them too
                 line = lines.readLine()
             return (line or "").removeprefix("\ufeff")
         finally:
-            stream.close()
+            data.close()  # the outer stream: it also gives its decompressor, which has memory outside the heap, back to the pool
 
     with ThreadPoolExecutor(HEADERS_AT_ONCE) as pool:
         return list(pool.map(first_line, paths))

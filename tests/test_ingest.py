@@ -1,6 +1,7 @@
 import datetime as dt
 import gzip
 import os
+import zlib
 
 import pytest
 from pyspark.sql import functions as F
@@ -8,7 +9,7 @@ from pyspark.sql import functions as F
 from conftest import valid_sale
 from starmart.plans import ingest as I
 from starmart.schemas import MANIFEST_SCHEMA, REQUIRED_COLUMNS
-from starmart.sources.csv import scan_csv, scan_csv_paths, scan_records
+from starmart.sources.csv import read_headers, scan_csv, scan_csv_paths, scan_records
 from starmart.sources.extracts import MissingColumnsError
 from starmart.sources.landing import accepted_files, chosen_files, files_missing_columns, scan_landing_zone
 
@@ -264,3 +265,15 @@ def test_deliveries_are_compared_without_moving_their_cells(spark):
     steps = found._jdf.queryExecution().explainString(mode).split("\n\n")
     moved = [s for s in steps if ") Exchange" in s and "Input" in s]
     assert moved and not [s for s in moved if "nom_commune" in s]
+
+
+def test_headers_of_compressed_files_leave_no_decompressor_in_use(spark, workdir):
+    paths = [f"{workdir}/{k}.csv.deflate" for k in range(5)]
+    for path in paths:
+        with open(path, "wb") as f:
+            f.write(zlib.compress(b"a,b\n1,2\n"))
+    compress = spark._jvm.org.apache.hadoop.io.compress
+    codec = compress.CompressionCodecFactory(spark.sparkContext._jsc.hadoopConfiguration()).getCodec(spark._jvm.org.apache.hadoop.fs.Path(paths[0]))
+    before = compress.CodecPool.getLeasedDecompressorsCount(codec)
+    assert read_headers(spark, paths) == ["a,b"] * 5
+    assert compress.CodecPool.getLeasedDecompressorsCount(codec) == before
