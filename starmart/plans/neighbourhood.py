@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import math
+from collections.abc import Callable
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -116,14 +117,34 @@ def _neighbours(cells: DataFrame, side: float, reach: float) -> DataFrame:
     return around.join(cells.select(F.col("cell").alias("near_cell")), "near_cell").select("cell", "near_cell")
 
 
+def _linked_cells(dense: DataFrame, pairs: DataFrame, reach: float, beside: Callable[[DataFrame, DataFrame, DataFrame], DataFrame]) -> DataFrame:
+    """``cell`` and ``root``: the smallest cell that each is linked with through dense spots within ``reach``.
+
+    The outermost spots of two cells mostly show that they are linked. Spots are compared one by one only
+    between cells that no chain of such links joins, so crowded places stay cheap.
+    """
+    point = F.struct(*_AXES)
+    outermost = F.array(*[f(point, a) for a in _AXES for f in (F.min_by, F.max_by)]).alias("ends")
+    cells = dense.groupBy("cell").agg(outermost)
+    beyond = cells.select(F.col("cell").alias("near_cell"), F.col("ends").alias("near_ends"))
+    within = F.exists("ends", lambda p: F.exists("near_ends", lambda q: sum((p[a] - q[a]) ** 2 for a in _AXES) <= reach**2))
+    known, _ = stored_once(pairs.join(cells, "cell").join(beyond, "near_cell").select("cell", "near_cell", within.alias("linked")), "cell-pairs")
+    roots = connected(known.where("linked").select(F.col("cell").alias("a"), F.col("near_cell").alias("b")))
+    one, other = roots.select(F.col("node").alias("cell"), F.col("root").alias("a")), roots.select(F.col("node").alias("near_cell"), F.col("root").alias("b"))
+    open_pairs = known.where("NOT linked").join(one, "cell", "left").join(other, "near_cell", "left")
+    open_pairs = open_pairs.select("cell", "near_cell", F.coalesce("a", "cell").alias("a"), F.coalesce("b", "near_cell").alias("b")).where("a <> b")
+    merged = connected(beside(dense.drop("spot"), dense.drop("spot"), open_pairs).select("a", "b"))
+    every = cells.select("cell").join(one, "cell", "left").select("cell", F.coalesce("a", "cell").alias("node"))
+    return every.join(merged, "node", "left").select("cell", F.coalesce("root", "node").alias("root"))
+
+
 def sale_hotspots(cleaned: DataFrame, lines: DataFrame, radius: float = 300.0, min_sales: int = 10) -> DataFrame:
     """Areas where house and flat sales lie close together, whatever the commune, with size and median price per m².
 
     A sale is dense if ``min_sales`` sales, itself included, lie within ``radius``; dense sales within ``radius`` of each
     other share an area. Sales at one position count as one spot with a weight. Spots fall into cells
-    so small that any two in a cell are near: a cell with enough sales is dense as a whole and one node of the
-    graph, so crowded places cost no comparison within. Only spots of emptier cells are counted around, and only spots
-    of neighbouring cells are compared. How many those are depends on the parcels there, not on the number of sales.
+    so small that any two in a cell are near: the dense spots of a cell share an area, and a cell with enough sales
+    is dense as a whole. Only spots of emptier cells are counted around; areas are chains of linked cells.
     """
     line = straight(radius)
     side = line / math.sqrt(3) * (1 - 1e-9)
@@ -132,7 +153,7 @@ def sale_hotspots(cleaned: DataFrame, lines: DataFrame, radius: float = 300.0, m
     spot = F.struct("longitude", "latitude")
     spots = sales.groupBy("longitude", "latitude").agg(F.count(F.lit(1)).alias("n")).withColumns(in_space())
     spots = spots.select(spot.alias("spot"), "n", *_AXES, F.struct(*[F.floor(F.col(a) / side).alias(a) for a in _AXES]).alias("cell"))
-    cells = spots.groupBy("cell").agg(F.sum("n").alias("sales"), F.min("spot").alias("first"))
+    cells = spots.groupBy("cell").agg(F.sum("n").alias("sales"))
     spots, _ = stored_once(spots.join(cells, "cell"), "spots")
     pairs, _ = stored_once(_neighbours(spots.select("cell").distinct(), side, line), "neighbours")
     near = sum((F.col(a) - F.col(f"near_{a}")) ** 2 for a in _AXES) <= line**2
@@ -144,12 +165,10 @@ def sale_hotspots(cleaned: DataFrame, lines: DataFrame, radius: float = 300.0, m
     full = F.col("sales") >= min_sales
     around = beside(spots.where(~full).select("spot", "cell", *_AXES), spots.select("n", "cell", *_AXES), pairs)
     counted = around.groupBy("spot").agg(F.sum("near_n").alias("around")).where(F.col("around") >= min_sales).select("spot")
-    dense = spots.where(full).select("spot", F.col("first").alias("node"), "cell", *_AXES)
-    dense = dense.unionAll(spots.where(~full).join(counted, "spot").select("spot", F.col("spot").alias("node"), "cell", *_AXES))
+    dense = spots.where(full).select("spot", "cell", *_AXES).unionAll(spots.where(~full).join(counted, "spot").select("spot", "cell", *_AXES))
     dense, _ = stored_once(dense, "dense-spots")
-    ends = dense.select("node", "cell", *_AXES)
-    links = beside(ends, ends, pairs.where("cell <= near_cell")).select(F.col("node").alias("a"), F.col("near_node").alias("b"))
-    areas = dense.select("spot", "node").join(connected(links), "node", "left").select("spot", F.coalesce("root", "node").alias("area"))
+    linked = _linked_cells(dense, pairs.where("cell < near_cell"), line, beside)
+    areas = dense.select("spot", "cell").join(linked, "cell").select("spot", F.col("root").alias("area"))
     member = sales.withColumn("spot", spot).join(areas, "spot")
     first = F.min(F.struct("id_mutation", F.col("numero_disposition").isNull().alias("unnumbered"), "numero_disposition")).alias("first")
     sizes = member.groupBy("area").agg(first, F.count(F.lit(1)).alias("sales"), F.count_distinct("code_commune").alias("communes"))

@@ -3,9 +3,10 @@ import random
 from statistics import median
 
 import pytest
+from pyspark.sql import functions as F
 
 from starmart.operators.components import connected
-from starmart.plans.neighbourhood import EARTH_RADIUS, sale_hotspots
+from starmart.plans.neighbourhood import EARTH_RADIUS, _linked_cells, sale_hotspots
 
 CLEANED = "id_mutation string, numero_disposition int, type_local string, date_mutation date, prix_m2 bigint, code_commune string"
 LINES = "id_mutation string, numero_disposition string, longitude string, latitude string"
@@ -75,3 +76,19 @@ def test_same_areas_as_a_plain_clustering(spark, west, south):
 
 def test_no_sales_no_areas(spark):
     assert sale_hotspots(spark.createDataFrame([], CLEANED), spark.createDataFrame([], LINES)).count() == 0
+
+
+def test_spots_of_cells_that_are_linked_anyway_are_not_compared(spark):
+    # A row of crowded cells, each linked with the next; only the last one lies apart from its neighbour's outermost spots.
+    rows = [((k,), k + n / 100, 0.0, 0.0) for k in range(4) for n in range(100)] + [((4,), 4.9, 0.0, 0.0)]
+    dense = spark.createDataFrame(rows, "cell struct<x: int>, x double, y double, z double").withColumn("spot", F.lit(1))
+    pairs = spark.createDataFrame([((a,), (b,)) for a in range(5) for b in (a + 1, a + 2) if b < 5], "cell struct<x: int>, near_cell struct<x: int>")
+    compared = []
+
+    def beside(left, right, cell_pairs):
+        compared.extend((r["cell"].x, r["near_cell"].x) for r in cell_pairs.collect())
+        return cell_pairs.where("false")
+
+    roots = {r["cell"].x: r["root"].x for r in _linked_cells(dense, pairs, 0.5, beside).collect()}
+    assert roots == {0: 0, 1: 0, 2: 0, 3: 0, 4: 4}
+    assert sorted(compared) == [(2, 4), (3, 4)]
