@@ -5,6 +5,8 @@ from __future__ import annotations
 import math
 from collections.abc import Callable
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -18,7 +20,8 @@ from starmart.session import stored_once
 EARTH_RADIUS = 6_371_000.0  # metres
 MERCATOR_LIMIT = 85.0511  # degrees of latitude where web maps end
 #: Sales that one task compares with the others of a cell; a cell with more is split.
-SALES_AT_ONCE = 10_000
+SALES_AT_ONCE = 50_000
+FEW_SALES = 1_000  # so many are looked through as they are
 _AXES = ("x", "y", "z")
 
 
@@ -56,36 +59,75 @@ def straight(metres: float) -> float:
     return 2 * EARTH_RADIUS * math.sin(min(metres / EARTH_RADIUS, math.pi) / 2)
 
 
+def _comparables(sales: pa.Table, days: int, metres: float) -> pa.Table:
+    """The sales of a cell that ask, with the number and median price of their comparables among all ``sales`` given.
+
+    Asking sales are halved by place until they lie close together, so that each is compared with little more than its
+    surroundings. Sales are in order of day, so those of the time before a sale are neighbours.
+    """
+    sales = sales.sort_by("day")
+    at = np.stack([sales[a].to_numpy() for a in _AXES])
+    day, price = sales["day"].to_numpy(), sales["prix_m2"].to_numpy().astype(np.int32)  # plausible prices are small
+    mutation = sales["id_mutation"].combine_chunks().dictionary_encode().indices.fill_null(-1).to_numpy()
+    known = np.flatnonzero(mutation >= 0)
+    asking = np.flatnonzero(sales["asks"].to_numpy())
+    counts, medians = np.zeros(len(sales), np.int64), np.full(len(sales), np.nan)
+    blocks = [(np.intersect1d(asking, known, assume_unique=True), known)]
+    while blocks:
+        own, near = blocks.pop()
+        low, high = np.fmin.reduce(at[:, own], 1, initial=np.inf), np.fmax.reduce(at[:, own], 1, initial=-np.inf)
+        for axis in range(3):
+            near = near[(at[axis, near] >= low[axis] - metres) & (at[axis, near] <= high[axis] + metres)]
+        widest = np.argmax(high - low)
+        if len(near) > FEW_SALES and high[widest] - low[widest] > metres / 2:
+            lower = at[widest, own] <= (low[widest] + high[widest]) / 2
+            blocks += [(own[lower], near), (own[~lower], near)]
+            continue
+        (x, y, z), prices, mutations = at[:, near], price[near], mutation[near]
+        first, end = np.searchsorted(day[near], day[own] - days), np.searchsorted(day[near], day[own])
+        for k, i, j in zip(own.tolist(), first.tolist(), end.tolist(), strict=True):
+            if i < j:
+                away = (x[i:j] - at[0, k]) ** 2 + (y[i:j] - at[1, k]) ** 2 + (z[i:j] - at[2, k]) ** 2
+                found = prices[i:j][(away <= straight(metres) ** 2) & (mutations[i:j] != mutation[k])]
+                if len(found):
+                    found.sort()
+                    counts[k], medians[k] = len(found), (int(found[(len(found) - 1) // 2]) + int(found[len(found) // 2])) / 2
+    out = sales.select([*DISPOSITION_KEY, "prix_m2"]).take(asking)
+    none = counts[asking] == 0
+    return out.append_column("comparables", pa.array(counts[asking])).append_column("comparable_eur_m2", pa.array(medians[asking], mask=none))
+
+
 def comparable_sales(cleaned: DataFrame, lines: DataFrame, days: int = 365, metres: float = 500.0) -> DataFrame:
     """Per house or flat sale, the median price per m² of similar sales nearby before it.
 
     Comparables have the same type, belong to other mutations, were sold 1 to ``days`` days earlier and
     lie within ``metres``. Positions are points in space: two lie near if the straight line between
-    them is short, which needs no care at the poles or the date line. Sales are kept once, by a cell of
-    space and time; each sale looks into the few cells that its surroundings touch. The sales looking
-    into a crowded cell are split over tasks.
+    them is short, which needs no care at the poles or the date line. Each sale asks in one cell of
+    space and time, and goes to the few others from which it can be seen. Medians are taken where the sales of a cell
+    meet, so no pair of sales is ever a row. The sales that ask in a crowded cell are split over tasks.
     """
-    side = 4 * metres
-    sales = located_sales(cleaned, lines).withColumns(in_space() | {"day": F.unix_date("date_mutation")})
-    cell = ["type_local", "cell_day", *(f"cell_{a}" for a in _AXES)]
-    own = {f"cell_{a}": F.floor(F.col(a) / side) for a in _AXES} | {"cell_day": F.floor(F.col("day") / days)}
-    kept = sales.withColumns(own).select(*cell, *[F.col(c).alias(f"near_{c}") for c in ("id_mutation", "day", "prix_m2", *_AXES)])
-    asking = sales.withColumn("cell_day", F.explode(F.sequence(F.floor((F.col("day") - days) / days), F.floor((F.col("day") - 1) / days))))
+    side, span = 8 * metres, 2 * days
+    columns = (*DISPOSITION_KEY, "type_local", "prix_m2", F.unix_date("date_mutation").alias("day"), "longitude", "latitude")
+    own = {a: F.floor(F.col(a) / side) for a in _AXES} | {"day": F.floor(F.col("day") / span)}
+    sales = located_sales(cleaned, lines).select(*columns).withColumns(in_space()).drop("longitude", "latitude")
+    # Cells go by a hash. Two with the same one would only be looked through together.
+    sales, _ = stored_once(sales.withColumn("own_cell", F.xxhash64(*own.values())), "located-sales")
+    crowded = sales.groupBy("type_local", F.col("own_cell").alias("cell")).agg(F.ceil(F.count(F.lit(1)) / SALES_AT_ONCE).cast("int").alias("shares"))
+    seen = sales.withColumn("cell_day", F.explode(F.sequence(own["day"], F.floor((F.col("day") + days) / span))))
     for a in _AXES:
-        asking = asking.withColumn(f"cell_{a}", F.explode(F.sequence(F.floor((F.col(a) - metres) / side), F.floor((F.col(a) + metres) / side))))
-    crowded = asking.groupBy(*cell).agg(F.ceil(F.count(F.lit(1)) / SALES_AT_ONCE).cast("int").alias("shares")).where("shares > 1")
-    shares = F.coalesce("shares", F.lit(1))
-    asking = asking.join(crowded, cell, "left").withColumn("share", F.pmod(F.xxhash64(*DISPOSITION_KEY), shares).cast("int")).drop("shares")
-    kept = kept.join(crowded, cell, "left").withColumn("share", F.explode(F.sequence(F.lit(0), shares - 1))).drop("shares")
-    near = sum((F.col(a) - F.col(f"near_{a}")) ** 2 for a in _AXES) <= straight(metres) ** 2
-    earlier = (F.col("day") - F.col("near_day")).between(1, days)
-    pairs = asking.join(kept, [*cell, "share"]).where(earlier & near & (F.col("id_mutation") != F.col("near_id_mutation")))
-    # Every sale joins its comparables as a row of its own, so that none is lost. There are at most 50,000 different prices.
-    rows = pairs.select(*DISPOSITION_KEY, F.lit(None).cast("bigint").alias("own"), F.col("near_prix_m2").alias("near"))
-    rows = rows.unionAll(sales.select(*DISPOSITION_KEY, "prix_m2", F.lit(None).cast("bigint")))
-    return rows.groupBy(*DISPOSITION_KEY).agg(
-        F.max("own").alias("prix_m2"), F.count("near").alias("comparables"), F.median("near").alias("comparable_eur_m2")
-    )
+        seen = seen.withColumn(f"cell_{a}", F.explode(F.sequence(F.floor((F.col(a) - metres) / side), F.floor((F.col(a) + metres) / side))))
+    seen = seen.withColumn("cell", F.xxhash64(*[f"cell_{a}" for a in _AXES], "cell_day"))
+    # Only cells with more than SALES_AT_ONCE sales are listed, which are few.
+    seen = seen.join(F.broadcast(crowded.where("shares > 1")), ["type_local", "cell"], "left").withColumn("shares", F.coalesce("shares", F.lit(1)))
+    seen = seen.withColumn("share", F.explode(F.sequence(F.lit(0), F.col("shares") - 1)))
+    asks = (F.col("cell") == F.col("own_cell")) & (F.col("share") == F.pmod(F.xxhash64(*DISPOSITION_KEY), "shares"))
+    seen = seen.select("type_local", "cell", "share", *DISPOSITION_KEY, "prix_m2", "day", *_AXES, asks.alias("asks"))
+    schema = "id_mutation string, numero_disposition int, prix_m2 bigint, comparables bigint, comparable_eur_m2 double"
+
+    def answer(sales: pa.Table) -> pa.Table:
+        return _comparables(sales, days, metres)
+
+    return seen.groupBy("type_local", "cell", "share").applyInArrow(answer, schema)
 
 
 def price_map_tiles(cleaned: DataFrame, lines: DataFrame, zooms: range = range(6, 15)) -> DataFrame:

@@ -1,6 +1,8 @@
 """Price models and commune names against plain versions; stored warehouses that change in place."""
 
 import math
+from datetime import date, timedelta
+from statistics import median
 
 import numpy as np
 import pytest
@@ -103,6 +105,22 @@ def test_comparables_in_crowded_cells_and_across_the_date_line(spark, monkeypatc
     assert found == {f"m{k}": 0 if k % 2 else 1 if k < 4 else 10 for k in range(len(places))}
 
 
+def test_comparables_of_crowded_places_are_no_rows(spark, monkeypatch):
+    """Sales close together (made up), some of one mutation at different times: as by comparing all, and without joining sales to sales."""
+    monkeypatch.setattr(neighbourhood, "FEW_SALES", 10)
+    rows = [(f"m{k // 3}" if k % 5 else f"s{k}", k, date(2021, 1, 1) + timedelta(k * 37 % 900), 1000 + k * 7919 % 3000, k * 31 % 97 * 2e-4, k * 17 % 89 * 2e-4) for k in range(300)]
+    keys = "id_mutation string, numero_disposition int"
+    cleaned = spark.createDataFrame([(*r[:4], "Maison", "01") for r in rows], f"{keys}, date_mutation date, prix_m2 bigint, type_local string, code_commune string")
+    lines = spark.createDataFrame([(r[0], str(r[1]), str(r[4]), str(r[5])) for r in rows], "id_mutation string, numero_disposition string, longitude string, latitude string")
+    found = neighbourhood.comparable_sales(cleaned, lines)
+    expected = {}
+    for mutation, k, day, _, lon, lat in rows:
+        near = [r[3] for r in rows if r[0] != mutation and 1 <= (day - r[2]).days <= 365 and math.dist((lon, lat), r[4:]) * math.pi / 180 * 6_371_000 <= 500]
+        expected[k] = (len(near), median(near) if near else None)
+    assert {r["numero_disposition"]: (r["comparables"], r["comparable_eur_m2"]) for r in found.collect()} == expected
+    assert "SortMergeJoin" not in found._jdf.queryExecution().executedPlan().toString()
+
+
 def test_dimensions_are_stored_as_built(spark, data_root):
     rows = jobs.dimension_roundtrip(spark, f"{data_root}/odd").collect()
     assert [tuple(r)[:3] + tuple(r)[4:] for r in rows] == [(n, 1, "zstd", 0, 0) for n in ("dim_date", "dim_location", "dim_property_type")]
