@@ -29,6 +29,7 @@ from starmart.llm.suffixes import smallest_owners
 RUN = 48  # strings in a read, at most
 READS_AT_ONCE = 40_000
 ANCHORS_AT_ONCE = 1 << 16
+ANCHOR_SHIFT = np.uint64(16)  # 48 bits tell anchors apart, and most of what is shuffled are anchors
 NEIGHBOURS = 256  # documents that share the rows in which their anchors travel
 COMMON_FROM = 64  # groups of documents with an anchor, from which on its reads meet only their equals
 COMMON = np.iinfo(np.int64).min  # the hub of such anchors
@@ -61,7 +62,7 @@ def string_anchors(data: np.ndarray, size: int) -> np.ndarray:
     anchors = np.empty(len(data) - size + 1, np.uint64)
     for first in range(0, len(anchors), ANCHORS_AT_ONCE):
         part = anchors[first : first + ANCHORS_AT_ONCE]
-        grams = mixed(gram_hashes(data[first : first + len(part) + size - 1], size // 2))
+        grams = mixed(gram_hashes(data[first : first + len(part) + size - 1], size // 2)) >> ANCHOR_SHIFT
         part[:] = smallest_within(grams, size - size // 2 + 1)
     return anchors
 

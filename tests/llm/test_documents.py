@@ -7,6 +7,7 @@ import re
 import zlib
 from collections import Counter
 
+import numpy as np
 import pyarrow as pa
 import pytest
 import tiktoken
@@ -120,6 +121,12 @@ def test_copies_of_a_common_passage_leave_early(spark, monkeypatch):
     assert {r["doc_id"]: r["kept_bytes"].decode() for r in repeats.remove_repeats(made).collect()} == expected
 
 
+def test_anchors_take_six_bytes():
+    anchors = repeats.string_anchors(np.frombuffer(BASE.encode(), np.uint8), 50)
+    assert anchors.max() < 1 << 48
+    assert len(np.unique(anchors)) > 50
+
+
 def test_near_copies(spark, docs, empty):
     found = {r["doc_id"]: r for r in near_copies.near_copies(docs).where("doc_id IS NOT NULL").collect()}
     sets = {}
