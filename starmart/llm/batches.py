@@ -4,16 +4,18 @@ from __future__ import annotations
 
 import ctypes
 from collections.abc import Callable, Iterator, Sequence
+from contextlib import contextmanager
 
 import numpy as np
 import pyarrow as pa
 import xxhash
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 MAX_KNOWN_WORDS = 200_000
 BYTES_AT_ONCE = 4 << 20
+ROWS_AT_ONCE = 1_000
 
 
 def with_computed(
@@ -42,6 +44,22 @@ def with_computed(
     return df.select(*columns).mapInArrow(run, out)
 
 
+@contextmanager
+def small_batches(spark: SparkSession) -> Iterator[None]:
+    """What is run inside hands at most ``ROWS_AT_ONCE`` rows to Python at a time.
+
+    Spark and the Python worker each hold a whole batch, and thousands of texts are many megabytes for every task.
+    """
+    setting = "spark.sql.execution.arrow.maxRecordsPerBatch"
+    before = spark.conf.get(setting)
+    if not 0 < int(before) <= ROWS_AT_ONCE:
+        spark.conf.set(setting, ROWS_AT_ONCE)
+    try:
+        yield
+    finally:
+        spark.conf.set(setting, before)
+
+
 def release_memory() -> None:
     """Give freed memory back to the system. Python workers outlive their tasks, and an executor has several."""
     pa.default_memory_pool().release_unused()

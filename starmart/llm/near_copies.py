@@ -22,7 +22,7 @@ import xxhash
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from starmart.llm.batches import WordHashes, release_memory, shingle_hashes, with_computed
+from starmart.llm.batches import WordHashes, release_memory, shingle_hashes, small_batches, with_computed
 from starmart.session import scratch_path
 
 COORDINATES = 32
@@ -49,7 +49,8 @@ def signature(shingles: np.ndarray) -> np.ndarray:
 def stored(df: DataFrame, label: str) -> DataFrame:
     """``df`` written to the shared folder and read back: later steps start from the files."""
     path = scratch_path(df.sparkSession, label)
-    df.write.parquet(path)
+    with small_batches(df.sparkSession):
+        df.write.parquet(path)
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 

@@ -127,6 +127,16 @@ def test_anchors_take_six_bytes():
     assert len(np.unique(anchors)) > 50
 
 
+def test_near_copies_hand_python_few_rows_at_a_time(spark):
+    def sizes(batches):
+        yield from (pa.RecordBatch.from_pydict({"n": [len(b)]}) for b in batches)
+
+    rows = spark.conf.get("spark.sql.execution.arrow.maxRecordsPerBatch")
+    found = near_copies.stored(spark.range(0, 5000, 1, 1).mapInArrow(sizes, "n bigint"), "sizes")
+    assert found.agg(F.max("n"), F.sum("n")).first() == (1000, 5000)
+    assert spark.conf.get("spark.sql.execution.arrow.maxRecordsPerBatch") == rows
+
+
 def test_near_copies(spark, docs, empty):
     found = {r["doc_id"]: r for r in near_copies.near_copies(docs).where("doc_id IS NOT NULL").collect()}
     sets = {}
