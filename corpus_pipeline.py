@@ -7,6 +7,7 @@
 5. The rest is encoded to token ids, and decoded again as a check.
 
 Every stage takes (spark, docs, tables_dir). All but the last return the columns they got.
+Stages that hand whole documents to Python store their result, since that is what keeps the batches small.
 """
 
 from __future__ import annotations
@@ -27,7 +28,7 @@ def _whole_rows(docs: DataFrame) -> DataFrame:
 def keep_good_quality(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     network = quality.fit(docs, read_table(spark, tables_dir, "labels"))
     scored = quality.score_quality(_whole_rows(docs), network, keep=("row",))
-    return scored.where(F.col("score") >= quality.ACCEPTED).select("row.*")
+    return near_copies.stored(scored.where(F.col("score") >= quality.ACCEPTED).select("row.*"), "good-quality")
 
 
 def keep_one_of_near_copies(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
@@ -46,7 +47,8 @@ def cut_repeated_passages(spark: SparkSession, docs: DataFrame, tables_dir: str)
 
 
 def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    return leaks.without_leaks(_whole_rows(docs), queries.benchmark_items(spark, tables_dir), keep=("row",)).select("row.*")
+    clean = leaks.without_leaks(_whole_rows(docs), queries.benchmark_items(spark, tables_dir), keep=("row",))
+    return near_copies.stored(clean.select("row.*"), "without-leaks")
 
 
 def encode_tokens(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
@@ -55,7 +57,7 @@ def encode_tokens(spark: SparkSession, docs: DataFrame, tables_dir: str) -> Data
     coded = bpe.encode(docs, ranks, keep=("doc_id", "text"))
     decoded = bpe.decode(coded, ranks, keep=("doc_id", "text", "ids", "offsets"))
     same = F.col("decoded") == F.coalesce("text", F.lit("")).cast("binary")
-    return decoded.select("doc_id", "ids", "offsets", same.alias("round_trip"))
+    return near_copies.stored(decoded.select("doc_id", "ids", "offsets", same.alias("round_trip")), "token-ids")
 
 
 STAGES = [

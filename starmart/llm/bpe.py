@@ -116,8 +116,8 @@ class Merger:
 class PieceCache:
     """Token ids by piece, as the bytes of 32-bit integers. ``merge_all`` encodes pieces not met before; the first ``MAX_KNOWN_PIECES`` are kept."""
 
-    def __init__(self, merge_all: Callable[[list[bytes]], list[list[int]]]):
-        self.merge_all, self.known = merge_all, {}
+    def __init__(self, merge_all: Callable[[list[bytes]], list[list[int]]], known: dict[bytes, bytes] | None = None):
+        self.merge_all, self.known = merge_all, {} if known is None else known
 
     def ids(self, pieces: list[bytes]) -> list[bytes]:
         found = [self.known.get(p) for p in pieces]
@@ -189,9 +189,9 @@ class Coder:
         self.ranks, self.vocabulary = ranks, Vocabulary(ranks)
 
     @cached_property
-    def cache(self) -> PieceCache:
+    def merger(self) -> Merger:
         """Only encoding needs it."""
-        return PieceCache(Merger(self.ranks))
+        return Merger(self.ranks)
 
     @classmethod
     def of(cls, ranks: dict[bytes, int]) -> Coder:
@@ -209,10 +209,11 @@ def encode(df: DataFrame, ranks: dict[bytes, int], keep: tuple[str, ...] = ("doc
     independent: repeated rows and ids give repeated results.
     """
     shared = df.sparkSession.sparkContext.broadcast(ranks)
+    known: dict[bytes, bytes] = {}  # each task fills its own copy, which goes with it: workers outlive their tasks
 
     def compute(texts: pa.Array) -> tuple[pa.Array, pa.Array]:
         coder = Coder.of(shared.value)
-        ids, counts = encode_texts(texts, coder.cache)
+        ids, counts = encode_texts(texts, PieceCache(coder.merger, known))
         sizes = coder.vocabulary.lengths[ids]
         ends = np.cumsum(sizes)
         first = np.append(0, ends)[np.cumsum(counts) - counts]
@@ -241,5 +242,10 @@ def decode(df: DataFrame, ranks: dict[bytes, int], keep: tuple[str, ...] = ("doc
         out[spread(np.repeat(ends[:-1], counts) + at, sizes)] = words.bytes[spread(words.starts[flat], sizes)]
         return (pa.Array.from_buffers(pa.binary(), len(counts), [None, pa.py_buffer(ends.astype(np.int32)), pa.py_buffer(out)]),)
 
-    coded = df.withColumn("coded", F.struct("ids", "offsets"))
-    return with_computed(coded, compute, "decoded binary", keep, text="coded")
+    # Ids and offsets go to Python once, also if they are kept.
+    others = [c for c in keep if c not in ("ids", "offsets", "decoded")]
+    coded = df.select(*others, F.struct("ids", "offsets").alias("_coded"))
+    through = coded.columns if {"ids", "offsets"} & {*keep} else others
+    decoded = with_computed(coded, compute, "decoded binary", through, text="_coded")
+    kept = (c if c in others else F.col("_coded")[c].alias(c) for c in keep if c != "decoded")
+    return decoded.select(*kept, "decoded")

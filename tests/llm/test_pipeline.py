@@ -1,4 +1,6 @@
 import corpus_pipeline
+from starmart.llm import bpe
+from starmart.llm.batches import ROWS_AT_ONCE
 from starmart.sources.tables import read_table
 
 
@@ -27,3 +29,20 @@ def test_cuts_leave_other_characters_alone(spark, data_root):
     docs = spark.createDataFrame([(1, f"\u4e01{passage}\u4e02"), (2, f"a\ufffdb \u4f01{passage}\u4e03 c\ufffd")], "doc_id bigint, text string")
     kept = {r["doc_id"]: r["text"] for r in corpus_pipeline.cut_repeated_passages(spark, docs, data_root).collect()}
     assert kept[2] == "a\ufffdb  c\ufffd"
+
+
+def test_token_encoding_takes_few_texts_at_a_time(spark, data_root, monkeypatch):
+    encode = bpe.encode
+
+    def watched(docs, ranks, keep):
+        def few(batches):
+            for batch in batches:
+                if len(batch) > ROWS_AT_ONCE:
+                    raise ValueError(f"{len(batch)} texts at once")
+                yield batch
+
+        return encode(docs.mapInArrow(few, docs.schema), ranks, keep)
+
+    monkeypatch.setattr(bpe, "encode", watched)
+    docs = spark.range(0, 3 * ROWS_AT_ONCE, 1, 1).selectExpr("id AS doc_id", "'some text' AS text")
+    assert corpus_pipeline.encode_tokens(spark, docs, data_root).where("round_trip").count() == 3 * ROWS_AT_ONCE
