@@ -16,7 +16,8 @@ from starmart.sources.extracts import MissingColumnsError, missing_columns
 
 SOURCE_PATH = "source_path"
 DAMAGED_RECORD = "damaged_record"
-HEADERS_AT_ONCE = 32
+HEADERS_AT_ONCE = 8
+HEADER_BUFFER = 4096
 
 
 def csv_reader(spark: SparkSession, width: int, line_breaks: bool = False, extra: tuple[str, ...] = ()):
@@ -132,14 +133,16 @@ def read_headers(spark: SparkSession, paths: list[str]) -> list[str]:
     """Header line of each CSV file, plain or compressed; an empty file has an empty one.
 
     Only the start of each file is read, by threads that share the session's file system client: a Spark job
-    would have to read the files whole, or be one job per file.
+    would have to read the files whole, or be one job per file. Buffers are small, since each file needs several.
     """
     jvm, conf = spark.sparkContext._jvm, spark.sparkContext._jsc.hadoopConfiguration()
-    codecs = jvm.org.apache.hadoop.io.compress.CompressionCodecFactory(conf)
+    small = jvm.org.apache.hadoop.conf.Configuration(conf)
+    small.setInt("io.file.buffer.size", HEADER_BUFFER)
+    codecs = jvm.org.apache.hadoop.io.compress.CompressionCodecFactory(small)
 
     def first_line(path: str) -> str:
         at = jvm.org.apache.hadoop.fs.Path(path)
-        data = at.getFileSystem(conf).open(at)
+        data = at.getFileSystem(conf).open(at, HEADER_BUFFER)
         try:
             codec = codecs.getCodec(at)
             data = codec.createInputStream(data) if codec else data
